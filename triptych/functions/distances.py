@@ -18,8 +18,10 @@ from triptych.functions.vectors import to_matrix
 
 METRICS = ("euclidean", "cosine")
 
-_PAIRS_AT_ONCE = 1 << 22
-_MEASURED_AT_ONCE = 128
+_QUERIES_AT_ONCE = 256
+_MEASURED_AT_ONCE = 64
+# Relative error up to which a distance from a matrix product is reported as it is.
+_TOLERANCE = 1e-9
 
 
 @dataclass(frozen=True)
@@ -64,7 +66,7 @@ class Search:
     def contenders(self, block: Block, tie_groups: np.ndarray | None = None) -> np.ndarray:
         """Indices of the rows that can be part of a result. Of many equal vectors, only the first few ids can."""
         if tie_groups is None:
-            tie_groups = pd.factorize(np.array([vector.tobytes() for vector in block.vectors], object))[0]
+            tie_groups = _copy_groups(block.vectors)
         rows = pd.DataFrame({"tie": tie_groups, "key": self.keys(block)}).iloc[np.argsort(block.ids)]
         # A key's second row steps in when its first row is the query itself.
         return rows.groupby(["tie", "key"]).head(2).groupby("tie").head(2 * self.k + 1).index.to_numpy()
@@ -88,41 +90,47 @@ def nearest(queries: Block, corpus: Block, search: Search) -> tuple[np.ndarray,
     return rows[best], order[columns[best]], distances[best]
 
 
-def all_distances(queries: Block, corpus: Block, cuts: np.ndarray | None = None) -> Iterator[tuple[Block, np.ndarray]]:
-    """Runs of queries, each with its matrix of Euclidean distances to the corpus.
-
-    Distances are good to about nine digits. Those near 0 or near one of the sorted ``cuts`` are measured exactly.
-    """
-    centre = _centre(corpus.vectors)
-    right = corpus.vectors - centre
-    right_norms = _squared_norms(right)
-    noise = _relative_noise(right.shape[1], np.float64)
-    for run in _runs(len(queries), len(corpus)):
-        left = queries.vectors[run] - centre
-        norms = _squared_norms(left)[:, None]
-        squares = left @ right.T
-        squares *= -2
-        squares += right_norms
-        squares += norms
-        doubtful = squares <= norms * noise * 1e9
-        for cut in [] if cuts is None else np.square(cuts):
-            slack = noise * (norms + cut)
-            doubtful |= (squares >= cut - slack) & (squares <= cut + slack)
-        distances = np.sqrt(np.maximum(squares, 0, out=squares), out=squares)
-        rows, columns = np.divmod(np.flatnonzero(doubtful), len(corpus))
+def all_distances(queries: Block, corpus: Block) -> Iterator[tuple[Block, np.ndarray]]:
+    """Runs of queries, each with its matrix of Euclidean distances to the corpus, good to nine digits."""
+    left, right, norms, scale = _product_operands(queries.vectors, corpus.vectors, "euclidean", np.float64)
+    unreliable_below = norms * _relative_noise(left.shape[1], np.float64) / _TOLERANCE
+    query_copies, corpus_copies = np.split(_copy_groups(np.vstack([queries.vectors, corpus.vectors])), [len(queries)])
+    for run in _runs(len(queries)):
+        squares = left[run] @ right.T
+        squares += norms[run, None]
+        rows, columns = np.divmod(np.flatnonzero(squares <= unreliable_below[run, None]), len(corpus))
+        squares[rows, columns] = 0
+        distances = np.sqrt(squares, out=squares)
+        distances *= scale
+        differ = query_copies[run][rows] != corpus_copies[columns]
+        rows, columns = rows[differ], columns[differ]
         distances[rows, columns] = measure(queries.vectors[run], corpus.vectors, rows, columns)
         yield queries[run], distances
 
 
+def count_within(queries: Block, corpus: Block, distances: np.ndarray, pairs: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """Exactly how many of the ``pairs``, a mask over one matrix of :func:`all_distances`, lie within each cut."""
+    ordered = distances[pairs]
+    ordered.sort()
+    lows, highs = cuts * (1 - _TOLERANCE), cuts * (1 + _TOLERANCE)
+    counts = np.searchsorted(ordered, lows, "right")
+    for index in np.flatnonzero(np.searchsorted(ordered, highs, "right") > counts):
+        borderline = np.nonzero(pairs & (distances > lows[index]) & (distances <= highs[index]))
+        counts[index] += np.count_nonzero(measure(queries.vectors, corpus.vectors, *borderline) <= cuts[index])
+    return counts
+
+
 def measure(
     left: np.ndarray, right: np.ndarray, rows: np.ndarray, columns: np.ndarray, metric: str = "euclidean"
 ) -> np.ndarray:
     """Distances of the pairs ``(left[rows], right[columns])`` from their coordinates; cosine expects unit vectors."""
     distances = np.empty(len(rows))
-    for start in range(0, len(rows), _MEASURED_AT_ONCE):
-        part = slice(start, start + _MEASURED_AT_ONCE)
-        a, b = left[rows[part]].astype(np.float64, copy=False), right[columns[part]]
-        distances[part] = 1 - (a * b).sum(axis=1) if metric == "cosine" else np.sqrt(np.square(a - b).sum(axis=1))
+    for run in _runs(len(rows), _MEASURED_AT_ONCE):
+        a, b = left[rows[run]].astype(np.float64, copy=False), right[columns[run]]
+        if metric == "cosine":
+            distances[run] = 1 - np.multiply(a, b, out=a).sum(axis=1)
+        else:
+            distances[run] = np.sqrt(np.square(np.subtract(a, b, out=a), out=a).sum(axis=1))
     return distances
 
 
@@ -133,21 +141,24 @@ def _shortlist(
 
     With ``give_up``, None says that the vectors are too close together to be told apart at this precision.
     """
-    left, right, norms = _product_operands(queries.vectors, corpus.vectors, search.metric, precision)
+    left, right, norms, _ = _product_operands(queries.vectors, corpus.vectors, search.metric, precision)
     noise, tiny = _relative_noise(left.shape[1], precision), np.finfo(precision).tiny * left.shape[1]
     _, key_starts, key_of = np.unique(search.keys(corpus), return_index=True, return_inverse=True)
     # Stripes of columns share no key, so the k-th best stripe bounds the k-th best key without any sorting.
     stripes = key_starts[:: max(1, len(key_starts) // (8 * search.k))]
     own_column = pd.Index(corpus.ids).get_indexer(queries.ids)
+    # By cosine, a zero query ties with the whole corpus, so only the first few ids can match it.
     ties_with_all = ~queries.vectors.any(axis=1) & (search.metric == "cosine")
-    losers = np.setdiff1d(np.arange(len(corpus)), search.contenders(corpus, np.zeros(len(corpus))))
+    loses_ties = np.ones(len(corpus), bool)
+    if ties_with_all.any():
+        loses_ties[search.contenders(corpus, np.zeros(len(corpus)))] = False
 
     pairs = []
-    for run in _runs(len(queries), len(corpus)):
+    for run in _runs(len(queries)):
         scores = left[run] @ right.T
         in_corpus = np.flatnonzero(own_column[run] >= 0)
         scores[in_corpus, own_column[run][in_corpus]] = np.inf
-        scores[np.ix_(ties_with_all[run], losers)] = np.inf
+        scores[np.ix_(ties_with_all[run], loses_ties)] = np.inf
 
         best = np.sort(np.minimum.reduceat(scores, stripes, axis=1), axis=1)[:, : search.k]
         limit = np.where(best < np.inf, best, -norms[run, None]).max(axis=1)
@@ -167,21 +178,28 @@ def _shortlist(
 
 def _product_operands(
     queries: np.ndarray, corpus: np.ndarray, metric: str, precision: type
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Two matrices and the query norms, such that product plus norm is proportional to the squared distance."""
-    if metric == "cosine":
-        query_norms, corpus_norms = np.ones(len(queries)), np.ones(len(corpus))
-    else:
-        centre = _centre(corpus)
-        queries, corpus = queries - centre, corpus - centre
-        scale = max(queries.max(), -queries.min(), corpus.max(), -corpus.min()) or 1.0
-        queries /= scale
-        corpus /= scale
-        query_norms, corpus_norms = _squared_norms(queries), _squared_norms(corpus)
-    left = np.hstack([queries, np.full((len(queries), 1), -0.5)], dtype=precision)
-    right = np.hstack([corpus, corpus_norms[:, None]], dtype=precision)
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+    """``left``, ``right``, ``norms`` and ``scale`` such that ``left @ right.T + norms`` is (distance / scale) squared.
+
+    Moving the vectors to the middle of the corpus keeps the rounding noise small, and scaling prevents overflow.
+    """
+    centre, scale = 0.0, 1.0
+    if metric == "euclidean":
+        centre = np.median(corpus[:: max(1, len(corpus) // 32)].astype(np.float64), axis=0)
+        scale = float(max(queries.max(), -queries.min(), corpus.max(), -corpus.min())) or 1.0
+
+    def with_norms(vectors: np.ndarray) -> np.ndarray:
+        operand = np.empty((len(vectors), vectors.shape[1] + 1), precision)
+        for run in _runs(len(vectors)):
+            operand[run, :-1] = moved = (vectors[run] - centre) / scale
+            operand[run, -1] = np.einsum("ij,ij->i", moved, moved) if metric == "euclidean" else 1
+        return operand
+
+    left, right = with_norms(queries), with_norms(corpus)
+    norms = left[:, -1].astype(np.float64)
     left *= -2
-    return left, right, query_norms
+    left[:, -1] = 1
+    return left, right, norms, scale
 
 
 def _relative_noise(width: int, precision: type) -> float:
@@ -189,17 +207,13 @@ def _relative_noise(width: int, precision: type) -> float:
     return 6 * (width + 4) * float(np.finfo(precision).eps)
 
 
-def _runs(queries: int, corpus: int) -> Iterator[slice]:
-    step = max(1, _PAIRS_AT_ONCE // corpus)
-    return (slice(start, start + step) for start in range(0, queries, step))
-
-
-def _centre(vectors: np.ndarray) -> np.ndarray:
-    return np.median(vectors[:: max(1, len(vectors) // 32)].astype(np.float64), axis=0)
+def _runs(length: int, step: int = _QUERIES_AT_ONCE) -> Iterator[slice]:
+    return (slice(start, start + step) for start in range(0, length, step))
 
 
-def _squared_norms(vectors: np.ndarray) -> np.ndarray:
-    return np.einsum("ij,ij->i", vectors, vectors)
+def _copy_groups(vectors: np.ndarray) -> np.ndarray:
+    """One number per vector, equal for exact copies."""
+    return pd.factorize(np.array([vector.tobytes() for vector in vectors], object))[0]
 
 
 def _unit_length(block: Block) -> Block:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triptych.functions.distances import Block, Search, all_distances, nearest
+from triptych.functions.distances import Block, Search, all_distances, count_within, nearest
 from triptych.operators.ranking import top_per_group
 from triptych.operators.tiles import BLOCK_ROWS, Grid, compare_tiles, compare_unordered
 from triptych.session import small_frame
@@ -88,17 +88,12 @@ def pair_counts(vectors: DataFrame, thresholds: Sequence[float], block_rows: int
     """
     cuts = np.unique(np.asarray(thresholds, float))
 
-    def tally(distances: np.ndarray) -> np.ndarray:
-        return np.array([np.count_nonzero(distances <= cut) for cut in (*cuts, np.inf)])
-
     def count_in_tile(same_block: bool, left: Block, right: Block) -> pa.Table:
-        every = same = 0
-        for run, distances in all_distances(left, right, cuts):
-            if same_block:
-                distances[run.ids[:, None] >= right.ids] = np.nan
-            every += tally(distances)
-            same += tally(distances[run.labels[:, None] == right.labels])
-        other = every - same
+        same = other = 0
+        for run, distances in all_distances(left, right):
+            pairs, alike = (run.ids[:, None] < right.ids) | (not same_block), run.labels[:, None] == right.labels
+            same += count_within(run, right, distances, pairs & alike, np.append(cuts, np.inf))
+            other += count_within(run, right, distances, pairs & ~alike, np.append(cuts, np.inf))
         counts = np.broadcast_arrays(same[:-1], other[:-1], same[-1], other[-1])
         return pa.table({"threshold": cuts, **dict(zip(_PAIR_COUNTS, np.array(counts)))})
 

@@ -17,9 +17,10 @@ from triptych.session import run_together
 from triptych.sources.scratch import new_folder
 from triptych.sources.versions import publish
 from triptych.vectors import datasets, retrieval, training, triplets
+from triptych.vectors.learning import TrainingConfig
 from triptych.vectors.neighbor_table import NeighborTable
 from triptych.vectors.retrieval import DEFAULT_NS
-from triptych.vectors.training import TrainingConfig, TrainingRun
+from triptych.vectors.training import TrainingRun
 
 
 def dataset_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +116,7 @@ def triplet_batches(spark: SparkSession, data_dir: str, batch_size: int = 128) -
 
 def train_projection(spark: SparkSession, data_dir: str, config: TrainingConfig = TrainingConfig()) -> DataFrame:
     """Train the projection on hard triplets and report every epoch."""
-    return TrainingRun(spark, new_folder(spark, "training")).train(_vectors(spark, data_dir), config)
+    return TrainingRun(spark, new_folder(spark, "training"), config).train(_vectors(spark, data_dir))
 
 
 def finetune_and_evaluate(spark: SparkSession, data_dir: str, config: TrainingConfig = TrainingConfig()) -> DataFrame:
@@ -132,7 +133,7 @@ def resume_projection_training(
     def run(name: str) -> DataFrame:
         folder = new_folder(spark, f"training-{name}")
         for epochs in stops[name]:
-            history = TrainingRun(spark, folder).train(_vectors(spark, data_dir), replace(config, epochs=epochs))
+            history = TrainingRun(spark, folder, replace(config, epochs=epochs)).train(_vectors(spark, data_dir))
         return history.withColumn("run", F.lit(name))
 
     histories = union_all(run_together(spark, run, stops))

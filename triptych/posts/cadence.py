@@ -93,7 +93,7 @@ class CadenceTable(KeyedTable):
         other than the key, ``channel_id``, ``datetime`` and ``date`` are stored as they are. Posts that are
         already stored change nothing, and a repeated ``tag`` returns the earlier outcome.
         """
-        finished = self.find(tag) if tag else None
+        finished = self.find(tag)
         if finished is None:
             changed = self._changed_by(delivery) if self.exists() else with_cadence(delivery.distinct())
             finished = self.upsert(changed, tag)

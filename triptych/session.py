@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from typing import TypeVar
 
 import pyarrow as pa
@@ -52,8 +52,19 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
 
 
+class JobPool(ThreadPoolExecutor):
+    """Threads that submit Spark jobs under the caller's job group and tags, so the jobs can be cancelled together."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        super().__init__()
+        self._spark = spark
+
+    def submit(self, job: Callable[..., Result], /, *args, **kwargs) -> Future[Result]:
+        """Start ``job`` in a thread."""
+        return super().submit(inheritable_thread_target(self._spark)(job), *args, **kwargs)
+
+
 def run_together(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit one independent Spark job per item at the same time and return their results in order."""
-    with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
-        return [future.result() for future in running]
+    with JobPool(spark) as pool:
+        return list(pool.map(job, items))

@@ -47,8 +47,8 @@ class VersionedFolder:
         return versions[-1]
 
     def find(self, tag: str) -> Version | None:
-        """The newest finished write with this tag, if any."""
-        return next((version for version in reversed(self.versions()) if version.tag == tag), None)
+        """The newest finished write with this tag, if any. The empty tag matches nothing."""
+        return {version.tag: version for version in self.versions()}.get(tag) if tag else None
 
     def next_number(self) -> int:
         """The number that the next write will get."""
@@ -66,8 +66,7 @@ class VersionedFolder:
 
     def write(self, rows: DataFrame, tag: str = "", partition_by: Sequence[str] = ()) -> Version:
         """Write ``rows`` as the next version. Repeating a tagged write returns the earlier version instead."""
-        earlier = self.find(tag) if tag else None
-        return earlier or self.add(rows.write.partitionBy(*partition_by).parquet, rows.schema, tag)
+        return self.find(tag) or self.add(rows.write.partitionBy(*partition_by).parquet, rows.schema, tag)
 
     def read(self, *versions: Version) -> DataFrame:
         """The rows of the given versions; by default, those of the newest."""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from triptych.functions.distances import Search
 from triptych.functions.metrics import is_top_n_hit
-from triptych.operators.approximate import approximate_neighbors
+from triptych.operators.approximate import CELL_ROWS, approximate_neighbors
 from triptych.operators.components import connected_components
 from triptych.operators.joins import lookup
 from triptych.operators.neighbors import nearest_neighbors, pair_counts
@@ -44,9 +44,11 @@ def retrieval_accuracy(vectors: DataFrame, ns: Sequence[int] = DEFAULT_NS, metri
     return top_n_accuracy(predicted_labels(vectors, max(ns), metric), ns)
 
 
-def approximate_accuracy(vectors: DataFrame, ns: Sequence[int] = DEFAULT_NS, recall: float = 0.98) -> DataFrame:
+def approximate_accuracy(
+    vectors: DataFrame, ns: Sequence[int] = DEFAULT_NS, recall: float = 0.98, cell_rows: int = CELL_ROWS
+) -> DataFrame:
     """:func:`retrieval_accuracy` of all vectors from a search that finds the share ``recall`` of the true matches."""
-    matches = approximate_neighbors(vectors, Search(max(ns), by_label=True), recall)
+    matches = approximate_neighbors(vectors, Search(max(ns), by_label=True), recall, cell_rows=cell_rows)
     return top_n_accuracy(_label_lists(vectors, matches), ns)
 
 
