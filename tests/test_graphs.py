@@ -42,7 +42,7 @@ def test_components_of_no_edges(spark):
 
 def test_walks_over_salted_hubs(spark, like_a_cluster):
     frame = small_frame(spark, MEMBERSHIPS, "member string, `group` string")
-    with BipartiteGraph(frame, edges_per_shard=4) as graph:
+    with BipartiteGraph(frame, edges_per_slot=4) as graph:
         hops, nobody, scores = graph.hops_from("x2"), graph.hops_from("c0"), graph.influence(5)
     expected = {"x2": 0, "x1": 1, "hub": 3} | {f"m{number}": 3 for number in range(30)} | {"m0": 2}
     assert_same_rows(hops, expected.items())

@@ -6,33 +6,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triptych.operators.joins import lookup, union_all
-from triptych.session import task_count
+from triptych.session import run_together, task_count
 from triptych.sources.scratch import materialize
 
-EDGES_PER_SHARD = 100_000
+EDGES_PER_SLOT = 100_000
 
+_SLOTS_PER_NODE = 4_096
 _MIN_EDGES_PER_TASK = 50_000
 _MAX_EDGES_PER_TASK = 4_000_000
-_ITERATIONS_PER_SAVE = 4
+_ITERATIONS_PER_SAVE = 2
 
 
 class BipartiteGraph:
-    """The distinct ``(member, group)`` edges, partitioned once for each direction.
+    """The distinct ``(member, group)`` edges, numbered and partitioned once for each direction.
 
-    A step of a walk then shuffles one row per node rather than one per edge. The edges of a node are salted into
-    shards of about ``edges_per_shard``, so a hub spreads over many tasks. Use the graph as a context manager:
-    leaving the block frees the cached edges, and results stay valid.
+    A step of a walk then shuffles one row per node rather than one per edge. A node's edges are salted into slots of
+    about ``edges_per_slot``, so a hub spreads over many tasks. Use the graph as a context manager: leaving the block
+    frees the cached edges, and results stay valid.
     """
 
-    def __init__(self, memberships: DataFrame, edges_per_shard: int = EDGES_PER_SHARD) -> None:
-        edges = distinct = materialize(memberships.select("member", "group").distinct())
-        for side in ("member", "group"):
-            edges = lookup(edges, distinct.groupBy(side).agg(F.count("*").alias(f"{side}_degree")), side, "inner")
-        self._edges = materialize(edges)
-        self._edges_per_shard = edges_per_shard
-        tasks = task_count(edges.sparkSession, self._edges.count(), _MIN_EDGES_PER_TASK, _MAX_EDGES_PER_TASK)
-        self._to_groups = self._adjacency("member", "group", tasks)
-        self._to_members = self._adjacency("group", "member", tasks)
+    def __init__(self, memberships: DataFrame, edges_per_slot: int = EDGES_PER_SLOT) -> None:
+        spark, sides = memberships.sparkSession, ("member", "group")
+        edges = distinct = materialize(memberships.select(*sides).distinct())
+        nodes = run_together(spark, lambda side: _number_nodes(distinct, side, edges_per_slot), sides)
+        for side, numbered in zip(sides, nodes):
+            edges = lookup(edges, numbered.toDF(side, f"{side}_degree", f"{side}_node"), side, "inner").drop(side)
+        edges = materialize(edges)
+        tasks = task_count(spark, edges.count(), _MIN_EDGES_PER_TASK, _MAX_EDGES_PER_TASK)
+        self._members = nodes[0]
+        self._to_groups = _adjacency(edges, "member", "group", tasks)
+        self._to_members = _adjacency(edges, "group", "member", tasks)
 
     def __enter__(self) -> BipartiteGraph:
         return self
@@ -43,42 +46,45 @@ class BipartiteGraph:
 
     def hops_from(self, start: str | int) -> DataFrame:
         """``(member, hops)``: the fewest shared groups that lead from ``start`` to each reachable member."""
-        levels = [materialize(self._members().where(F.col("node") == start))]
+        levels = [materialize(self._members.where(F.col("member") == start).select("node"))]
         while not levels[-1].isEmpty():
-            groups = self._follow(levels[-1], self._to_groups).distinct()
-            reached = self._follow(groups, self._to_members).distinct()
+            groups = _follow(levels[-1], self._to_groups).distinct()
+            reached = _follow(groups, self._to_members).distinct()
             # In an undirected graph, a neighbour that is not new lies in one of the last two levels.
             levels.append(materialize(reached.join(union_all(levels[-2:]), "node", "left_anti")))
-        return union_all([level.selectExpr("node AS member", f"{hops} AS hops") for hops, level in enumerate(levels)])
+        hops = union_all(level.withColumn("hops", F.lit(number)) for number, level in enumerate(levels))
+        return self._members.join(hops, "node").select("member", "hops")
 
     def influence(self, iterations: int = 20, damping: float = 0.85) -> DataFrame:
         """``(member, degree, score)``: PageRank in which members pass score to their groups and groups pass it back."""
-        members = self._members()
-        even_share = 1 / max(members.count(), 1)
-        scores = members.withColumn("score", F.lit(even_share))
+        even_share = 1 / max(self._members.count(), 1)
+        scores = self._members.select("node", F.lit(even_share).alias("score"))
         for iteration in range(1, iterations + 1):
-            received = self._share(self._share(scores, self._to_groups), self._to_members)
+            received = _share(_share(scores, self._to_groups), self._to_members)
             scores = received.withColumn("score", F.col("score") * damping + (1 - damping) * even_share)
             if iteration % _ITERATIONS_PER_SAVE == 0 or iteration == iterations:
                 scores = materialize(scores)
-        return scores.withColumnRenamed("node", "member")
-
-    def _members(self) -> DataFrame:
-        return self._edges.selectExpr("member AS node", "member_degree AS degree").distinct()
-
-    def _adjacency(self, source: str, target: str, tasks: int) -> DataFrame:
-        shard = f"pmod(xxhash64(`{target}`), {source}_degree DIV {self._edges_per_shard} + 1) AS shard"
-        edges = self._edges.selectExpr(
-            f"`{source}` AS node", shard, f"`{target}` AS target", f"{target}_degree AS target_degree"
-        )
-        return edges.repartition(tasks, "node", "shard").persist()
-
-    def _follow(self, nodes: DataFrame, adjacency: DataFrame, *carried: str) -> DataFrame:
-        """One row per edge that leaves ``nodes``, describing the node at its other end."""
-        per_shard = nodes.selectExpr("*", f"explode(sequence(0L, degree DIV {self._edges_per_shard})) AS shard")
-        followed = adjacency.join(per_shard.hint("shuffle_hash"), ["node", "shard"])
-        return followed.selectExpr("target AS node", "target_degree AS degree", *carried)
-
-    def _share(self, scores: DataFrame, adjacency: DataFrame) -> DataFrame:
-        shares = self._follow(scores.selectExpr("node", "degree", "score / degree AS share"), adjacency, "share")
-        return shares.groupBy("node", "degree").agg(F.sum("share").alias("score"))
+        return self._members.join(scores, "node").select("member", "degree", "score")
+
+
+def _number_nodes(edges: DataFrame, side: str, edges_per_slot: int) -> DataFrame:
+    """Each node with its degree. It owns a block of slot numbers and is named after the last one that it uses."""
+    last_slot = f"least(degree DIV {edges_per_slot}, {_SLOTS_PER_NODE - 1})"
+    degrees = edges.groupBy(side).agg(F.count("*").alias("degree"))
+    return materialize(degrees.selectExpr("*", f"monotonically_increasing_id() * {_SLOTS_PER_NODE} + {last_slot} AS node"))
+
+
+def _adjacency(edges: DataFrame, source: str, target: str, tasks: int) -> DataFrame:
+    slot = f"{source}_node - pmod(xxhash64({target}_node), {source}_node % {_SLOTS_PER_NODE} + 1) AS slot"
+    directed = edges.selectExpr(slot, f"{source}_degree AS degree", f"{target}_node AS target")
+    return directed.repartition(tasks, "slot").sortWithinPartitions("target").persist()
+
+
+def _follow(nodes: DataFrame, adjacency: DataFrame, *carried: str) -> DataFrame:
+    """One row per edge that leaves ``nodes``, naming the node at its other end."""
+    slots = nodes.selectExpr("*", f"explode(sequence(node - node % {_SLOTS_PER_NODE}, node)) AS slot")
+    return adjacency.join(slots.hint("shuffle_hash"), "slot").selectExpr("target AS node", *carried)
+
+
+def _share(scores: DataFrame, adjacency: DataFrame) -> DataFrame:
+    return _follow(scores, adjacency, "score / degree AS share").groupBy("node").agg(F.sum("share").alias("score"))

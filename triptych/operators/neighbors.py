@@ -35,13 +35,16 @@ def nearest_neighbors(
     num_queries = queries.count()
     corpus_size = num_queries if corpus is queries else corpus.count()
     grid = Grid.covering(num_queries, corpus_size, block_rows, queries.sparkSession.sparkContext.defaultParallelism)
-    return nearest_on_grids(grid.attach(queries), grid.attach(corpus), grid.tiles, search)
+    placed = grid.place(queries, is_query=True, is_corpus=corpus is queries)
+    if corpus is not queries:
+        placed = placed.union(grid.place(corpus, is_query=False, is_corpus=True))
+    return nearest_on_grids(placed, grid.tiles, search)
 
 
-def nearest_on_grids(queries: DataFrame, corpus: DataFrame, tiles: int, search: Search) -> DataFrame:
+def nearest_on_grids(placed: DataFrame, tasks: int, search: Search) -> DataFrame:
     """:func:`nearest_neighbors` among the vectors that share a grid. A tile emits at most ``k`` rows per query."""
 
-    def best_in_tile(_: int, left: Block, right: Block) -> pa.Table:
+    def best_in_tile(left: Block, right: Block) -> pa.Table:
         rows, columns, distances = nearest(left, right, search)
         return pa.table(
             {
@@ -53,12 +56,11 @@ def nearest_on_grids(queries: DataFrame, corpus: DataFrame, tiles: int, search:
             }
         )
 
-    candidates = compare_tiles(queries, corpus, tiles, best_in_tile, _MATCH_SCHEMA)
+    candidates = compare_tiles(placed, tasks, best_in_tile, _MATCH_SCHEMA).repartition("query_id")
     nearest_first = ["dist", "neighbor_id"]
-    if search.by_label:
-        per_query = candidates.repartition("query_id")
-        candidates = top_per_group(per_query, ["query_id", "neighbor_label"], nearest_first, 1).drop("place")
-    return top_per_group(candidates, ["query_id"], nearest_first, search.k)
+    distinct = ["query_id", "neighbor_label" if search.by_label else "neighbor_id"]
+    best_of_each = top_per_group(candidates, distinct, nearest_first, 1).drop("place")
+    return top_per_group(best_of_each, ["query_id"], nearest_first, search.k)
 
 
 def distance_matrix(vectors: DataFrame, block_rows: int = MATRIX_BLOCK_ROWS) -> DataFrame:
@@ -68,10 +70,10 @@ def distance_matrix(vectors: DataFrame, block_rows: int = MATRIX_BLOCK_ROWS) ->
     emitted in both directions, so the matrix is exactly symmetric.
     """
 
-    def both_directions(same_block: bool, left: Block, right: Block) -> pa.Table:
+    def both_directions(left: Block, right: Block) -> pa.Table:
         parts = []
         for run, distances in all_distances(left, right):
-            rows, columns = np.nonzero((run.ids[:, None] <= right.ids) | (not same_block))
+            rows, columns = np.nonzero((run.ids[:, None] <= right.ids) | (left is not right))
             first, second, values = run.ids[rows], right.ids[columns], distances[rows, columns]
             apart = first != second
             parts += [[first, second, values], [second[apart], first[apart], values[apart]]]
@@ -88,10 +90,10 @@ def pair_counts(vectors: DataFrame, thresholds: Sequence[float], block_rows: int
     """
     cuts = np.unique(np.asarray(thresholds, float))
 
-    def count_in_tile(same_block: bool, left: Block, right: Block) -> pa.Table:
+    def count_in_tile(left: Block, right: Block) -> pa.Table:
         same = other = 0
         for run, distances in all_distances(left, right):
-            pairs, alike = (run.ids[:, None] < right.ids) | (not same_block), run.labels[:, None] == right.labels
+            pairs, alike = (run.ids[:, None] < right.ids) | (left is not right), run.labels[:, None] == right.labels
             same += count_within(run, right, distances, pairs & alike, np.append(cuts, np.inf))
             other += count_within(run, right, distances, pairs & ~alike, np.append(cuts, np.inf))
         counts = np.broadcast_arrays(same[:-1], other[:-1], same[-1], other[-1])

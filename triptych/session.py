@@ -47,9 +47,9 @@ def task_count(spark: SparkSession, rows: int, min_rows: int, max_rows: int) ->
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than there are cores; larger scans are not shuffled."""
+    """Spread a small scan, whose rows may all lie in one row group, over the cores. Large scans are not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
 
 
 class JobPool(ThreadPoolExecutor):
