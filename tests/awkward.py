@@ -29,6 +29,8 @@ def film_dumps():
     ratings = ["7", "10.0", "10", " 4.0 ", "3.95", "3.94", "7,5", "n/a", "100", "12.5", "-1", "0.4", "8.1", *MISSING]
     votes = ["0", "10", "10", "+25", " 7 ", "2147483647", "99999999999", "1,204", "12k", "3.5", *MISSING]
     categories = ["actor", "actor", "actress", "self", "director", "director", "writer", "Actor", *MISSING]
+    regions = ["RU", "RU", "US", "ru", "RU ", *MISSING]
+    orderings = ["1", "02", " 3", "1st", *MISSING]
 
     def text():
         return pick(TEXTS + MISSING)
@@ -36,9 +38,9 @@ def film_dumps():
     def listing(items):
         return pick([",".join(pick(items) for _ in range(size)) for size in (1, 1, 2, 2, 3, 4)] + [pick(MISSING)])
 
-    akas = [(pick(titles), "1", text(), pick(["RU", "RU", "US", "ru", "RU ", *MISSING]), text(), "0") for _ in range(120)]
+    akas = [(pick(titles), "1", text(), pick(regions), text(), "0") for _ in range(120)]
     credits = [
-        (pick(titles), pick(["1", "02", " 3", "1st", *MISSING]), pick(people + MISSING), pick(categories), text(), text())
+        (pick(titles), pick(orderings), pick(people + MISSING), pick(categories), text(), text())
         for _ in range(220)
     ]
     return {
@@ -101,7 +103,8 @@ def image_files():
 def image_manifest():
     names = [name for name, _ in image_files() if name != "unlisted.png"]
     names += ["0.png", "3.png", "3.png", "0.PNG", "1.png ", "../images/2.png", "gone.png", None]
-    return [(3 * row, "val" if row % 3 else "train", name, None if row == 4 else row % 4) for row, name in enumerate(names)]
+    labels = [None if row == 4 else row % 4 for row in range(len(names))]
+    return [(3 * row, "val" if row % 3 else "train", name, labels[row]) for row, name in enumerate(names)]
 
 
 def documents():

@@ -16,7 +16,6 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(folder / "checkpoints"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
-        "spark.driver.memory": "3g",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

@@ -11,7 +11,7 @@ from triptych.films.catalog import DelimitedDumps, FilmCatalog, ParquetDumps
 from triptych.films.dumps import DUMPS
 from triptych.plans import films
 from triptych.sources import files
-from triptych.sources.catalog import Layout, buckets_for, describe_table, write_table
+from triptych.sources.catalog import Layout, buckets_for, describe_table, read_table, write_table
 
 
 @pytest.fixture
@@ -62,7 +62,7 @@ def test_a_stopped_build_leaves_the_old_table_and_can_be_repeated(spark, catalog
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(files, "write_text", stop)
+        patch.setattr(files, "write_bytes", stop)
         catalog.table("title_ratings")
     assert rows_of(spark.table(f"{database}.title_ratings")) == before
     assert_same_rows(catalog.table("title_ratings"), [*before, ("tt1", None, 6)])
@@ -75,6 +75,15 @@ def test_a_managed_table_of_the_same_name_is_not_replaced(spark, database, tmp_p
     assert spark.table(database).count() == 3
 
 
+@pytest.mark.parametrize(("key", "shuffles"), [("id", False), ("IF(id % 3 = 0, 0, id)", True)])
+def test_a_bucket_swollen_by_a_hot_key_is_not_given_to_one_task(spark, database, tmp_path, key, shuffles):
+    rows = spark.range(30_000).selectExpr(f"{key} AS key", "sha2(string(id), 256) AS text", "int(id % 2) AS part")
+    write_table(rows, database, str(tmp_path / "a table"), Layout("key", "part", 16))
+    table = read_table(spark, database, max_bucket_bytes=1_000)
+    assert ("Exchange" in executed_plan(table.groupBy("key").count())) == shuffles
+    assert rows_of(table) == rows_of(rows)
+
+
 def test_bucket_count_grows_with_the_dumps():
     assert [buckets_for(size) for size in (0, 4 << 30, 5 << 30, 10 << 40)] == [4, 4, 8, 16_384]
 

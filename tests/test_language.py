@@ -77,7 +77,8 @@ def test_posts_get_the_language_of_their_telling_words(spark, sample_dir):
     right = []
     for split, key, text in posts:
         assert (detected[split, key] == "nan") == (not text)
-        telling = [min(languages_of[word]) for word in set((text or "").lower().split()) if len(languages_of[word]) == 1]
+        words = set((text or "").lower().split())
+        telling = [min(languages_of[word]) for word in words if len(languages_of[word]) == 1]
         if len(telling) >= 3 and len(set(telling)) == 1:
             right.append(detected[split, key] == telling[0])
     assert sum(right) / len(right) >= 0.97

@@ -19,7 +19,8 @@ def hot_rows(spark, size=60_000):
 def test_lookup_matches_no_null_key(spark):
     rows = small_frame(spark, [(1, "a"), (1, None), (None, "a"), (2, "b")], "x int, y string")
     table = small_frame(spark, [(1, "a", 10), (1, None, 11), (None, "a", 12)], "x int, y string, z int")
-    assert_same_rows(lookup(rows, table, ["x", "y"]), [(1, "a", 10), (1, None, None), (None, "a", None), (2, "b", None)])
+    expected = [(1, "a", 10), (1, None, None), (None, "a", None), (2, "b", None)]
+    assert_same_rows(lookup(rows, table, ["x", "y"]), expected)
     assert rows_of(lookup(rows, table, ["x", "y"], "left_semi")) == [(1, "a")]
 
 

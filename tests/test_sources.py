@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -100,10 +101,20 @@ def test_intermediate_results_lie_in_the_configured_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
-def test_a_temporary_folder_is_removed(spark):
-    with scratch.temporary_folder(spark, "test") as folder:
-        assert Path(folder).is_dir()
-    assert not Path(folder).exists()
+def test_a_scope_removes_only_its_own_tables(spark):
+    outside = scratch.materialize(spark.range(1))
+    with scratch.scratch_scope(spark):
+        inside = scratch.materialize(outside)
+    kept = [Path(urlparse(table.inputFiles()[0]).path).exists() for table in (outside, inside)]
+    assert kept == [True, False]
+
+
+def test_folders_work_on_other_hadoop_file_systems(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.test.link./data", tmp_path.as_uri())
+    assert rows_of(publish(spark.range(2), "viewfs://test/data/rows")) == [(0,), (1,)]
+    folder = VersionedFolder(spark, "viewfs://test/data/arrays")
+    save_arrays(folder, {"long": np.arange(100_000)})
+    np.testing.assert_array_equal(load_arrays(folder)["long"], np.arange(100_000))
 
 
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,512]"])

@@ -73,6 +73,14 @@ def test_scores_from_the_saved_model(spark, data_dir):
     assert_same_rows(queries.score_posts_from_saved_model(spark, data_dir), expected, TOLERANCE)
 
 
+def test_holdout_errors_of_the_full_model(spark, data_dir):
+    features = features_of(data_dir).merge(queries.detect_post_language(spark, data_dir).toPandas())
+    codes = {lang: code for code, lang in enumerate(sorted(set(by_recency(features)[0].post_lang)))}
+    learning, held_out = by_recency(features.assign(post_lang=features.post_lang.map(codes).fillna(len(codes))))
+    found = queries.view_model_holdout_errors(spark, data_dir).select("num_posts", "mae", "rmse")
+    assert_same_rows(found, [(len(held_out), *errors(learning, held_out, ALL_FEATURES))], TOLERANCE)
+
+
 def test_penalty_search(spark, data_dir):
     learning, held_out = by_recency(features_of(data_dir))
     found = {penalty: errors(learning, held_out, penalty=penalty) for penalty in evaluation.PENALTIES}
@@ -104,7 +112,8 @@ def test_channel_models(spark, data_dir):
     for channel, posts in features_of(data_dir).query("split == 'train'").groupby("channel_id"):
         if len(posts) >= 30:
             intercept, weights = brute_force.ridge(posts[list(PER_CHANNEL_FEATURES)], posts[TARGET])
-            expected.append((channel, len(posts), intercept, list(weights), errors(posts, posts, PER_CHANNEL_FEATURES)[0]))
+            mae, _ = errors(posts, posts, PER_CHANNEL_FEATURES)
+            expected.append((channel, len(posts), intercept, list(weights), mae))
     assert expected
     assert_same_rows(queries.channel_ridge_models(spark, data_dir), expected, 1e-10)
 
@@ -122,6 +131,7 @@ def test_reports_without_train_posts(spark, awkward_dir):
     assert rows_of(model.training_errors(features)) == [(0, None, None, None, None, None)]
     for report in (
         model.coefficients,
+        evaluation.holdout_errors,
         evaluation.penalty_search,
         evaluation.group_ablation,
         evaluation.monthly_backtest,
@@ -146,7 +156,8 @@ def test_prediction_job_from_orc_folders(spark, awkward_dir, tmp_path):
     features["post_lang"] = features.post_lang.map(codes).fillna(len(codes))
     train = features.query("split == 'train'")
     features["expected"] = brute_force.ridge_predictions(train, features, ALL_FEATURES, TARGET)
-    assert_same_rows(scored.select("split", "id", "prediction"), features[["split", "id", "expected"]].values, TOLERANCE)
+    expected = zip(features.split, features.id, features.expected)
+    assert_same_rows(scored.select("split", "id", "prediction"), expected, TOLERANCE)
     test = features.query("split == 'test'")
     assert_same_rows(read_published(spark, f"{output}/predictions"), zip(test.id, test.expected), TOLERANCE)
     reported = read_published(spark, f"{output}/training_errors").first()
@@ -154,7 +165,7 @@ def test_prediction_job_from_orc_folders(spark, awkward_dir, tmp_path):
     assert model.ViewModel.load(spark, f"{output}/model").languages == tuple(codes)
 
 
-@pytest.mark.parametrize("given", [[(1, 1.0)], [(1, 1.0), (2, None)], [(1, 1.0), (2, 2.0), (2, 2.0)], [(1, 1.0), (3, 1.0)]])
+@pytest.mark.parametrize("given", [[(1, 0)], [(1, 0), (2, None)], [(1, 0), (2, 0), (2, 0)], [(1, 0), (2, 0), (3, 0)]])
 def test_incomplete_predictions_are_refused(spark, given):
     test_posts = small_frame(spark, [(1,), (2,), (2,)], "id bigint")
     with pytest.raises(ValueError, match="exactly one prediction"):

@@ -47,9 +47,10 @@ def _add_commands(commands, functions: Mapping[str, Callable]) -> list[argparse.
             flag, hint = "--" + parameter.name.replace("_", "-"), hints[parameter.name]
             if hint is bool:
                 command.add_argument(flag, action="store_true")
-            elif hint in _OPTION_TYPES and parameter.default is parameter.empty:
-                command.add_argument(flag, type=_OPTION_TYPES[hint], required=True)
-            elif hint in _OPTION_TYPES:
-                command.add_argument(flag, type=_OPTION_TYPES[hint], default=parameter.default, help="default: %(default)r")
+            elif kind := _OPTION_TYPES.get(hint):
+                if parameter.default is parameter.empty:
+                    command.add_argument(flag, type=kind, required=True)
+                else:
+                    command.add_argument(flag, type=kind, default=parameter.default, help="default: %(default)r")
         added.append(command)
     return added

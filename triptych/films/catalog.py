@@ -12,9 +12,11 @@ from triptych.films.dumps import DUMPS
 from triptych.operators.joins import union_all
 from triptych.session import run_together
 from triptych.sources import files
-from triptych.sources.catalog import Layout, buckets_for, describe_table, write_table
+from triptych.sources.catalog import Layout, buckets_for, describe_table, read_table, write_table
 from triptych.sources.delimited import Dialect, mark_missing, read_delimited, text_schema
 
+_SMALL_DUMP_BYTES = 16 << 20
+
 
 @dataclass(frozen=True)
 class DelimitedDumps:
@@ -66,7 +68,8 @@ class FilmCatalog:
         self._dumps = dumps
         self._database = database
         self._folder = files.qualified(spark, folder)
-        self._buckets = buckets or buckets_for(max(files.total_size(spark, dumps.path(name)) for name in DUMPS))
+        self._sizes = {name: files.total_size(spark, dumps.path(name)) for name in DUMPS}
+        self._buckets = buckets or buckets_for(max(self._sizes.values()))
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION :folder", {"folder": self._folder})
 
     def table(self, name: str) -> DataFrame:
@@ -76,7 +79,9 @@ class FilmCatalog:
         rows = dump.curate(self._dumps.read(self._spark, name))
         origin = (self._dumps, layout, rows.schema, files.fingerprint(self._spark, self._dumps.path(name)))
         content_id = hashlib.sha256(repr(origin).encode()).hexdigest()[:16]
-        return write_table(rows, self._full_name(name), f"{self._folder}/{name}", layout, content_id)
+        is_small = self._sizes[name] <= _SMALL_DUMP_BYTES
+        write_table(rows, self._full_name(name), f"{self._folder}/{name}", layout, content_id, is_small)
+        return read_table(self._spark, self._full_name(name))
 
     def tables(self, *names: str) -> list[DataFrame]:
         """Several curated tables, written side by side."""

@@ -24,9 +24,10 @@ def title_genres(basics: DataFrame) -> DataFrame:
     return items.withColumn("genre", F.nullif("genre", F.lit("")))
 
 
-def typed_ratings(ratings: DataFrame) -> DataFrame:
-    """Ratings and vote counts as numbers; an unreadable one is null."""
-    return ratings.withColumns({"averagerating": parse_rating("averagerating"), "numvotes": parse_int("numvotes")})
+def typed_ratings(ratings: DataFrame, rating_digits: int = 3) -> DataFrame:
+    """Ratings and vote counts as numbers; an unreadable one is null. With two digits, a rating of 10 is null too."""
+    numbers = {"averagerating": parse_rating("averagerating", rating_digits), "numvotes": parse_int("numvotes")}
+    return ratings.withColumns(numbers)
 
 
 def crew_pairs(crew: DataFrame) -> DataFrame:

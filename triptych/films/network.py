@@ -28,7 +28,7 @@ def collaboration_groups(credits: DataFrame) -> DataFrame:
     """Each person's connected group, named after its smallest id, and the group's size."""
     # The prefixes keep a person and a title apart even if their ids are equal.
     edges = credited(credits, CAREER_CATEGORIES).selectExpr("'p' || nconst AS source", "'t' || tconst AS target")
-    nodes = connected_components(edges)
+    nodes = connected_components(edges.distinct())
     people = nodes.where("startswith(node, 'p')").selectExpr("substr(node, 2) AS nconst", "component")
     groups = people.groupBy("component").agg(F.min("nconst").alias("group_id"), F.count("*").alias("group_size"))
     return lookup(people, groups, "component").drop("component")

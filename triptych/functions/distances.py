@@ -108,7 +108,9 @@ def all_distances(queries: Block, corpus: Block) -> Iterator[tuple[Block, np.nda
         yield queries[run], distances
 
 
-def count_within(queries: Block, corpus: Block, distances: np.ndarray, pairs: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+def count_within(
+    queries: Block, corpus: Block, distances: np.ndarray, pairs: np.ndarray, cuts: np.ndarray
+) -> np.ndarray:
     """Exactly how many of the ``pairs``, a mask over one matrix of :func:`all_distances`, lie within each cut."""
     ordered = distances[pairs]
     ordered.sort()

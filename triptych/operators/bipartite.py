@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triptych.operators.joins import lookup, union_all
+from triptych.operators.joins import cache_for_joins, lookup, union_all
 from triptych.session import run_together, task_count
 from triptych.sources.scratch import materialize
 
@@ -71,13 +71,14 @@ def _number_nodes(edges: DataFrame, side: str, edges_per_slot: int) -> DataFrame
     """Each node with its degree. It owns a block of slot numbers and is named after the last one that it uses."""
     last_slot = f"least(degree DIV {edges_per_slot}, {_SLOTS_PER_NODE - 1})"
     degrees = edges.groupBy(side).agg(F.count("*").alias("degree"))
-    return materialize(degrees.selectExpr("*", f"monotonically_increasing_id() * {_SLOTS_PER_NODE} + {last_slot} AS node"))
+    node = f"monotonically_increasing_id() * {_SLOTS_PER_NODE} + {last_slot} AS node"
+    return materialize(degrees.selectExpr("*", node))
 
 
 def _adjacency(edges: DataFrame, source: str, target: str, tasks: int) -> DataFrame:
     slot = f"{source}_node - pmod(xxhash64({target}_node), {source}_node % {_SLOTS_PER_NODE} + 1) AS slot"
     directed = edges.selectExpr(slot, f"{source}_degree AS degree", f"{target}_node AS target")
-    return directed.repartition(tasks, "slot").sortWithinPartitions("target").persist()
+    return cache_for_joins(directed, "slot", tasks)
 
 
 def _follow(nodes: DataFrame, adjacency: DataFrame, *carried: str) -> DataFrame:

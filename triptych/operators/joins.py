@@ -24,6 +24,17 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.join(keyed, F.expr(condition), how).drop(*renamed.values())
 
 
+def cache_for_joins(rows: DataFrame, key: str, partitions: int) -> DataFrame:
+    """Cache ``rows`` partitioned by an evenly spread ``key``, so that repeated joins shuffle only their other side.
+
+    The lineage is kept, so a lost partition is recomputed.
+    """
+    # Spark reuses the partitioning only of a filled cache with more than one partition.
+    cached = rows.repartition(max(partitions, 2), key).persist()
+    cached.count()
+    return cached
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames, matched by column name, repeats kept."""
     return reduce(lambda left, right: left.unionByName(right), frames)

@@ -16,4 +16,10 @@ WITH outcomes(rule, failed) AS (
     UNION ALL SELECT 'aka_repeated', row_number() OVER (PARTITION BY akas) > 1 FROM akas
     UNION ALL SELECT 'credit_repeated', row_number() OVER (PARTITION BY credits) > 1 FROM credits
 )
-SELECT rule, count(*) AS checked_rows, count(*) FILTER (failed) AS failed_rows FROM outcomes GROUP BY rule
+SELECT rule, count(failed) AS checked_rows, count(*) FILTER (failed) AS failed_rows
+FROM unnest([
+    'rating_unreadable', 'votes_unreadable', 'ordering_unreadable', 'rating_without_title', 'crew_without_title',
+    'aka_without_title', 'credit_without_title', 'credit_without_person', 'aka_repeated', 'credit_repeated'
+]) rules(rule)
+LEFT JOIN outcomes USING (rule)
+GROUP BY rule

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from triptych.images.embedding import SAMPLE_COLUMNS, with_tensors
+from triptych.images.embedding import SAMPLE_COLUMNS, embed_files, with_tensors
 from triptych.images.loading import decode_images
+from triptych.images.models import FrozenModel, GridMeans
 from triptych.operators.joins import lookup
 from triptych.plans.tables import read_table
 from triptych.session import use_all_cores
@@ -16,3 +17,9 @@ def image_tensors(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = use_all_cores(read_table(spark, data_dir, "image_manifest"))
     decoded = decode_images(lookup(listed, read_table(spark, data_dir, "image_files"), "image", "inner"))
     return with_tensors(decoded.where("status = 'ok'")).select(*SAMPLE_COLUMNS, "height", "width", "pixels")
+
+
+def embed_packed_images(spark: SparkSession, data_dir: str, model: FrozenModel = GridMeans()) -> DataFrame:
+    """A frozen model's vector for every labelled, decodable image, straight from the table of files."""
+    image_files = use_all_cores(read_table(spark, data_dir, "image_files"))
+    return embed_files(read_table(spark, data_dir, "image_manifest"), image_files, model)

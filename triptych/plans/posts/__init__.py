@@ -98,6 +98,12 @@ def score_posts_from_saved_model(spark: SparkSession, data_dir: str) -> DataFram
     return model.score_with_saved_model(table, test_posts, f"{folder}/model", f"{folder}/predictions")
 
 
+def view_model_holdout_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five error measures of the full view model, language included, on recent posts it has not learned from."""
+    detector = LanguageDetector.fit(read_table(spark, data_dir, "documents"))
+    return evaluation.holdout_errors(_features(spark, data_dir, detector))
+
+
 def ridge_penalty_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error of each ridge penalty on the most recent train posts."""
     errors = evaluation.penalty_search(_features(spark, data_dir))
@@ -133,5 +139,5 @@ def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return combine_splits(read_table(spark, data_dir, "posts_train"), read_table(spark, data_dir, "posts_test"))
 
 
-def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.feature_table(_posts(spark, data_dir), read_table(spark, data_dir, "channels"))
+def _features(spark: SparkSession, data_dir: str, detector: LanguageDetector | None = None) -> DataFrame:
+    return features.feature_table(_posts(spark, data_dir), read_table(spark, data_dir, "channels"), detector)

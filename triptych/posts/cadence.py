@@ -13,7 +13,7 @@ from triptych.operators.joins import lookup
 from triptych.operators.ranking import with_position
 from triptych.posts.loading import POST_KEY, TARGET, distinct_posts
 from triptych.sources.keyed import WRITTEN_IN, KeyedTable
-from triptych.sources.scratch import materialize
+from triptych.sources.scratch import materialize, scratch_scope
 
 CADENCE_FEATURES = ("days_since_first_post", "avg_num_posts_per_day", "post_row_number_over_day")
 IN_HISTORY = "channel_id IS NOT NULL AND date IS NOT NULL"
@@ -95,21 +95,29 @@ class CadenceTable(KeyedTable):
         """
         finished = self.find(tag)
         if finished is None:
-            changed = self._changed_by(delivery) if self.exists() else with_cadence(delivery.distinct())
-            finished = self.upsert(changed, tag)
+            with scratch_scope(delivery.sparkSession):
+                changed = self._changed_by(delivery) if self.exists() else with_cadence(delivery.distinct())
+                finished = self.upsert(changed, tag)
         return self.changes(finished)
 
     def _changed_by(self, delivery: DataFrame) -> DataFrame:
         since = materialize(delivery.where(IN_HISTORY).groupBy("channel_id").agg(F.min("date").alias("_since")))
-        stored = lookup(self.read_with_superseded(), since, "channel_id", "inner")
-        # A post's number never falls, so superseded rows cannot disturb the maximum.
+        oldest = F.lit(since.agg(F.min("_since")).first()[0]).cast("date")
+        stored = self.read_with_superseded()
+        # Days before the oldest delivered one shrink to one row per channel before anything is shuffled. A post's
+        # number never falls, so superseded rows cannot disturb the maximum.
+        periods = stored.groupBy("channel_id", F.greatest("date", oldest - 1)).agg(
+            F.max("post_number").alias("last_number"), F.min("date").alias("start")
+        )
         earlier = (
-            stored.where("date < _since")
+            lookup(periods, since, "channel_id", "inner")
+            .where("start < _since")
             .groupBy("channel_id")
-            .agg(F.max("post_number").alias("earlier_posts"), F.min("date").alias("earlier_first_day"))
+            .agg(F.max("last_number").alias("earlier_posts"), F.min("start").alias("earlier_first_day"))
         )
         reopened = (
-            stored.where("date >= _since")
+            lookup(stored.where(F.col("date") >= oldest), since, "channel_id", "inner")
+            .where("date >= _since")
             .unionByName(delivery, allowMissingColumns=True)
             .groupBy(*delivery.columns)
             .agg(*(F.max_by(name, WRITTEN_IN).alias(f"_stored_{name}") for name in CADENCE_FEATURES))

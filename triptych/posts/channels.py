@@ -11,6 +11,7 @@ from triptych.operators.ridge import fit_ridge_per_group, joined_prediction
 from triptych.posts.cadence import CADENCE_FEATURES
 from triptych.posts.features import TEXT_FEATURES, own_features, zero_filled
 from triptych.posts.loading import TARGET, in_split
+from triptych.sources.scratch import materialize
 from triptych.sources.versions import publish
 
 # The channel features are left out because they are constant within a channel.
@@ -21,7 +22,8 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 def fit_channel_models(posts: DataFrame, output: str, min_posts: int = 30, penalty: float = 1.0) -> DataFrame:
     """Publish a ridge model of log views for every channel with enough train posts; returns each with its error."""
-    train = in_split(zero_filled(own_features(posts)), "train").where("channel_id IS NOT NULL")
+    features = in_split(zero_filled(own_features(posts)), "train").where("channel_id IS NOT NULL")
+    train = materialize(features.select("channel_id", TARGET, *PER_CHANNEL_FEATURES))
     fitted = fit_ridge_per_group(train, "channel_id", PER_CHANNEL_FEATURES, TARGET, penalty, min_posts)
     named = fitted.withColumnRenamed("num_rows", "num_posts").withColumn("features", F.lit(list(PER_CHANNEL_FEATURES)))
     models = publish(named, output).drop("features")

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from triptych.functions.metrics import error_measures
 from triptych.operators.joins import lookup
 from triptych.operators.ridge import Moments, joined_prediction, moment_sums
-from triptych.posts.features import FEATURE_GROUPS, NUMERIC_FEATURES
-from triptych.posts.loading import TARGET
+from triptych.posts.features import ALL_FEATURES, FEATURE_GROUPS, NUMERIC_FEATURES
+from triptych.posts.loading import POST_KEY, TARGET
+from triptych.posts.model import DEFAULT_PENALTY, ViewModel, prediction_errors
 from triptych.session import small_frame, use_all_cores
 from triptych.sources.scratch import materialize
 
@@ -34,6 +35,14 @@ def split_by_recency(features: DataFrame, days: int = HOLDOUT_DAYS) -> tuple[Dat
     return posts.where(~is_recent), posts.where(is_recent)
 
 
+def holdout_errors(features: DataFrame, penalty: float = DEFAULT_PENALTY, days: int = HOLDOUT_DAYS) -> DataFrame:
+    """All five error measures of the :class:`ViewModel` on the held-out posts; no row if either set is empty."""
+    learning, held_out = split_by_recency(features, days)
+    if learning.isEmpty():
+        return prediction_errors(learning.withColumn("prediction", F.col(TARGET))).where("num_posts > 0")
+    return prediction_errors(ViewModel.fit(learning, penalty).score(held_out))
+
+
 def penalty_search(features: DataFrame, penalties: Sequence[float] = PENALTIES, days: int = HOLDOUT_DAYS) -> DataFrame:
     """Held-out errors per ridge penalty. The lowest mean absolute error is best; the smaller penalty wins a tie."""
     learning, held_out = split_by_recency(features, days)
@@ -45,7 +54,7 @@ def penalty_search(features: DataFrame, penalties: Sequence[float] = PENALTIES,
     return errors.select("penalty", fit_posts, "holdout_posts", "mae", "rmse", (rank == 1).alias("is_best"))
 
 
-def group_ablation(features: DataFrame, penalty: float = 1.0, days: int = HOLDOUT_DAYS) -> DataFrame:
+def group_ablation(features: DataFrame, penalty: float = DEFAULT_PENALTY, days: int = HOLDOUT_DAYS) -> DataFrame:
     """Held-out errors of the ridge model without each feature group in turn, and with ``none`` left out."""
     learning, held_out = split_by_recency(features, days)
     moments = Moments.of(learning, NUMERIC_FEATURES, TARGET)
@@ -56,7 +65,7 @@ def group_ablation(features: DataFrame, penalty: float = 1.0, days: int = HOLDOU
     return _errors_per_candidate(held_out, candidates, "left_out", "num_features").drop("holdout_posts")
 
 
-def monthly_backtest(features: DataFrame, penalty: float = 1.0) -> DataFrame:
+def monthly_backtest(features: DataFrame, penalty: float = DEFAULT_PENALTY) -> DataFrame:
     """Each month's errors under a model fitted on all earlier months, beside that of predicting their mean."""
     posts = _with_known_views(features).withColumn("month_start", F.trunc("date", "month"))
     months = sorted(posts.groupBy("month_start").agg(moment_sums(NUMERIC_FEATURES, TARGET)).collect())
@@ -101,7 +110,8 @@ def forest_holdout_predictions(
 
 def _with_known_views(features: DataFrame) -> DataFrame:
     usable = features.where("split = 'train' AND date IS NOT NULL AND views >= 0")
-    return materialize(usable.select("id", "date", TARGET, *NUMERIC_FEATURES))
+    present = [name for name in ALL_FEATURES if name in features.columns]
+    return materialize(usable.select(*POST_KEY, "date", TARGET, *present))
 
 
 def _candidate(moments: Moments, labels: Mapping[str, object], penalty: float, leave_out: Sequence[str] = ()) -> Column:

@@ -10,6 +10,7 @@ from triptych.operators.joins import lookup
 from triptych.posts.cadence import CADENCE_FEATURES, with_cadence
 from triptych.posts.language import LanguageDetector
 from triptych.posts.loading import CHANNEL_COLUMNS, POST_KEY, TARGET, PostFolders
+from triptych.sources.scratch import scratch_scope
 from triptych.sources.versions import publish
 
 CHANNEL_FEATURES = ("is_private", "post_count", "user_count", "users_activity")
@@ -54,7 +55,10 @@ def feature_table(posts: DataFrame, channels: DataFrame, detector: LanguageDetec
     return zero_filled(with_channel_features(own_features(posts, detector), channels))
 
 
-def build_feature_tables(spark: SparkSession, folders: PostFolders, detector: LanguageDetector, output: str) -> DataFrame:
+def build_feature_tables(
+    spark: SparkSession, folders: PostFolders, detector: LanguageDetector, output: str
+) -> DataFrame:
     """From ORC folders to stored feature tables, one partition per split; returns them as read back."""
-    features = feature_table(*folders.load(spark), detector)
-    return publish(features.select(*POST_KEY, TARGET, *ALL_FEATURES), output, partition_by=["split"])
+    with scratch_scope(spark):
+        features = feature_table(*folders.load(spark), detector)
+        return publish(features.select(*POST_KEY, TARGET, *ALL_FEATURES), output, partition_by=["split"])

@@ -16,6 +16,7 @@ from triptych.posts.language import LanguageDetector
 from triptych.posts.loading import POST_KEY, TARGET, PostFolders, in_split
 from triptych.session import small_frame
 from triptych.sources.orc import read_orc
+from triptych.sources.scratch import materialize
 from triptych.sources.versions import publish, read_published
 
 DEFAULT_PENALTY = 1.0
@@ -80,9 +81,10 @@ def prediction_errors(scored: DataFrame) -> DataFrame:
 
 def training_errors(features: DataFrame, penalty: float = DEFAULT_PENALTY) -> DataFrame:
     """:func:`prediction_errors` of the fit on the numeric features; null measures without train posts."""
-    moments = Moments.of(in_split(features, "train"), NUMERIC_FEATURES, TARGET)
+    train = materialize(in_split(features, "train").select("split", TARGET, *NUMERIC_FEATURES))
+    moments = Moments.of(train, NUMERIC_FEATURES, TARGET)
     prediction = moments.fit(penalty).prediction() if moments.count else F.lit(None).cast("double")
-    return prediction_errors(features.withColumn("prediction", prediction))
+    return prediction_errors(train.withColumn("prediction", prediction))
 
 
 def check_one_prediction_each(predictions: DataFrame, test_posts: DataFrame) -> None:
@@ -118,7 +120,7 @@ def predict_views(
 def score_with_saved_model(features: DataFrame, test_posts: DataFrame, model_folder: str, output: str) -> DataFrame:
     """Score the test posts with a saved model and export ``(id, prediction, predicted_views)``; returns the export."""
     scored = ViewModel.load(features.sparkSession, model_folder).score(in_split(features, "test"))
-    predictions = scored.select("id", "prediction", views_from_log("prediction").alias("predicted_views"))
+    predictions = materialize(scored.select("id", "prediction", views_from_log("prediction").alias("predicted_views")))
     check_one_prediction_each(predictions, test_posts)
     return publish(predictions, output)
 

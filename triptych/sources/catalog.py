@@ -17,6 +17,7 @@ DEFAULT_BUCKETS = 4
 BUCKET_BYTES = 1 << 30
 
 _CONTENT_PROPERTY = "triptych.content"
+_BUCKET_IN_FILE_NAME = r"_(\d+)\.[^/_]*$"
 
 
 @dataclass(frozen=True)
@@ -45,30 +46,49 @@ def buckets_for(source_bytes: int) -> int:
     return buckets
 
 
-def write_table(rows: DataFrame, name: str, folder: str, layout: Layout, content_id: str | None = None) -> DataFrame:
-    """Store ``rows`` under ``folder`` as the analyzed external table ``name`` and return that table.
+def write_table(
+    rows: DataFrame, name: str, folder: str, layout: Layout, content_id: str | None = None, is_small: bool = False
+) -> None:
+    """Store ``rows`` under ``folder`` as the analyzed external table ``name``.
 
     The table is built under a staging name and takes over ``name`` only when complete. ``content_id`` identifies
     the rows and layout: finished files with the same id are reused, so a rerun does only the missing work.
+    ``is_small`` says that one task could hold all the rows, in which case the files are shared out over the cores.
     """
     spark = rows.sparkSession
     content_id = content_id or uuid.uuid4().hex
     versions = VersionedFolder(spark, files.qualified(spark, folder))
     finished = versions.find(content_id)
     if finished and _details(spark, name).get("table_properties", {}).get(_CONTENT_PROPERTY) == finished.path:
-        return spark.table(name)
+        return
 
     staging = f"{name}_staging"
     _unregister(spark, staging)
     if finished:
         _register(spark, staging, finished.path, rows.schema, layout)
     else:
-        finished = versions.add(lambda path: _write(rows, staging, path, layout), rows.schema, content_id)
+        finished = versions.add(lambda path: _write(rows, staging, path, layout, is_small), content_id)
     spark.sql(f"ANALYZE TABLE {staging} COMPUTE STATISTICS")
     spark.sql(f"ALTER TABLE {staging} SET TBLPROPERTIES ('{_CONTENT_PROPERTY}' = :path)", {"path": finished.path})
     _unregister(spark, name)
     spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
-    return spark.table(name)
+
+
+def read_table(spark: SparkSession, name: str, max_bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+    """A table written by :func:`write_table`.
+
+    Spark gives a whole bucket to one task. If a hot key has made a bucket both large and far larger than average,
+    the same files are therefore read without their bucketing, so that the bucket can be split.
+    """
+    table, details = spark.table(name), _details(spark, name)
+    size = details["statistics"]["size_in_bytes"]
+    if size <= max_bucket_bytes:
+        return table
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(details["location"])
+    buckets = listing.groupBy(F.regexp_extract("path", _BUCKET_IN_FILE_NAME, 1)).agg(F.sum("length").alias("bytes"))
+    if buckets.agg(F.max("bytes")).first()[0] <= max(max_bucket_bytes, 2 * size / details["num_buckets"]):
+        return table
+    return spark.read.schema(table.schema).parquet(details["location"])
 
 
 def describe_table(spark: SparkSession, name: str) -> TableInfo:
@@ -79,15 +99,15 @@ def describe_table(spark: SparkSession, name: str) -> TableInfo:
     return TableInfo(layout, details["statistics"]["num_rows"], details["statistics"]["size_in_bytes"])
 
 
-def _write(rows: DataFrame, name: str, path: str, layout: Layout) -> None:
+def _write(rows: DataFrame, name: str, path: str, layout: Layout, is_small: bool) -> None:
     partition_by = [layout.partition_column] if layout.partition_column else []
+    placed = rows.withColumn("_bucket", F.pmod(F.hash(layout.bucket_column), F.lit(layout.buckets)))
     # Gathering each bucket avoids a file per task and bucket; rebalancing still splits an oversized one.
-    gathered = (
-        rows.withColumn("_bucket", F.pmod(F.hash(layout.bucket_column), F.lit(layout.buckets)))
-        .hint("rebalance", *partition_by, "_bucket")
-        .drop("_bucket")
-    )
-    writer = gathered.write.partitionBy(*partition_by).bucketBy(layout.buckets, layout.bucket_column)
+    if is_small:
+        gathered = placed.repartition(rows.sparkSession.sparkContext.defaultParallelism, *partition_by, "_bucket")
+    else:
+        gathered = placed.hint("rebalance", *partition_by, "_bucket")
+    writer = gathered.drop("_bucket").write.partitionBy(*partition_by).bucketBy(layout.buckets, layout.bucket_column)
     writer.sortBy(layout.bucket_column).saveAsTable(name, format="parquet", path=path)
 
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from urllib.parse import quote
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 _MAX_NAME_BYTES = 255
+_BYTES_AT_ONCE = 1 << 18
 
 
 def resolve(spark: SparkSession, path: str):
@@ -40,12 +42,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file; fails if the path is taken."""
+def write_bytes(spark: SparkSession, path: str, content: bytes | memoryview) -> None:
+    """Create a small file; fails if the path is taken."""
     system, location = resolve(spark, path)
+    if system.getUri().getScheme() == "file":
+        # A mounted folder can be written directly, which is many times faster than passing bytes to the JVM.
+        target = Path(system.makeQualified(location).toUri().getPath())
+        target.parent.mkdir(parents=True, exist_ok=True)
+        with target.open("xb") as file:
+            file.write(content)
+        return
     stream = system.create(location, False)
     try:
-        stream.write(text.encode())
+        for start in range(0, len(content), _BYTES_AT_ONCE):
+            stream.write(bytes(content[start : start + _BYTES_AT_ONCE]))
     finally:
         stream.close()
 

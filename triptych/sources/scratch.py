@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,8 @@ from triptych.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_current_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may leave it unset."""
@@ -49,12 +52,23 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         system.delete(location, True)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that are materialized inside the block when it ends. Its results must be stored elsewhere."""
+    with temporary_folder(spark, "scope") as folder:
+        token = _current_scope.set(folder)
+        try:
+            yield
+        finally:
+            _current_scope.reset(token)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table.
 
     This cuts the lineage, and later joins are planned with the table's real size instead of an estimate.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "table")
+    path = f"{_current_scope.get() or application_folder(spark)}/table-{uuid.uuid4().hex[:12]}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -54,19 +54,24 @@ class VersionedFolder:
         """The number that the next write will get."""
         return max((version.number for version in self.versions()), default=0) + 1
 
-    def add(self, write: Callable[[str], None], schema: StructType, tag: str = "") -> Version:
-        """Let ``write`` fill a new subfolder, then mark that subfolder as finished."""
+    def add(self, write: Callable[[str], None], tag: str = "") -> Version:
+        """Let ``write`` fill a new subfolder, then mark it as finished. A repeated tag returns the earlier version."""
+        if earlier := self.find(tag):
+            return earlier
         number = self.next_number()
         name = f"{number:08d}-{uuid.uuid4().hex[:8]}"
-        path = f"{self.folder}/{name}"
-        write(path)
-        files.write_text(self.spark, f"{path}/_schema.json", schema.json())
-        files.write_text(self.spark, f"{self.folder}/_versions/{name}-{quote(tag, safe='')}", "")
-        return Version(number, tag, path)
+        write(f"{self.folder}/{name}")
+        files.write_bytes(self.spark, f"{self.folder}/_versions/{name}-{quote(tag, safe='')}", b"")
+        return Version(number, tag, f"{self.folder}/{name}")
 
     def write(self, rows: DataFrame, tag: str = "", partition_by: Sequence[str] = ()) -> Version:
-        """Write ``rows`` as the next version. Repeating a tagged write returns the earlier version instead."""
-        return self.find(tag) or self.add(rows.write.partitionBy(*partition_by).parquet, rows.schema, tag)
+        """:meth:`add` a version that holds ``rows`` as Parquet."""
+
+        def write_rows(path: str) -> None:
+            rows.write.partitionBy(*partition_by).parquet(path)
+            files.write_bytes(self.spark, f"{path}/_schema.json", rows.schema.json().encode())
+
+        return self.add(write_rows, tag)
 
     def read(self, *versions: Version) -> DataFrame:
         """The rows of the given versions; by default, those of the newest."""

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from triptych.images.embedding import SAMPLE_COLUMNS, embed
-from triptych.images.loading import decode_images, file_name
+from triptych.images.embedding import embed_files
+from triptych.images.loading import file_name
 from triptych.images.models import FrozenModel
-from triptych.operators.joins import lookup
+from triptych.session import session_with
 from triptych.streaming.pace import Pace
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -23,15 +23,13 @@ class ImageEmbeddings:
         self._output = output
 
     def start(self, image_folder: str, listed: DataFrame, model: FrozenModel, pace: Pace = Pace()) -> StreamingQuery:
-        """Follow an image folder. A file is embedded once, however often it is listed."""
-        arrived = pace.reader(self._spark).format("binaryFile").schema(_FILE_SCHEMA).load(image_folder)
-        # Spark would start a task for every few dozen small files, and each would have to load the model.
-        images = arrived.select(file_name("_metadata.file_path").alias("image"), "content").coalesce(
-            self._spark.sparkContext.defaultParallelism
-        )
-        vectors = embed(decode_images(images), model).where("status = 'ok'")
-        samples = lookup(listed.where("label IS NOT NULL"), vectors, "image", "inner")
-        writer = samples.select(*SAMPLE_COLUMNS, "embedding").writeStream.format("parquet")
+        """Follow an image folder. Files must appear in it complete, as by a rename."""
+        # Left alone, Spark starts a task per file to look it up, and one per few dozen files to load the model.
+        cores = self._spark.sparkContext.defaultParallelism
+        source = session_with(self._spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)})
+        arrived = pace.reader(source).format("binaryFile").schema(_FILE_SCHEMA).load(image_folder)
+        images = arrived.select(file_name("_metadata.file_path").alias("image"), "content").coalesce(cores)
+        writer = embed_files(listed, images, model).writeStream.format("parquet")
         return pace.start(writer.option("path", f"{self._output}/vectors"), self._output)
 
     def read(self) -> DataFrame:

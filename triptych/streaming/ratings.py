@@ -29,7 +29,8 @@ class GenreRatings:
         The state is one row per genre, so the whole table is published after every batch.
         """
         reader = pace.reader(self._spark).schema(text_schema(DUMPS["title_ratings"].columns))
-        ratings = typed_ratings(mark_missing(reader.options(**dialect.options()).csv(ratings_folder), dialect.null_marker))
+        arrived = reader.options(**dialect.options()).csv(ratings_folder)
+        ratings = typed_ratings(mark_missing(arrived, dialect.null_marker))
         figures = (
             ratings.join(genres.where("genre IS NOT NULL"), "tconst")
             .groupBy("genre")

@@ -28,7 +28,7 @@ def predicted_labels(vectors: DataFrame, n: int = 5, metric: str = "euclidean")
 
 
 def top_n_accuracy(predictions: DataFrame, ns: Sequence[int] = DEFAULT_NS) -> DataFrame:
-    """Per ``n``: ``num_vectors``, the ``hits`` whose label is among their first n predicted labels, and ``accuracy``."""
+    """Per ``n``: ``num_vectors``, the ``hits`` whose label is among their first n predictions, and ``accuracy``."""
     per_n = [
         F.struct(F.lit(n).alias("n"), F.count_if(is_top_n_hit("label", "predicted_labels", n)).alias("hits"))
         for n in ns
