@@ -18,11 +18,11 @@ MEMBERSHIPS = [*HUB, *CHAIN, ("alone", "solo"), ("g0", "hub")]
 
 
 @pytest.fixture
-def links(sample_dir):
+def links(data_dir):
     statement = """
         SELECT nconst, tconst FROM credits
         WHERE nconst IS NOT NULL AND category IN ('director', 'actor', 'actress', 'self')"""
-    return run_sql(sample_dir, statement, films).fetchall()
+    return run_sql(data_dir, statement, films).fetchall()
 
 
 def test_components_of_a_long_chain_a_hub_and_loose_ends(spark, like_a_cluster):
@@ -50,17 +50,17 @@ def test_walks_over_salted_hubs(spark, like_a_cluster):
     assert_same_rows(scores, brute_force.influence(MEMBERSHIPS, 5), 1e-12)
 
 
-def test_collaboration_hops(spark, sample_dir, links):
+def test_collaboration_hops(spark, data_dir, links):
     steps = brute_force.steps_from(films.DEFAULT_DIRECTOR, links)
     expected = [(node, count // 2) for node, count in steps.items() if count % 2 == 0]
-    assert_same_rows(films.collaboration_hops(spark, sample_dir), expected)
+    assert_same_rows(films.collaboration_hops(spark, data_dir), expected)
 
 
-def test_collaboration_groups(spark, sample_dir, links):
+def test_collaboration_groups(spark, data_dir, links):
     groups = [group & {person for person, _ in links} for group in brute_force.components(links)]
     expected = [(person, min(group), len(group)) for group in groups for person in group]
-    assert_same_rows(films.collaboration_groups(spark, sample_dir), expected)
+    assert_same_rows(films.collaboration_groups(spark, data_dir), expected)
 
 
-def test_collaboration_influence(spark, sample_dir, links):
-    assert_same_rows(films.collaboration_influence(spark, sample_dir), brute_force.influence(links, 20), 1e-12)
+def test_collaboration_influence(spark, data_dir, links):
+    assert_same_rows(films.collaboration_influence(spark, data_dir), brute_force.influence(links, 20), 1e-12)

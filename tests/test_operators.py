@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, executed_plan, rows_of
+from triptych.operators import joins
 from triptych.operators.encoding import OrdinalEncoder
 from triptych.operators.joins import lookup
 from triptych.operators.ranking import top_per_group, with_position
@@ -43,6 +44,15 @@ def test_lookup_splits_a_hot_key_even_between_aggregates_on_it(spark, configure)
     assert "skew=true" not in plan(rows.join(sizes, "key", "left"))
 
 
+def test_lookup_salts_a_hot_key_without_adaptive_execution(spark, configure, monkeypatch):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 1_000)
+    joined = lookup(hot_rows(spark), spark.range(30_000).selectExpr("id AS key", "id + 1 AS next"), "key")
+    expected = [(row, 1 if row % 3 == 0 else row + 1 if row < 30_000 else None) for row in range(60_000)]
+    assert rows_of(joined.select("id", "next")) == expected
+    assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 60_000 / 4
+
+
 def test_positions_are_dense_and_a_hot_key_is_spread(spark, like_a_cluster):
     numbered = with_position(hot_rows(spark), ["key", "value"])
     table = numbered.toArrow().sort_by([("key", "ascending"), ("value", "ascending")])

@@ -5,6 +5,7 @@ from decimal import Decimal
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import assert_same_rows, rows_of, run_sql
@@ -125,6 +126,17 @@ def test_the_forest_beats_ridge_on_held_out_posts(spark, sample_dir):
     assert (predictions[TARGET] - predictions.prediction).abs().mean() < 0.9 * errors(learning, held_out)[0]
 
 
+def test_the_forest_ignores_held_out_views(spark, awkward_dir):
+    train, test, channels = (read_table(spark, awkward_dir, name) for name in ("posts_train", "posts_test", "channels"))
+    inflated = train.withColumn("views", F.expr("IF(date >= '2023-12-04' AND views >= 0, views + 5000, views)"))
+    original, altered = (
+        evaluation.forest_holdout_predictions(feature_table(combine_splits(posts, test), channels), trees=3, depth=3)
+        for posts in (train, inflated)
+    )
+    assert rows_of(original) != rows_of(altered)
+    assert_same_rows(original.drop(TARGET), altered.drop(TARGET))
+
+
 def test_reports_without_train_posts(spark, awkward_dir):
     train, test, channels = (read_table(spark, awkward_dir, name) for name in ("posts_train", "posts_test", "channels"))
     features = feature_table(combine_splits(train.limit(0), test), channels)

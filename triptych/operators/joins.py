@@ -5,23 +5,26 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from triptych.sources.scratch import materialize
+
+ROWS_PER_SALT = 2_000_000
+MAX_HOT_KEYS = 10_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` that has few rows per key. Null keys match nothing.
 
-    Spark broadcasts ``table`` if it is under the session's size threshold. Otherwise adaptive execution splits
-    each oversized partition of ``rows`` over many tasks, but only where the join has both shuffles to itself:
-    not next to an aggregate, window or bucketed scan on the same key. A null-safe comparison is partitioned
-    differently from all of those, so with it the split is always possible.
+    Spark broadcasts ``table`` if it is under the session's size threshold. Otherwise a hot key is split over many
+    tasks: by adaptive execution, which costs nothing, or by salting in a session that cannot do that.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    renamed = {key: f"_lookup_{key}" for key in keys}
-    keyed = table.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys)).withColumnsRenamed(renamed)
-    condition = " AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items())
-    return rows.join(keyed, F.expr(condition), how).drop(*renamed.values())
+    table = table.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
+    if rows.isStreaming or _splits_hot_keys(rows.sparkSession):
+        return _join(rows, table, keys, how)
+    return _join(*_with_salts(rows, table, keys), [*keys, "_salt"], how).drop("_salt")
 
 
 def cache_for_joins(rows: DataFrame, key: str, partitions: int) -> DataFrame:
@@ -38,3 +41,34 @@ def cache_for_joins(rows: DataFrame, key: str, partitions: int) -> DataFrame:
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames, matched by column name, repeats kept."""
     return reduce(lambda left, right: left.unionByName(right), frames)
+
+
+def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A join that has both of its shuffles to itself.
+
+    Adaptive execution splits a hot partition only then: not next to an aggregate, window or bucketed scan on the
+    same key. A null-safe comparison is partitioned differently from all of those.
+    """
+    renamed = {key: f"_lookup_{key}" for key in keys}
+    condition = " AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items())
+    return rows.join(table.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
+
+
+def _splits_hot_keys(spark: SparkSession) -> bool:
+    """Whether skew joins are on and can see skew. With very many partitions, Spark by default averages their sizes."""
+    setting = spark.conf.get
+    is_on = all(setting(f"spark.sql.adaptive.{name}").lower() == "true" for name in ("enabled", "skewJoin.enabled"))
+    averaged_above = int(setting("spark.shuffle.minNumPartitionsToHighlyCompress", "2000"))
+    sizes_are_exact = int(setting("spark.sql.shuffle.partitions")) <= averaged_above
+    return is_on and (sizes_are_exact or float(setting("spark.shuffle.accurateBlockSkewedFactor", "-1")) > 0)
+
+
+def _with_salts(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Deal the rows of the most frequent keys over several salts, and repeat those keys in the table for each."""
+    counts = rows.groupBy(*keys).agg(F.expr(f"count(*) DIV {ROWS_PER_SALT} + 1 AS _salts"))
+    hot = F.broadcast(materialize(counts.where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS)))
+    dealt, repeated = "pmod(spark_partition_id(), nvl(_salts, 1))", "explode(sequence(0L, nvl(_salts, 1) - 1))"
+    return tuple(
+        _join(side, hot, keys, "left").withColumn("_salt", F.expr(salt)).drop("_salts")
+        for side, salt in ((rows, dealt), (table, repeated))
+    )

@@ -23,6 +23,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Python workers keep freed matrix buffers for the next batch instead of asking the system for new pages.
     "spark.executorEnv.MALLOC_MMAP_THRESHOLD_": str(32 << 20),

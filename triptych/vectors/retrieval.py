@@ -45,7 +45,7 @@ def retrieval_accuracy(vectors: DataFrame, ns: Sequence[int] = DEFAULT_NS, metri
 
 
 def approximate_accuracy(
-    vectors: DataFrame, ns: Sequence[int] = DEFAULT_NS, recall: float = 0.98, cell_rows: int = CELL_ROWS
+    vectors: DataFrame, ns: Sequence[int] = DEFAULT_NS, recall: float = 0.985, cell_rows: int = CELL_ROWS
 ) -> DataFrame:
     """:func:`retrieval_accuracy` of all vectors from a search that finds the share ``recall`` of the true matches."""
     matches = approximate_neighbors(vectors, Search(max(ns), by_label=True), recall, cell_rows=cell_rows)
