@@ -8,6 +8,7 @@ from triptych.cli import main
 from triptych.plans import films
 from triptych.plans.tables import read_table
 from triptych.sources.versions import read_published
+from triptych.streaming.posts import ViewScoring
 
 
 @pytest.fixture
@@ -25,6 +26,11 @@ def test_a_query_takes_its_parameters_and_saves_its_result(spark, run, awkward_d
     assert rows_of(read_published(spark, str(tmp_path))) == expected != []
 
 
+def test_a_query_takes_a_list(spark, run, awkward_dir, tmp_path):
+    run("query", "retrieval-accuracy", "--ns", "2", "3", "9", data_dir=awkward_dir, save_to=tmp_path)
+    assert rows_of(read_published(spark, str(tmp_path)).select("n")) == [(2,), (3,), (9,)]
+
+
 def test_a_missing_option_is_refused(run, capsys):
     with pytest.raises(SystemExit):
         run("build-catalog", dumps="somewhere")
@@ -50,6 +56,11 @@ def test_post_jobs(spark, run, awkward_dir, tmp_path):
     again = read_published(spark, str(tmp_path / "again")).select("id", "prediction")
     assert rows_of(again) == rows_of(read_published(spark, str(first / "predictions")))
 
+    inbox, live = tmp_path / "inbox", tmp_path / "live"
+    spark.read.orc(str(folders.pop("test"))).write.parquet(str(inbox))
+    run("stream-scores", **folders, inbox=inbox, detector=detector, model=first / "model", output=live)
+    assert rows_of(ViewScoring(spark, str(live)).read()) == rows_of(again)
+
 
 def test_image_jobs(spark, run, tmp_path):
     awkward.write_collection(tmp_path / "collection", has_ids=False)

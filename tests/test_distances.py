@@ -45,7 +45,10 @@ def test_all_distances_and_counts_equal_brute_force(block):
     ((_, distances),) = all_distances(block, block)
     np.testing.assert_allclose(distances, expected, rtol=1e-9, atol=0)
     cuts, pairs = np.array([0, 1, 2, 3, 11, np.inf]), block.ids[:, None] < block.ids
-    assert count_within(block, block, distances, pairs, cuts).tolist() == [(expected[pairs] <= c).sum() for c in cuts]
+    counts = [(expected[pairs] <= cut).sum() for cut in cuts]
+    assert count_within(block, block, distances, pairs, cuts).tolist() == counts
+    ((_, floored),) = all_distances(block, block, floor=1)
+    assert count_within(block, block, floored, pairs, cuts[1:]).tolist() == counts[1:]
 
 
 def test_a_bad_search_is_refused():

@@ -25,9 +25,9 @@ def detector(spark, awkward_dir):
 
 
 def test_trigrams_stay_within_words_and_texts():
-    trigrams, owners = letter_trigrams(pa.array(["Ab,c https://x.y", None, "", "É"]))
+    trigrams, counts = letter_trigrams(pa.array(["Ab,c https://x.y", None, "", "É"]))
     spelled = ["".join(chr(key >> shift & 0x1FFFFF) for shift in (42, 21, 0)) for key in trigrams]
-    assert list(zip(spelled, owners)) == [(" ab", 0), ("ab ", 0), (" c ", 0), (" é ", 3)]
+    assert (spelled, counts.tolist()) == ([" ab", "ab ", " c ", " é "], [3, 0, 0, 1])
 
 
 def test_portions_hold_every_text_whole():
@@ -67,7 +67,7 @@ def test_held_out_documents_are_recognized(spark, sample_dir):
 
 def test_posts_get_the_language_of_their_telling_words(spark, sample_dir):
     languages_of = defaultdict(set)
-    for text, lang in run_sql(sample_dir, "SELECT text, lang FROM documents").fetchall():
+    for text, lang in run_sql(sample_dir, "SELECT text, lang FROM documents WHERE text || lang IS NOT NULL").fetchall():
         for word in text.lower().split():
             languages_of[word].add(lang)
     detected = {(split, key): lang for split, key, lang in queries.detect_post_language(spark, sample_dir).collect()}

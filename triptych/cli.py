@@ -47,6 +47,8 @@ def _add_commands(commands, functions: Mapping[str, Callable]) -> list[argparse.
             flag, hint = "--" + parameter.name.replace("_", "-"), hints[parameter.name]
             if hint is bool:
                 command.add_argument(flag, action="store_true")
+            elif hint == Sequence[int]:
+                command.add_argument(flag, type=int, nargs="+", default=parameter.default, help="default: %(default)r")
             elif kind := _OPTION_TYPES.get(hint):
                 if parameter.default is parameter.empty:
                     command.add_argument(flag, type=kind, required=True)

@@ -34,8 +34,11 @@ class Block:
 
     @classmethod
     def of(cls, rows: pa.Table | pa.RecordBatch) -> Block:
-        """From the columns ``vec_id``, ``label`` and ``embedding``."""
-        return cls(rows["vec_id"].to_numpy(), rows["label"].to_numpy(), to_matrix(rows["embedding"]))
+        """From the columns ``vec_id``, ``label`` and ``embedding``; refuses missing and infinite values."""
+        vectors = to_matrix(rows["embedding"])
+        if rows["vec_id"].null_count or rows["label"].null_count or not np.isfinite(vectors).all():
+            raise ValueError("every vector needs an id, a label and finite values")
+        return cls(rows["vec_id"].to_numpy(), rows["label"].to_numpy(), vectors)
 
     def __len__(self) -> int:
         return len(self.ids)
@@ -80,9 +83,7 @@ def nearest(queries: Block, corpus: Block, search: Search) -> tuple[np.ndarray,
     if search.metric == "cosine":
         queries, corpus = _unit_length(queries), _unit_length(corpus)
 
-    rows, columns = _shortlist(queries, corpus, search, np.float32, give_up=True) or _shortlist(
-        queries, corpus, search, np.float64, give_up=False
-    )
+    rows, columns = _shortlist(queries, corpus, search)
     distances = measure(queries.vectors, corpus.vectors, rows, columns, search.metric)
     found = pd.DataFrame({"row": rows, "key": search.keys(corpus)[columns]})
     ranked = found.iloc[np.lexsort((corpus.ids[columns], distances, rows))]
@@ -90,8 +91,11 @@ def nearest(queries: Block, corpus: Block, search: Search) -> tuple[np.ndarray,
     return rows[best], order[columns[best]], distances[best]
 
 
-def all_distances(queries: Block, corpus: Block) -> Iterator[tuple[Block, np.ndarray]]:
-    """Runs of queries, each with its matrix of Euclidean distances to the corpus, good to nine digits."""
+def all_distances(queries: Block, corpus: Block, floor: float = 0.0) -> Iterator[tuple[Block, np.ndarray]]:
+    """Runs of queries, each with its matrix of Euclidean distances to the corpus.
+
+    Distances are good to nine digits, except that one below ``floor`` may be given as 0.
+    """
     left, right, norms, scale = _product_operands(queries.vectors, corpus.vectors, "euclidean", np.float64)
     unreliable_below = norms * _relative_noise(left.shape[1], np.float64) / _TOLERANCE
     query_copies, corpus_copies = np.split(_copy_groups(np.vstack([queries.vectors, corpus.vectors])), [len(queries)])
@@ -103,7 +107,8 @@ def all_distances(queries: Block, corpus: Block) -> Iterator[tuple[Block, np.nda
         distances = np.sqrt(squares, out=squares)
         distances *= scale
         differ = query_copies[run][rows] != corpus_copies[columns]
-        rows, columns = rows[differ], columns[differ]
+        matters = differ & (2 * np.sqrt(unreliable_below[run]) * scale >= floor)[rows]
+        rows, columns = rows[matters], columns[matters]
         distances[rows, columns] = measure(queries.vectors[run], corpus.vectors, rows, columns)
         yield queries[run], distances
 
@@ -136,18 +141,10 @@ def measure(
     return distances
 
 
-def _shortlist(
-    queries: Block, corpus: Block, search: Search, precision: type, give_up: bool
-) -> tuple[np.ndarray, np.ndarray] | None:
-    """Index pairs that are certain to include every match. The corpus must be sorted by key.
-
-    With ``give_up``, None says that the vectors are too close together to be told apart at this precision.
-    """
+def _shortlist(queries: Block, corpus: Block, search: Search, precision: type = np.float32) -> np.ndarray:
+    """Query and corpus indices of pairs that are certain to include every match. The corpus must be sorted by key."""
     left, right, norms, _ = _product_operands(queries.vectors, corpus.vectors, search.metric, precision)
-    noise, tiny = _relative_noise(left.shape[1], precision), np.finfo(precision).tiny * left.shape[1]
-    _, key_starts, key_of = np.unique(search.keys(corpus), return_index=True, return_inverse=True)
-    # Stripes of columns share no key, so the k-th best stripe bounds the k-th best key without any sorting.
-    stripes = key_starts[:: max(1, len(key_starts) // (8 * search.k))]
+    key_of = np.unique(search.keys(corpus), return_inverse=True)[1]
     own_column = pd.Index(corpus.ids).get_indexer(queries.ids)
     # By cosine, a zero query ties with the whole corpus, so only the first few ids can match it.
     ties_with_all = ~queries.vectors.any(axis=1) & (search.metric == "cosine")
@@ -161,21 +158,31 @@ def _shortlist(
         in_corpus = np.flatnonzero(own_column[run] >= 0)
         scores[in_corpus, own_column[run][in_corpus]] = np.inf
         scores[np.ix_(ties_with_all[run], loses_ties)] = np.inf
-
-        best = np.sort(np.minimum.reduceat(scores, stripes, axis=1), axis=1)[:, : search.k]
-        limit = np.where(best < np.inf, best, -norms[run, None]).max(axis=1)
-        slack = noise * (2 * norms[run] + limit) + tiny
-        rows, columns = np.divmod(np.flatnonzero(scores <= (limit + slack).astype(precision)[:, None]), len(corpus))
-        if len(rows):
-            kept = scores[rows, columns]
-            starts = np.flatnonzero(np.diff(rows * len(corpus) + key_of[columns], prepend=-1))
-            best_of_key = np.repeat(np.minimum.reduceat(kept, starts), np.diff(starts, append=len(rows)))
-            close = kept <= best_of_key + slack[rows]
-            rows, columns = rows[close], columns[close]
-        if give_up and len(rows) > len(scores) * (8 * search.k + 32):
-            return None
-        pairs.append((rows + run.start, columns))
-    return tuple(np.concatenate(side) for side in zip(*pairs))
+        rows, columns = _within_noise_of_best(scores, norms[run], key_of, search.k, left.shape[1])
+        if precision == np.float32 and len(rows) > len(scores) * (8 * search.k + 32):
+            # These vectors lie too close together for single precision to thin them out.
+            return _shortlist(queries, corpus, search, np.float64)
+        pairs.append([rows + run.start, columns])
+    return np.hstack(pairs)
+
+
+def _within_noise_of_best(
+    scores: np.ndarray, norms: np.ndarray, key_of: np.ndarray, k: int, width: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The cells of a score matrix that could be the best of their key and among their row's ``k`` best keys."""
+    # Stripes of columns share no key, so the k-th best stripe bounds the k-th best key without sorting the row.
+    key_starts = np.flatnonzero(np.diff(key_of, prepend=-1))
+    stripes = key_starts[:: max(1, len(key_starts) // (8 * k))]
+    best = np.sort(np.minimum.reduceat(scores, stripes, axis=1), axis=1)[:, :k]
+    limit = np.where(best < np.inf, best, -norms[:, None]).max(axis=1)
+    slack = _relative_noise(width, scores.dtype) * (2 * norms + limit) + np.finfo(scores.dtype).tiny * width
+    rows, columns = np.divmod(np.flatnonzero(scores <= (limit + slack).astype(scores.dtype)[:, None]), len(key_of))
+
+    kept = scores[rows, columns]
+    starts = np.flatnonzero(np.diff(rows * len(key_of) + key_of[columns], prepend=-1))
+    best_of_key = np.repeat(np.minimum.reduceat(kept, starts), np.diff(starts, append=len(rows)))
+    close = kept <= best_of_key + slack[rows]
+    return rows[close], columns[close]
 
 
 def _product_operands(

@@ -10,7 +10,8 @@ import pyarrow.compute as pc
 
 _LINK = r"https?://\S+"
 _CODE_POINT_BITS = 21
-_BYTES_AT_ONCE = 1 << 18
+_BYTES_AT_ONCE = 1 << 16
+_BASIC_PLANE_LETTERS = np.char.isalpha(np.arange(1 << 16, dtype="<u4").view("<U1"))
 
 
 def in_portions(texts: pa.Array) -> Iterator[pa.Array]:
@@ -22,7 +23,7 @@ def in_portions(texts: pa.Array) -> Iterator[pa.Array]:
 
 
 def letter_trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For every letter outside links: its trigram, and the index of its text.
+    """The trigram of every letter outside links, text after text, and the number of trigrams in each text.
 
     A trigram is the lower-cased letter between its two neighbours, packed into one integer. Any neighbour that is
     not a letter counts as a space.
@@ -30,8 +31,19 @@ def letter_trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     cleaned = pc.replace_substring_regex(pc.utf8_lower(texts.fill_null("")), _LINK, " ")
     joined = " " + " ".join(cleaned.to_pylist()) + "  "
     points = np.frombuffer(joined.encode("utf-32-le"), "<u4")
-    is_letter = np.char.isalpha(points.view("<U1"))
+    is_letter = _is_letter(points)
     points = np.where(is_letter, points, ord(" ")).astype(np.int64)
-    trigrams = (points[:-2] << 2 * _CODE_POINT_BITS) | (points[1:-1] << _CODE_POINT_BITS) | points[2:]
-    owners = np.repeat(np.arange(len(texts)), pc.utf8_length(cleaned).to_numpy() + 1)
-    return trigrams[is_letter[1:-1]], owners[is_letter[1:-1]]
+    trigrams = points[:-2] << _CODE_POINT_BITS
+    trigrams |= points[1:-1]
+    trigrams <<= _CODE_POINT_BITS
+    trigrams |= points[2:]
+    letters = np.flatnonzero(is_letter[1:-1])
+    ends = np.cumsum(pc.utf8_length(cleaned).to_numpy() + 1)
+    return trigrams[letters], np.diff(np.searchsorted(letters, ends), prepend=0)
+
+
+def _is_letter(points: np.ndarray) -> np.ndarray:
+    is_letter = _BASIC_PLANE_LETTERS.take(points, mode="clip")
+    rare = np.flatnonzero(points >= len(_BASIC_PLANE_LETTERS))
+    is_letter[rare] = np.char.isalpha(points[rare].view("<U1"))
+    return is_letter

@@ -92,7 +92,7 @@ def pair_counts(vectors: DataFrame, thresholds: Sequence[float], block_rows: int
 
     def count_in_tile(left: Block, right: Block) -> pa.Table:
         same = other = 0
-        for run, distances in all_distances(left, right):
+        for run, distances in all_distances(left, right, floor=cuts[0]):
             pairs, alike = (run.ids[:, None] < right.ids) | (left is not right), run.labels[:, None] == right.labels
             same += count_within(run, right, distances, pairs & alike, np.append(cuts, np.inf))
             other += count_within(run, right, distances, pairs & ~alike, np.append(cuts, np.inf))

@@ -116,11 +116,15 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _classify(texts: pa.Array, vocabulary: pd.Index, languages: list[str], weights: np.ndarray) -> pa.Array:
-    trigrams, owners = letter_trigrams(texts)
-    letters = np.bincount(owners, minlength=len(texts))
+    trigrams, letters = letter_trigrams(texts)
     columns = vocabulary.get_indexer(trigrams)
-    owners, columns = owners[columns >= 0], columns[columns >= 0]
-    known = np.bincount(owners, minlength=len(texts))
-    undetermined = np.where(known > letters * _MIN_KNOWN_SHARE, 0, np.inf)
-    scores = [*(np.bincount(owners, row[columns], len(texts)) for row in weights), undetermined]
-    return pa.array([*languages, UNDETERMINED]).take(np.argmax(scores, axis=0))
+    found = np.flatnonzero(columns >= 0)
+    starts = np.searchsorted(found, np.cumsum(letters) - letters)
+    known = np.diff(starts, append=len(found))
+
+    best = np.full(len(texts), len(languages))
+    if len(found):
+        scores = np.add.reduceat(weights.take(columns[found], axis=1), starts[known > 0], axis=1, dtype=np.int64)
+        best[known > 0] = scores.argmax(axis=0)
+    best[known <= letters * _MIN_KNOWN_SHARE] = len(languages)
+    return pa.array([*languages, UNDETERMINED]).take(best)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from triptych.posts.cadence import CADENCE_FEATURES, IN_HISTORY, CadenceTable
-from triptych.posts.features import TEXT_FEATURES, with_channel_features, with_text_features, zero_filled
+from triptych.posts.features import LANGUAGE, TEXT_FEATURES, with_channel_features, with_text_features, zero_filled
+from triptych.posts.language import LanguageDetector
 from triptych.posts.loading import POST_KEY, TRAIN_COLUMNS, in_split, typed_posts
 from triptych.posts.model import ViewModel
 from triptych.sources.keyed import KeyedTable
@@ -81,15 +82,22 @@ class ViewScoring:
         self._predictions = KeyedTable(spark, f"{output}/predictions", ["id"])
 
     def start(
-        self, posts_folder: str, model_folder: str, train_posts: DataFrame, channels: DataFrame, pace: Pace = Pace()
+        self,
+        posts_folder: str,
+        model_folder: str,
+        train_posts: DataFrame,
+        channels: DataFrame,
+        pace: Pace = Pace(),
+        detector: LanguageDetector | None = None,
     ) -> StreamingQuery:
         """Follow a folder of new posts. The raw ``train_posts`` are the known history and are read on first start."""
         model = ViewModel.load(self._spark, model_folder)
-        if model.languages:
-            raise ValueError("stream scoring needs a model of the numeric features only")
+        if model.languages and not detector:
+            raise ValueError("this model uses the language of a post, so it needs its detector")
+        kept = (*_PLACED, *TEXT_FEATURES, *([LANGUAGE] if model.languages else []))
 
         def remember(posts: DataFrame, tag: str) -> DataFrame:
-            return self._history.merge(with_text_features(posts).select(*_PLACED, *TEXT_FEATURES), tag)
+            return self._history.merge(with_text_features(posts, detector).select(*kept), tag)
 
         def score(batch: DataFrame, number: int) -> None:
             # After a stop between the two writes, the tag brings back the same changes to be scored.
