@@ -12,7 +12,7 @@ from triptych.plans import posts as queries
 from triptych.plans.tables import SCHEMAS, read_table
 from triptych.posts.cadence import IN_HISTORY, CadenceTable, with_cadence
 from triptych.posts.features import NUMERIC_FEATURES, feature_table
-from triptych.posts.loading import TARGET, combine_splits, load_posts
+from triptych.posts.loading import TARGET, combine_splits, load_posts, typed_posts
 from triptych.posts.validation import validate_posts
 from triptych.session import small_frame
 from triptych.sources.versions import read_published
@@ -88,7 +88,7 @@ def test_cadence_when_a_third_of_all_posts_share_one_channel_and_second(spark, l
 def test_merges_in_any_order_equal_a_full_run(spark, awkward_dir, tmp_path, like_a_cluster):
     raw = (read_table(spark, awkward_dir, name) for name in ("posts_train", "posts_test"))
     posts = combine_splits(*raw).select("split", "id", "channel_id", "datetime", "date")
-    table = CadenceTable(spark, str(tmp_path))
+    table = CadenceTable(spark, str(tmp_path), compact_after=2)
     for delivery in ("id >= 100 AND date > '2023-10-21'", "id < 120", "date >= '2023-11-01'", "true"):
         table.merge(posts.where(delivery))
     expected = with_cadence(posts.distinct())
@@ -103,6 +103,17 @@ def test_a_post_that_is_not_late_rewrites_nothing(spark, posts, tmp_path):
     assert rows_of(changed.select("id", "post_number", "days_since_first_post")) == [(3, 3, 2)]
 
 
+def test_a_merge_reads_no_month_before_its_oldest_post(spark, posts, tmp_path):
+    table = CadenceTable(spark, str(tmp_path))
+    for delivery in ("id < 5", "id = 5"):
+        table.merge(posts.where(delivery))
+    # January's files are damaged on purpose, so that reading them would fail.
+    for path in tmp_path.glob("posts/*/month=2024-01-01/*.parquet"):
+        path.write_bytes(b"damaged")
+    new = typed_posts(small_frame(spark, [(7, 1, datetime(2024, 3, 1), "")], SCHEMAS["posts_test"]), "test")
+    assert rows_of(table.merge(new).select("id", "post_number", "days_since_first_post")) == [(7, 4, 60)]
+
+
 def test_preview_shows_five_rows_of_the_table(spark, awkward_dir):
     shown = rows_of(queries.preview_posts(spark, awkward_dir))
     assert len(shown) == 5

@@ -80,6 +80,16 @@ def test_keyed_table_upserts_across_compactions(spark, tmp_path):
     assert rows_of(table.read_with_actions()) == actions
 
 
+def test_compaction_leaves_a_large_old_write_alone(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], compact_after=2)
+    base = table.upsert(spark.range(20_000).selectExpr("id", "xxhash64(id) AS value"))
+    for key in range(4):
+        table.upsert(small_frame(spark, [(key, 0)], "id bigint, value bigint"))
+    folders = {Path(path).parent.name for path in table.read().inputFiles()}
+    assert Path(base.path).name in folders and len(folders) == 3
+    assert rows_of(table.read().selectExpr("count(*)", "count_if(value = 0)")) == [(20_000, 4)]
+
+
 def test_metric_log_keeps_each_epoch_once(spark, tmp_path):
     log = MetricLog(spark, str(tmp_path))
     assert log.read().isEmpty()

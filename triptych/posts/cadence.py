@@ -46,7 +46,7 @@ def with_cadence(posts: DataFrame, earlier: DataFrame | None = None) -> DataFram
         days = days.join(earlier, "channel_id", "left").selectExpr(
             *_CHANNEL_DAY,
             "_day_start",
-            "coalesce(earlier_first_day, first_post_day) AS first_post_day",
+            "least(earlier_first_day, first_post_day) AS first_post_day",
             "_before_day + coalesce(earlier_posts, 0) AS _before_day",
         )
     placed = lookup(numbered, days, _CHANNEL_DAY).selectExpr(
@@ -81,10 +81,15 @@ def previous_days_features(posts: DataFrame) -> DataFrame:
 
 
 class CadenceTable(KeyedTable):
-    """Stored posts with their cadence features, kept right while deliveries arrive in any order."""
+    """Stored posts with their cadence features, kept right while deliveries arrive in any order.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder, POST_KEY)
+    Posts are partitioned by ``month``, and a side table holds each channel's post count and first day. A merge
+    therefore reads no month before the oldest post that it is given.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, compact_after: int = 16) -> None:
+        super().__init__(spark, f"{folder}/posts", POST_KEY, ["month"], compact_after)
+        self._totals = KeyedTable(spark, f"{folder}/channels", ["channel_id"], compact_after=compact_after)
 
     def merge(self, delivery: DataFrame, tag: str = "") -> DataFrame:
         """Add a delivery of posts and return the rows that this inserted or corrected.
@@ -93,34 +98,42 @@ class CadenceTable(KeyedTable):
         other than the key, ``channel_id``, ``datetime`` and ``date`` are stored as they are. Posts that are
         already stored change nothing, and a repeated ``tag`` returns the earlier outcome.
         """
-        finished = self.find(tag)
+        finished = self._folder.find(tag)
         if finished is None:
             with scratch_scope(delivery.sparkSession):
                 changed = self._changed_by(delivery) if self.exists() else with_cadence(delivery.distinct())
-                finished = self.upsert(changed, tag)
+                finished = self.upsert(changed.withColumn("month", F.trunc("date", "month")), tag)
         return self.changes(finished)
 
     def _changed_by(self, delivery: DataFrame) -> DataFrame:
-        since = materialize(delivery.where(IN_HISTORY).groupBy("channel_id").agg(F.min("date").alias("_since")))
-        oldest = F.lit(since.agg(F.min("_since")).first()[0]).cast("date")
-        stored = self.read_with_superseded()
-        # Days before the oldest delivered one shrink to one row per channel before anything is shuffled. A post's
-        # number never falls, so superseded rows cannot disturb the maximum.
-        periods = stored.groupBy("channel_id", F.greatest("date", oldest - 1)).agg(
-            F.max("post_number").alias("last_number"), F.min("date").alias("start")
-        )
+        reopened = materialize(self._reopened_by(delivery))
+        stored_posts = F.count(f"_stored_{CADENCE_FEATURES[0]}").alias("reopened")
         earlier = (
-            lookup(periods, since, "channel_id", "inner")
-            .where("start < _since")
-            .groupBy("channel_id")
-            .agg(F.max("last_number").alias("earlier_posts"), F.min("start").alias("earlier_first_day"))
+            reopened.groupBy("channel_id")
+            .agg(stored_posts)
+            .join(self._channel_totals(), "channel_id")
+            .selectExpr("channel_id", "posts - reopened AS earlier_posts", "first_day AS earlier_first_day")
         )
-        reopened = (
-            lookup(stored.where(F.col("date") >= oldest), since, "channel_id", "inner")
+        unchanged = " AND ".join(f"{name} = _stored_{name}" for name in CADENCE_FEATURES)
+        return with_cadence(reopened, earlier).where(f"({unchanged}) IS NOT TRUE").select(*delivery.columns, *_DERIVED)
+
+    def _reopened_by(self, delivery: DataFrame) -> DataFrame:
+        """The delivered posts and the stored ones that they may affect, once each, with any stored features."""
+        since = materialize(delivery.where(IN_HISTORY).groupBy("channel_id").agg(F.min("date").alias("_since")))
+        oldest = F.lit(since.agg(F.min("_since")).first()[0]).cast("date")
+        recent = self.read_with_superseded().where(F.col("month") >= F.trunc(oldest, "month"))
+        return (
+            lookup(recent.where(F.col("date") >= oldest), since, "channel_id", "inner")
             .where("date >= _since")
             .unionByName(delivery, allowMissingColumns=True)
             .groupBy(*delivery.columns)
             .agg(*(F.max_by(name, WRITTEN_IN).alias(f"_stored_{name}") for name in CADENCE_FEATURES))
         )
-        unchanged = " AND ".join(f"{name} = _stored_{name}" for name in CADENCE_FEATURES)
-        return with_cadence(reopened, earlier).where(f"({unchanged}) IS NOT TRUE").select(*delivery.columns, *_DERIVED)
+
+    def _channel_totals(self) -> DataFrame:
+        """Each channel's stored ``posts`` and ``first_day``. They catch up on use, so no stop leaves them stale."""
+        last = self._folder.latest()
+        written = self.changes(last).where(IN_HISTORY).groupBy("channel_id")
+        totals = written.agg(F.max("post_number").alias("posts"), F.min("first_post_day").alias("first_day"))
+        self._totals.upsert(totals, f"after-{last.number}")
+        return self._totals.read()

@@ -10,6 +10,7 @@ import json
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,7 +78,8 @@ class VersionedFolder:
         """The rows of the given versions; by default, those of the newest."""
         paths = [version.path for version in versions or [self.latest()]]
         schema = StructType.fromJson(json.loads(files.read_text(self.spark, f"{paths[-1]}/_schema.json")))
-        return self.spark.read.schema(schema).parquet(*paths).to(schema.toNullable())
+        scans = (self.spark.read.schema(schema).parquet(path) for path in paths)
+        return reduce(lambda left, right: left.unionByName(right), scans).to(schema.toNullable())
 
 
 def publish(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
