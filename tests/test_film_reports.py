@@ -1,4 +1,4 @@
-"""Film reports on a catalogue that is small enough to work out by hand."""
+"""Film reports on a made-up catalogue that is small enough to work out by hand."""
 
 import json
 from decimal import Decimal

@@ -36,6 +36,7 @@ def test_portions_hold_every_text_whole():
 
 
 def test_odd_texts(spark, detector):
+    # Texts made up for the test.
     cases = {None: "nan", "": "nan", " ": "und", "123": "und", "Ёлка и сосна": "und", "https://the.example/the": "und"}
     cases |= {"THE CHILDREN": "en", "die Kinder 👩‍🚀": "de", "les\tenfants\n": "fr"}
     assert detect(spark, detector, cases) == list(cases.values())

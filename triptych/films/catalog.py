@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import threading
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from triptych.sources.catalog import Layout, buckets_for, describe_table, read_t
 from triptych.sources.delimited import Dialect, mark_missing, read_delimited, text_schema
 
 _SMALL_DUMP_BYTES = 16 << 20
+# Reports that run in parallel threads may ask for the same table at once.
+_WRITER_LOCKS = {name: threading.Lock() for name in DUMPS}
 
 
 @dataclass(frozen=True)
@@ -80,8 +83,9 @@ class FilmCatalog:
         origin = (self._dumps, layout, rows.schema, files.fingerprint(self._spark, self._dumps.path(name)))
         content_id = hashlib.sha256(repr(origin).encode()).hexdigest()[:16]
         is_small = self._sizes[name] <= _SMALL_DUMP_BYTES
-        write_table(rows, self._full_name(name), f"{self._folder}/{name}", layout, content_id, is_small)
-        return read_table(self._spark, self._full_name(name))
+        with _WRITER_LOCKS[name]:
+            write_table(rows, self._full_name(name), f"{self._folder}/{name}", layout, content_id, is_small)
+            return read_table(self._spark, self._full_name(name))
 
     def tables(self, *names: str) -> list[DataFrame]:
         """Several curated tables, written side by side."""
