@@ -37,6 +37,11 @@ def test_delimited_dumps_become_analyzed_bucketed_tables(spark, catalog, databas
     assert {table.name for table in spark.catalog.listTables(database)} == set(DUMPS)
 
 
+def test_queries_give_the_same_answer_from_delimited_dumps(spark, awkward_dir, tmp_path):
+    awkward.write_dumps(tmp_path)
+    assert_same_rows(films.all_genre_profiles(spark, str(tmp_path)), films.all_genre_profiles(spark, awkward_dir))
+
+
 def test_a_table_is_reused_until_its_dump_changes(catalog, tmp_path):
     first = catalog.table("title_ratings")
     size = first.count()

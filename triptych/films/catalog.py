@@ -52,6 +52,12 @@ class ParquetDumps:
         return mark_missing(spark.read.schema(text_schema(DUMPS[name].columns)).parquet(self.path(name)))
 
 
+def dumps_in(spark: SparkSession, folder: str) -> DelimitedDumps | ParquetDumps:
+    """The dumps in a folder: Parquet if it holds any in that form, otherwise tab-separated text."""
+    landed = ParquetDumps(folder)
+    return landed if any(files.exists(spark, landed.path(name)) for name in DUMPS) else DelimitedDumps(folder)
+
+
 class FilmCatalog:
     """The curated tables of one set of dumps, registered in ``database`` and stored under ``folder``.
 

@@ -31,8 +31,8 @@ class LinearModel:
 
     def prediction(self) -> Column:
         """The model as an expression over its feature columns."""
-        terms = (f"{weight!r}D * `{name}`" for name, weight in zip(self.features, self.weights))
-        return F.expr(" + ".join([f"{self.intercept!r}D", *terms]))
+        terms = (f"{float(weight)!r}D * `{name}`" for name, weight in zip(self.features, self.weights))
+        return F.expr(" + ".join([f"{float(self.intercept)!r}D", *terms]))
 
 
 @dataclass(frozen=True)

@@ -1,7 +1,7 @@
 """Ready-made film queries.
 
 Reports on one genre or director read the curated catalog, whose partitions and buckets they benefit from. Reports
-on everything at once scan the dumps directly.
+on everything at once scan the dumps directly. The dumps may be Parquet or tab-separated text.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triptych.films import genres, markets, network, people
-from triptych.films.catalog import FilmCatalog, ParquetDumps
+from triptych.films.catalog import FilmCatalog, dumps_in
 from triptych.films.dumps import DUMPS, PERFORMER_CATEGORIES
 from triptych.films.validation import validate_dumps
 from triptych.sources.scratch import application_folder, new_folder
@@ -139,7 +139,8 @@ def film_dump_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _dumps(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [ParquetDumps(data_dir).read(spark, name) for name in names]
+    dumps = dumps_in(spark, data_dir)
+    return [dumps.read(spark, name) for name in names]
 
 
 def _curated(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -150,4 +151,4 @@ def _catalog(spark: SparkSession, data_dir: str) -> FilmCatalog:
     """This application's own catalog for the data folder."""
     scratch = application_folder(spark)
     database = "films_" + hashlib.sha256(f"{scratch} {data_dir}".encode()).hexdigest()[:12]
-    return FilmCatalog(spark, ParquetDumps(data_dir), database, f"{scratch}/{database}")
+    return FilmCatalog(spark, dumps_in(spark, data_dir), database, f"{scratch}/{database}")

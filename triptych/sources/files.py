@@ -34,6 +34,12 @@ def is_plain_name(name: str | None) -> bool:
     return name not in (None, "", ".", "..") and not {"/", "\0"} & set(name) and len(name.encode()) <= _MAX_NAME_BYTES
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    system, location = resolve(spark, path)
+    return system.exists(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of a folder's entries; none if the folder does not exist."""
     system, location = resolve(spark, folder)
