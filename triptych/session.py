@@ -24,6 +24,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Iterative jobs run hundreds of similar queries, so generated code is kept and plan bookkeeping is light.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "50",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Python workers keep freed matrix buffers for the next batch instead of asking the system for new pages.
     "spark.executorEnv.MALLOC_MMAP_THRESHOLD_": str(32 << 20),
