@@ -45,6 +45,18 @@ def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMOR
     return components
 
 
+def lowest_roots(nodes: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Inside one task: for each of the nodes numbered from 0, the lowest node that the edges connect it to."""
+    roots = np.arange(nodes)
+    while len(sources):
+        np.minimum.at(roots, np.maximum(sources, targets), np.minimum(sources, targets))
+        while not np.array_equal(jumped := roots[roots], roots):
+            roots = jumped
+        apart = roots[sources] != roots[targets]
+        sources, targets = roots[sources[apart]], roots[targets[apart]]
+    return roots
+
+
 def _local_stars(edges: DataFrame, level: int, edges_in_memory: int) -> DataFrame:
     """``(node, root)`` from every chunk of edges. Ranges keep a node's edges together unless it has very many."""
     both_ways = edges.selectExpr("stack(2, source, target, target, source) AS (source, target)")
@@ -74,13 +86,5 @@ def _contract(edges: pa.Table) -> pa.RecordBatch:
     ranks = np.empty(len(ends.dictionary), np.int64)
     ranks[codes] = np.concatenate([edges["source_rank"].to_numpy(), edges["target_rank"].to_numpy()])
     by_rank = np.argsort(ranks)
-    sources, targets = np.argsort(by_rank)[codes].reshape(2, -1)
-
-    roots = np.arange(len(by_rank))
-    while len(sources):
-        np.minimum.at(roots, np.maximum(sources, targets), np.minimum(sources, targets))
-        while not np.array_equal(jumped := roots[roots], roots):
-            roots = jumped
-        apart = roots[sources] != roots[targets]
-        sources, targets = roots[sources[apart]], roots[targets[apart]]
+    roots = lowest_roots(len(by_rank), *np.argsort(by_rank)[codes].reshape(2, -1))
     return pa.record_batch({"node": ends.dictionary.take(by_rank), "root": ends.dictionary.take(by_rank[roots])})

@@ -21,4 +21,4 @@ def expected_sql(query: Callable, *extra_views: str) -> str | None:
         return None
     own_views = [shared_views(query.__module__)] if files(query.__module__).joinpath("views.sql").is_file() else []
     views = ",\n".join([*extra_views, *own_views])
-    return f"WITH\n{views}\nSELECT * FROM (\n{statement.read_text()})"
+    return f"WITH\n{views}\nSELECT * FROM (\n{statement.read_text()})" if views else statement.read_text()

@@ -5,9 +5,10 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ from triptych.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_RELEASE_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _current_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -53,12 +55,16 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables that are materialized inside the block when it ends. Its results must be stored elsewhere."""
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables that are materialized inside the block when it ends.
+
+    Its results must be stored elsewhere, or through the function it yields, which materializes outside the block.
+    """
+    keep = partial(_store, _tables_folder(spark))
     with temporary_folder(spark, "scope") as folder:
         token = _current_scope.set(folder)
         try:
-            yield
+            yield keep
         finally:
             _current_scope.reset(token)
 
@@ -66,9 +72,32 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table.
 
-    This cuts the lineage, and later joins are planned with the table's real size instead of an estimate.
+    This cuts the lineage, and later joins are planned with the table's real size instead of an estimate. The shuffle
+    files behind the table are released at once, so a job of many steps needs only the disk of its largest step.
     """
-    spark = rows.sparkSession
-    path = f"{_current_scope.get() or application_folder(spark)}/table-{uuid.uuid4().hex[:12]}"
-    rows.write.parquet(path)
+    return _store(_tables_folder(rows.sparkSession), rows)
+
+
+def _tables_folder(spark: SparkSession) -> str:
+    return _current_scope.get() or application_folder(spark)
+
+
+def _store(folder: str, rows: DataFrame) -> DataFrame:
+    spark, path = rows.sparkSession, f"{folder}/table-{uuid.uuid4().hex[:12]}"
+    with _releasing_shuffles(spark):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop a query's shuffle files when it ends, instead of at some later garbage collection."""
+    before = spark.conf.get(_RELEASE_SETTING)
+    if before == "true":
+        yield
+        return
+    spark.conf.set(_RELEASE_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SETTING, before)
