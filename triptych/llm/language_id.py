@@ -112,12 +112,10 @@ def _sample(labelled: DataFrame, docs_per_language: int, sample_bytes: int) -> D
 
 def _feature_counts(words: DataFrame) -> DataFrame:
     """``(lang, size, feature, count)`` for the n-grams of the words between spaces, and for the words at size 0."""
-    features = (
-        words.selectExpr("*", f"explode(sequence(0, least({LONGEST_GRAM}, length(word) + 2))) AS size")
-        .selectExpr("*", "concat(' ', word, ' ') AS padded")
-        .selectExpr("*", "explode(sequence(1, IF(size = 0, 1, length(padded) - size + 1))) AS start")
-        .selectExpr("*", f"IF(size = 0, concat('{_WORD_MARK}', word), substring(padded, start, size)) AS feature")
-    )
+    sizes = range(1, LONGEST_GRAM + 1)
+    grams = ", ".join(f"regexp_extract_all(concat(' ', word, ' '), '(?=(.{{{size}}})).', 1)" for size in sizes)
+    features = words.selectExpr("lang", "count", f"explode(concat(array('{_WORD_MARK}' || word), {grams})) AS feature")
+    features = features.selectExpr("*", f"IF(startswith(feature, '{_WORD_MARK}'), 0, length(feature)) AS size")
     return features.where("feature != ' '").groupBy("lang", "size", "feature").agg(F.sum("count").alias("count"))
 
 

@@ -31,6 +31,7 @@ CACHED_WORDS = 1 << 20
 _CACHED_WORD_BYTES = 64
 _ID_BYTES = 4
 _TEXTS_AT_ONCE = 256
+_TIE_BREAKERS = ("doc_id", "start", "doc_tokens", "ids")
 
 
 def pack_documents(
@@ -84,7 +85,7 @@ def pack_tokens(tokens: DataFrame, window: int, groups: int) -> DataFrame:
     )
 
     def pack_group(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("length", "descending"), *((name, "ascending") for name in ("doc_id", "start", "ids"))])
+        rows = rows.sort_by([("length", "descending"), *((name, "ascending") for name in _TIE_BREAKERS)])
         sequences, offsets = best_fit(rows["length"].to_pylist(), window)
         sequence_ids = pa.array(sequences * groups + rows["group"][0].as_py())
         return rows.drop_columns("group").append_column("sequence_id", sequence_ids).append_column("offset", [offsets])
