@@ -13,7 +13,7 @@ def run_sql(data_dir, statement, views_of=None):
     """A DuckDB relation over the folder's tables, optionally with the shared views of a query package."""
     connection = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):
-        connection.read_parquet(str(path)).create_view(path.stem)
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection.sql(f"WITH {shared_views(views_of.__name__)} {statement}" if views_of else statement)
 
 

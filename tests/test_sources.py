@@ -90,6 +90,14 @@ def test_compaction_leaves_a_large_old_write_alone(spark, tmp_path):
     assert rows_of(table.read().selectExpr("count(*)", "count_if(value = 0)")) == [(20_000, 4)]
 
 
+def test_compaction_expires_only_the_writes_of_the_same_object(spark, tmp_path):
+    first = KeyedTable(spark, str(tmp_path), ["id"]).upsert(spark.range(1).selectExpr("id", "id AS value"))
+    table = KeyedTable(spark, str(tmp_path), ["id"], compact_after=2, expire=True)
+    later = [table.upsert(spark.range(key, key + 1).selectExpr("id", "id AS value")) for key in (1, 2, 3)]
+    assert [Path(version.path).exists() for version in (first, *later)] == [True, False, False, True]
+    assert rows_of(table.read()) == [(key, key) for key in range(4)]
+
+
 def test_metric_log_keeps_each_epoch_once(spark, tmp_path):
     log = MetricLog(spark, str(tmp_path))
     assert log.read().isEmpty()
@@ -113,10 +121,11 @@ def test_intermediate_results_lie_in_the_configured_folder(spark):
 
 def test_a_scope_removes_only_its_own_tables(spark):
     outside = scratch.materialize(spark.range(1))
-    with scratch.scratch_scope(spark):
+    with scratch.scratch_scope(spark) as keep:
         inside = scratch.materialize(outside)
-    kept = [Path(urlparse(table.inputFiles()[0]).path).exists() for table in (outside, inside)]
-    assert kept == [True, False]
+        result = keep(inside)
+    kept = [Path(urlparse(table.inputFiles()[0]).path).exists() for table in (outside, inside, result)]
+    assert kept == [True, False, True]
 
 
 def test_folders_work_on_other_hadoop_file_systems(spark, tmp_path):

@@ -1,14 +1,14 @@
 """Parquet folders that are safe to write again after a stop.
 
 Every write goes to a new subfolder and counts only once its marker exists in ``_versions``. Readers thus never
-see half a write, and nothing is overwritten or removed. A folder must have one writer at a time.
+see half a write, and nothing is overwritten. A folder must have one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from urllib.parse import quote, unquote
@@ -34,6 +34,7 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self._own_paths: set[str] = set()
 
     def versions(self) -> list[Version]:
         """All finished writes, oldest first."""
@@ -63,8 +64,16 @@ class VersionedFolder:
         name = f"{number:08d}-{uuid.uuid4().hex[:8]}"
         write(f"{self.folder}/{name}")
         files.write_bytes(self.spark, f"{self.folder}/_versions/{name}-{quote(tag, safe='')}", b"")
+        self._own_paths.add(f"{self.folder}/{name}")
         return Version(number, tag, f"{self.folder}/{name}")
 
+    def expire(self, versions: Iterable[Version]) -> None:
+        """Remove the files of those ``versions`` that this very object wrote. Their markers and tags stay."""
+        for path in self._own_paths & {version.path for version in versions}:
+            system, location = files.resolve(self.spark, path)
+            system.delete(location, True)
+            self._own_paths.remove(path)
+
     def write(self, rows: DataFrame, tag: str = "", partition_by: Sequence[str] = ()) -> Version:
         """:meth:`add` a version that holds ``rows`` as Parquet."""
 
@@ -91,3 +100,9 @@ def publish(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> D
 def read_published(spark: SparkSession, folder: str) -> DataFrame:
     """The rows last published to ``folder``."""
     return VersionedFolder(spark, folder).read()
+
+
+def read_published_or_plain(spark: SparkSession, path: str) -> DataFrame:
+    """The rows last published to ``path``, or the Parquet files there if something else wrote them."""
+    folder = VersionedFolder(spark, path)
+    return folder.read() if folder.versions() else spark.read.parquet(path)
