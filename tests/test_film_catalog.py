@@ -12,6 +12,7 @@ from triptych.films.dumps import DUMPS
 from triptych.plans import films
 from triptych.sources import files
 from triptych.sources.catalog import Layout, buckets_for, describe_table, read_table, write_table
+from triptych.sources.versions import VersionedFolder
 
 
 @pytest.fixture
@@ -89,6 +90,43 @@ def test_a_bucket_swollen_by_a_hot_key_is_not_given_to_one_task(spark, database,
     assert rows_of(table) == rows_of(rows)
 
 
+def test_queries_use_four_buckets_unless_told_otherwise(spark, awkward_dir):
+    def buckets(**options):
+        table = films.title_crew_table(spark, awkward_dir, **options)
+        return len({path.rsplit("_", 1)[1] for path in table.inputFiles()})
+
+    assert [buckets(), buckets(buckets=2), buckets()] == [4, 2, 4]
+
+
+def test_a_refresh_logs_each_change_once_whatever_stops_it(spark, catalog, database, tmp_path, monkeypatch):
+    extra, header = tmp_path / "dumps/title_basics_csv/more.tsv", "\t".join(DUMPS["title_basics"].columns)
+    extra.write_text(f"{header}\ntt1\tmovie\tOne\t2023\t\tUpcoming,Drama\n")
+    size = {row.table_name: row.num_rows for row in catalog.build().collect()}["title_basics"]
+    extra.write_text(f"{header}\ntt1\tmovie\tOne\t2023\t\tDrama,Drama,Drama\ntt2\tmovie\t\t2024\t\t,\n")
+    write = VersionedFolder.write
+
+    def stop_before_the_log(folder, rows, tag):
+        if folder.folder.endswith("title_basics") and not tag.endswith("start"):
+            raise InterruptedError
+        return write(folder, rows, tag)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(VersionedFolder, "write", stop_before_the_log)
+        catalog.refresh()
+    for _ in range(2):
+        counts = rows_of(catalog.refresh())
+        assert [row for row in counts if any(row[2:5])] == [("title_basics", size, 4, 1, 2, size + 3)]
+        assert len(counts) == len(DUMPS)
+    logged = [("tt1", "One", "Drama", 2, 1), ("tt1", "One", "Upcoming", -1, 1), ("tt2", None, None, 2, 1)]
+    assert_same_rows(catalog.change_log("title_basics"), logged)
+    assert ("genre=Upcoming",) not in rows_of(spark.sql(f"SHOW PARTITIONS {database}.title_basics"))
+
+
+def test_the_credit_category_is_pushed_into_the_raw_scan(spark, awkward_dir, configure):
+    configure({"spark.sql.maxMetadataStringLength": "500"})
+    assert "PushedFilters: [In(category" in executed_plan(films.person_careers(spark, awkward_dir))
+
+
 def test_bucket_count_grows_with_the_dumps():
     assert [buckets_for(size) for size in (0, 4 << 30, 5 << 30, 10 << 40)] == [4, 4, 8, 16_384]
 

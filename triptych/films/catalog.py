@@ -6,17 +6,17 @@ import hashlib
 import threading
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triptych.films.dumps import DUMPS
 from triptych.operators.joins import union_all
 from triptych.session import run_together
 from triptych.sources import files
-from triptych.sources.catalog import Layout, buckets_for, describe_table, read_table, write_table
+from triptych.sources.catalog import DEFAULT_BUCKETS, Layout, describe_table, read_table, write_table
 from triptych.sources.delimited import Dialect, mark_missing, read_delimited, text_schema
+from triptych.sources.versions import VersionedFolder
 
-_SMALL_DUMP_BYTES = 16 << 20
 # Reports that run in parallel threads may ask for the same table at once.
 _WRITER_LOCKS = {name: threading.Lock() for name in DUMPS}
 
@@ -32,9 +32,9 @@ class DelimitedDumps:
         """Where the dump of a table lies."""
         return f"{self.folder}/{name}_csv"
 
-    def read(self, spark: SparkSession, name: str) -> DataFrame:
-        """The dump of a table, with missing fields as nulls."""
-        return read_delimited(spark, self.path(name), DUMPS[name].columns, self.dialect)
+    def read(self, spark: SparkSession, name: str, where: Column | str = "true") -> DataFrame:
+        """The dump of a table, with missing fields as nulls. ``where`` sees the raw text and reaches the scan."""
+        return read_delimited(spark, self.path(name), DUMPS[name].columns, self.dialect, where)
 
 
 @dataclass(frozen=True)
@@ -47,9 +47,9 @@ class ParquetDumps:
         """Where the dump of a table lies."""
         return f"{self.folder}/{name}_csv.parquet"
 
-    def read(self, spark: SparkSession, name: str) -> DataFrame:
-        """The dump of a table, with missing fields as nulls."""
-        return mark_missing(spark.read.schema(text_schema(DUMPS[name].columns)).parquet(self.path(name)))
+    def read(self, spark: SparkSession, name: str, where: Column | str = "true") -> DataFrame:
+        """The dump of a table, with missing fields as nulls. ``where`` sees the raw text and reaches the scan."""
+        return mark_missing(spark.read.schema(text_schema(DUMPS[name].columns)).parquet(self.path(name)).where(where))
 
 
 def dumps_in(spark: SparkSession, folder: str) -> DelimitedDumps | ParquetDumps:
@@ -61,8 +61,8 @@ def dumps_in(spark: SparkSession, folder: str) -> DelimitedDumps | ParquetDumps:
 class FilmCatalog:
     """The curated tables of one set of dumps, registered in ``database`` and stored under ``folder``.
 
-    A table is written when first asked for and reused until its dump changes. All tables share one bucket count
-    so that they join without a shuffle: four, unless ``buckets`` is given or the largest dump calls for more.
+    A table is written when first asked for and reused until its dump changes. All tables have the same number of
+    ``buckets``, so that they join without a shuffle.
     """
 
     def __init__(
@@ -71,27 +71,18 @@ class FilmCatalog:
         dumps: DelimitedDumps | ParquetDumps,
         database: str,
         folder: str,
-        buckets: int | None = None,
+        buckets: int = DEFAULT_BUCKETS,
     ) -> None:
         self._spark = spark
         self._dumps = dumps
         self._database = database
         self._folder = files.qualified(spark, folder)
-        self._sizes = {name: files.total_size(spark, dumps.path(name)) for name in DUMPS}
-        self._buckets = buckets or buckets_for(max(self._sizes.values()))
+        self._buckets = buckets
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION :folder", {"folder": self._folder})
 
     def table(self, name: str) -> DataFrame:
         """One curated table, brought up to date with its dump."""
-        dump = DUMPS[name]
-        layout = Layout(dump.key, dump.partition_column, self._buckets)
-        rows = dump.curate(self._dumps.read(self._spark, name))
-        origin = (self._dumps, layout, rows.schema, files.fingerprint(self._spark, self._dumps.path(name)))
-        content_id = hashlib.sha256(repr(origin).encode()).hexdigest()[:16]
-        is_small = self._sizes[name] <= _SMALL_DUMP_BYTES
-        with _WRITER_LOCKS[name]:
-            write_table(rows, self._full_name(name), f"{self._folder}/{name}", layout, content_id, is_small)
-            return read_table(self._spark, self._full_name(name))
+        return self._table(name, self._content_id(name))
 
     def tables(self, *names: str) -> list[DataFrame]:
         """Several curated tables, written side by side."""
@@ -101,6 +92,61 @@ class FilmCatalog:
         """Bring all six tables up to date and describe each: rows, bucket column, keys and partition column."""
         return union_all(self._summary(name, table) for name, table in zip(DUMPS, self.tables(*DUMPS)))
 
+    def refresh(self) -> DataFrame:
+        """Bring the stored tables up to these dumps, log the rows that each gains and loses, and count them.
+
+        Run again on the same dumps, also after a stop, it finishes what is missing and returns the same counts.
+        """
+        content_ids = dict(zip(DUMPS, run_together(self._spark, self._content_id, DUMPS)))
+
+        def refresh_table(name: str) -> DataFrame:
+            return self._refresh(name, content_ids[name], delivery=_digest(content_ids))
+
+        return union_all(run_together(self._spark, refresh_table, DUMPS))
+
+    def change_log(self, name: str) -> DataFrame:
+        """A table's rows with their ``change`` in copies, negative if removed, in each ``refresh`` from 1."""
+        log = self._log(name)
+        return log.read(*log.versions())
+
+    def _table(self, name: str, content_id: str) -> DataFrame:
+        dump = DUMPS[name]
+        layout = Layout(dump.key, dump.partition_column, self._buckets)
+        with _WRITER_LOCKS[name]:
+            write_table(self._curated(name), self._full_name(name), f"{self._folder}/{name}", layout, content_id)
+            return read_table(self._spark, self._full_name(name))
+
+    def _curated(self, name: str) -> DataFrame:
+        return DUMPS[name].curate(self._dumps.read(self._spark, name))
+
+    def _content_id(self, name: str) -> str:
+        fingerprint = files.fingerprint(self._spark, self._dumps.path(name))
+        return _digest((self._dumps, self._buckets, self._curated(name).schema, fingerprint))
+
+    def _log(self, name: str) -> VersionedFolder:
+        return VersionedFolder(self._spark, f"{self._folder}/change_log/{name}")
+
+    def _refresh(self, name: str, content_id: str, delivery: str) -> DataFrame:
+        """A log entry's tag begins with the table version that it leads to, so the next one knows where to start."""
+        stored, log = VersionedFolder(self._spark, f"{self._folder}/{name}"), self._log(name)
+        nothing = self._curated(name).limit(0)
+        if not log.versions():
+            log.write(_changes(nothing, nothing, 0), f"{stored.next_number() - 1}-start")
+        paths = [version.path for version in stored.versions() if log.latest().tag.startswith(f"{version.number}-")]
+        before = self._spark.read.schema(nothing.schema).parquet(*paths) if paths else nothing
+        changes = _changes(before, self._table(name, content_id).select(nothing.columns), log.latest().number)
+        logged = log.read(log.write(changes, f"{stored.latest().number}-{delivery}"))
+
+        rows_after = describe_table(self._spark, self._full_name(name)).num_rows
+        return logged.selectExpr(
+            f"'{name}' AS table_name",
+            f"{rows_after}L - nvl(sum(change), 0) AS rows_before",
+            "nvl(sum(greatest(change, 0)), 0) AS rows_added",
+            "nvl(sum(greatest(-change, 0)), 0) AS rows_removed",
+            f"count(DISTINCT {DUMPS[name].key}) AS changed_keys",
+            f"{rows_after}L AS rows_after",
+        )
+
     def _full_name(self, name: str) -> str:
         return f"`{self._database}`.{name}"
 
@@ -113,3 +159,13 @@ class FilmCatalog:
             F.count_distinct(info.layout.bucket_column).alias("num_keys"),
             F.lit(info.layout.partition_column).cast("string").alias("partition_column"),
         )
+
+
+def _changes(before: DataFrame, after: DataFrame, refresh: int) -> DataFrame:
+    signed = after.withColumn("change", F.lit(1)).unionByName(before.withColumn("change", F.lit(-1)))
+    net = signed.groupBy(after.columns).agg(F.sum("change").alias("change"))
+    return net.where("change != 0").withColumn("refresh", F.lit(refresh))
+
+
+def _digest(origin: object) -> str:
+    return hashlib.sha256(repr(origin).encode()).hexdigest()[:16]

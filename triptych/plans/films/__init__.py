@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from triptych.films import genres, markets, network, people
 from triptych.films.catalog import FilmCatalog, dumps_in
-from triptych.films.dumps import DUMPS, PERFORMER_CATEGORIES
+from triptych.films.dumps import CAREER_CATEGORIES, DUMPS, PERFORMER_CATEGORIES
 from triptych.films.validation import validate_dumps
+from triptych.sources.catalog import DEFAULT_BUCKETS
 from triptych.sources.scratch import application_folder, new_folder
 
 DEFAULT_GENRE = "Comedy"
@@ -23,57 +24,72 @@ DEFAULT_REGION = "RU"
 DEFAULT_DIRECTOR = "nm99000001"
 
 
-def title_genres_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def title_genres_table(spark: SparkSession, data_dir: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """The curated table of titles and genre items, partitioned by genre."""
-    return _catalog(spark, data_dir).table("title_basics")
+    return _catalog(spark, data_dir, buckets).table("title_basics")
 
 
-def title_ratings_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def title_ratings_table(spark: SparkSession, data_dir: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """The curated table of typed ratings and vote counts."""
-    return _catalog(spark, data_dir).table("title_ratings")
+    return _catalog(spark, data_dir, buckets).table("title_ratings")
 
 
-def title_crew_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def title_crew_table(spark: SparkSession, data_dir: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """The curated table of each title's director-writer pairs."""
-    return _catalog(spark, data_dir).table("title_crew")
+    return _catalog(spark, data_dir, buckets).table("title_crew")
 
 
-def performer_credits_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def performer_credits_table(spark: SparkSession, data_dir: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """The performers' credits, read from their own partitions of the curated credits table."""
-    credits = _catalog(spark, data_dir).table("title_principals").where(F.col("category").isin(*PERFORMER_CATEGORIES))
-    return credits.select("tconst", "nconst", "ordering", "category", "job", "characters")
+    credits = _catalog(spark, data_dir, buckets).table("title_principals")
+    performed = credits.where(F.col("category").isin(*PERFORMER_CATEGORIES))
+    return performed.select("tconst", "nconst", "ordering", "category", "job", "characters")
 
 
-def genre_title_count(spark: SparkSession, data_dir: str, genre: str = DEFAULT_GENRE) -> DataFrame:
+def genre_title_count(
+    spark: SparkSession, data_dir: str, genre: str = DEFAULT_GENRE, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
     """Number of titles in one genre."""
-    return genres.genre_title_count(_catalog(spark, data_dir).table("title_basics"), genre)
+    return genres.genre_title_count(_catalog(spark, data_dir, buckets).table("title_basics"), genre)
 
 
 def rated_genre_summary(
-    spark: SparkSession, data_dir: str, genre: str = DEFAULT_GENRE, min_rating: float = DEFAULT_MIN_RATING
+    spark: SparkSession,
+    data_dir: str,
+    genre: str = DEFAULT_GENRE,
+    min_rating: float = DEFAULT_MIN_RATING,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Number and highest vote count of one genre's titles at or above a rating."""
-    tables = _catalog(spark, data_dir).tables("title_basics", "title_ratings")
+    tables = _catalog(spark, data_dir, buckets).tables("title_basics", "title_ratings")
     return genres.rated_genre_summary(*tables, genre, min_rating)
 
 
-def genre_profile(spark: SparkSession, data_dir: str, genre: str = DEFAULT_GENRE) -> DataFrame:
+def genre_profile(
+    spark: SparkSession, data_dir: str, genre: str = DEFAULT_GENRE, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
     """One genre's title count, vote-weighted rating and best title."""
-    return genres.genre_profile(*_catalog(spark, data_dir).tables("title_basics", "title_ratings"), genre)
+    return genres.genre_profile(*_catalog(spark, data_dir, buckets).tables("title_basics", "title_ratings"), genre)
 
 
 def writer_director_titles(
-    spark: SparkSession, data_dir: str, genre: str = DEFAULT_GENRE, region: str = DEFAULT_REGION
+    spark: SparkSession,
+    data_dir: str,
+    genre: str = DEFAULT_GENRE,
+    region: str = DEFAULT_REGION,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """One genre's titles written by their own director, with their local titles in one region."""
-    tables = _catalog(spark, data_dir).tables("title_basics", "title_crew", "name_basics", "title_akas")
+    tables = _catalog(spark, data_dir, buckets).tables("title_basics", "title_crew", "name_basics", "title_akas")
     return markets.writer_director_titles(*tables, genre, region)
 
 
-def director_collaborators(spark: SparkSession, data_dir: str, director: str = DEFAULT_DIRECTOR) -> DataFrame:
+def director_collaborators(
+    spark: SparkSession, data_dir: str, director: str = DEFAULT_DIRECTOR, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
     """Both careers and the joint record of one director and each of their performers."""
     names = ("title_basics", "title_ratings", "title_crew", "name_basics", "title_principals")
-    return people.director_collaborators(*_catalog(spark, data_dir).tables(*names), director)
+    return people.director_collaborators(*_catalog(spark, data_dir, buckets).tables(*names), director)
 
 
 def all_genre_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +109,7 @@ def genre_rating_floors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def person_careers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Career figures of every director and performer."""
-    return people.careers(*_curated(spark, data_dir, "title_basics", "title_ratings", "title_principals"))
+    return people.careers(*_curated(spark, data_dir, "title_basics", "title_ratings"), _credits(spark, data_dir))
 
 
 def writer_director_markets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,13 +120,14 @@ def writer_director_markets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def director_performer_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Joint record of every director and performer who share a title."""
-    dumps = _dumps(spark, data_dir, "title_crew", "title_principals")
+    dumps = *_dumps(spark, data_dir, "title_crew"), _credits(spark, data_dir, PERFORMER_CATEGORIES)
     return people.director_performer_records(*dumps, *_curated(spark, data_dir, "title_ratings"))
 
 
 def director_favourite_performers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The performer with whom each director shares the most titles."""
-    return people.favourite_performers(*_dumps(spark, data_dir, "title_crew", "title_principals", "name_basics"))
+    crew, names = _dumps(spark, data_dir, "title_crew", "name_basics")
+    return people.favourite_performers(crew, _credits(spark, data_dir, PERFORMER_CATEGORIES), names)
 
 
 def approx_people_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,17 +137,17 @@ def approx_people_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collaboration_hops(spark: SparkSession, data_dir: str, start: str = DEFAULT_DIRECTOR) -> DataFrame:
     """How many shared titles separate every reachable person from one person."""
-    return network.collaboration_hops(*_dumps(spark, data_dir, "title_principals"), start)
+    return network.collaboration_hops(_credits(spark, data_dir), start)
 
 
 def collaboration_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of people that shared titles connect."""
-    return network.collaboration_groups(*_dumps(spark, data_dir, "title_principals"))
+    return network.collaboration_groups(_credits(spark, data_dir))
 
 
 def collaboration_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each person is in the network of shared titles."""
-    return network.collaboration_influence(*_dumps(spark, data_dir, "title_principals"))
+    return network.collaboration_influence(_credits(spark, data_dir))
 
 
 def film_dump_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,12 +160,16 @@ def _dumps(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [dumps.read(spark, name) for name in names]
 
 
+def _credits(spark: SparkSession, data_dir: str, categories: tuple[str, ...] = CAREER_CATEGORIES) -> DataFrame:
+    return dumps_in(spark, data_dir).read(spark, "title_principals", F.col("category").isin(*categories))
+
+
 def _curated(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [DUMPS[name].curate(dump) for name, dump in zip(names, _dumps(spark, data_dir, *names))]
 
 
-def _catalog(spark: SparkSession, data_dir: str) -> FilmCatalog:
+def _catalog(spark: SparkSession, data_dir: str, buckets: int) -> FilmCatalog:
     """This application's own catalog for the data folder."""
     scratch = application_folder(spark)
     database = "films_" + hashlib.sha256(f"{scratch} {data_dir}".encode()).hexdigest()[:12]
-    return FilmCatalog(spark, dumps_in(spark, data_dir), database, f"{scratch}/{database}")
+    return FilmCatalog(spark, dumps_in(spark, data_dir), database, f"{scratch}/{database}", buckets)

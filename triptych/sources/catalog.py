@@ -39,26 +39,23 @@ class TableInfo:
 
 
 def buckets_for(source_bytes: int) -> int:
-    """The default bucket count, doubled until a bucket holds at most a gibibyte of source data."""
+    """For callers that size their tables: the default count, doubled until a bucket holds a gibibyte of source data."""
     buckets = DEFAULT_BUCKETS
     while buckets * BUCKET_BYTES < source_bytes:
         buckets *= 2
     return buckets
 
 
-def write_table(
-    rows: DataFrame, name: str, folder: str, layout: Layout, content_id: str | None = None, is_small: bool = False
-) -> None:
+def write_table(rows: DataFrame, name: str, folder: str, layout: Layout, content_id: str | None = None) -> None:
     """Store ``rows`` under ``folder`` as the analyzed external table ``name``.
 
     The table is built under a staging name and takes over ``name`` only when complete. ``content_id`` identifies
-    the rows and layout: finished files with the same id are reused, so a rerun does only the missing work.
-    ``is_small`` says that one task could hold all the rows, in which case the files are shared out over the cores.
+    the rows and layout: if the newest finished files have that id, they are reused and a rerun does only the rest.
     """
     spark = rows.sparkSession
     content_id = content_id or uuid.uuid4().hex
     versions = VersionedFolder(spark, files.qualified(spark, folder))
-    finished = versions.find(content_id)
+    finished = next((version for version in versions.versions()[-1:] if version.tag.startswith(content_id)), None)
     if finished and _details(spark, name).get("table_properties", {}).get(_CONTENT_PROPERTY) == finished.path:
         return
 
@@ -67,7 +64,8 @@ def write_table(
     if finished:
         _register(spark, staging, finished.path, rows.schema, layout)
     else:
-        finished = versions.add(lambda path: _write(rows, staging, path, layout, is_small), content_id)
+        tag = f"{content_id}-{versions.next_number()}"
+        finished = versions.add(lambda path: _write(rows, staging, path, layout), tag)
     spark.sql(f"ANALYZE TABLE {staging} COMPUTE STATISTICS")
     spark.sql(f"ALTER TABLE {staging} SET TBLPROPERTIES ('{_CONTENT_PROPERTY}' = :path)", {"path": finished.path})
     _unregister(spark, name)
@@ -99,14 +97,11 @@ def describe_table(spark: SparkSession, name: str) -> TableInfo:
     return TableInfo(layout, details["statistics"]["num_rows"], details["statistics"]["size_in_bytes"])
 
 
-def _write(rows: DataFrame, name: str, path: str, layout: Layout, is_small: bool) -> None:
+def _write(rows: DataFrame, name: str, path: str, layout: Layout) -> None:
     partition_by = [layout.partition_column] if layout.partition_column else []
     placed = rows.withColumn("_bucket", F.pmod(F.hash(layout.bucket_column), F.lit(layout.buckets)))
     # Gathering each bucket avoids a file per task and bucket; rebalancing still splits an oversized one.
-    if is_small:
-        gathered = placed.repartition(rows.sparkSession.sparkContext.defaultParallelism, *partition_by, "_bucket")
-    else:
-        gathered = placed.hint("rebalance", *partition_by, "_bucket")
+    gathered = placed.hint("rebalance", *partition_by, "_bucket")
     writer = gathered.drop("_bucket").write.partitionBy(*partition_by).bucketBy(layout.buckets, layout.bucket_column)
     writer.sortBy(layout.bucket_column).saveAsTable(name, format="parquet", path=path)
 

@@ -50,7 +50,12 @@ def mark_missing(raw: DataFrame, null_marker: str = NULL_MARKER) -> DataFrame:
     return raw.select(*(F.when(~F.col(name).isin("", null_marker), F.col(name)).alias(name) for name in raw.columns))
 
 
-def read_delimited(spark: SparkSession, path: str, columns: Sequence[str], dialect: Dialect = Dialect()) -> DataFrame:
-    """Read a delimited file or folder. Missing fields become null and all other text is left as it is."""
+def read_delimited(
+    spark: SparkSession, path: str, columns: Sequence[str], dialect: Dialect = Dialect(), where: Column | str = "true"
+) -> DataFrame:
+    """Read a delimited file or folder. Missing fields become null and all other text is left as it is.
+
+    ``where`` is applied to the raw text, so that it is pushed down into the scan.
+    """
     raw = spark.read.schema(text_schema(columns)).options(**dialect.options()).csv(path)
-    return mark_missing(raw, dialect.null_marker)
+    return mark_missing(raw.where(where), dialect.null_marker)
