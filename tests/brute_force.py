@@ -83,6 +83,16 @@ def ridge_predictions(learning, scored, features, target, penalty=1.0):
     return intercept + scored[list(features)].to_numpy(float) @ weights
 
 
+def prediction_errors(predicted, views):
+    """Three counts and the five error measures, for log-scale predictions and true views by id."""
+    scored = [key for key in predicted if views.get(key) is not None and views[key] >= 0]
+    targets = np.log([views[key] + 101 for key in scored])
+    errors = targets - [predicted[key] for key in scored]
+    mse, ratios = np.mean(errors**2), 100 * errors / targets
+    measures = np.abs(errors).mean(), mse, np.sqrt(mse), np.abs(ratios).mean(), np.sqrt(np.mean(ratios**2))
+    return len(predicted), len(scored), len(views.keys() - predicted.keys()), *measures
+
+
 def tensor(pixels):
     """Blue, green and red planes from stored ``[row, column, channel]`` bytes."""
     return np.stack([pixels[:, :, channel if pixels.shape[2] >= 3 else 0] / 255 for channel in (2, 1, 0)])

@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -47,6 +48,15 @@ def test_the_whole_text_decides(spark, detector):
     assert detect(spark, detector, [f"{PHRASES['en']} " * 2_000 + f"{PHRASES['de']} " * 5_000]) == ["de"]
 
 
+def test_rare_trigrams_count_however_many_there_are(spark):
+    # Made up for the test: random ideographs, each trigram of which is more frequent than those of the last word.
+    common = "".join(map(chr, np.random.default_rng(0).integers(0x4E00, 0x9000, 250_000)))
+    documents = [(f"{common} {common} ёжик", "xx"), (PHRASES["en"], "en")]
+    detector = LanguageDetector.fit(small_frame(spark, documents, "text string, lang string"))
+    assert detector.profile.count() > 200_000
+    assert detect(spark, detector, ["ёжик", "children"]) == ["xx", "en"]
+
+
 def test_a_saved_detector_is_the_same(spark, detector, tmp_path):
     detector.save(str(tmp_path))
     assert_same_rows(LanguageDetector.load(spark, str(tmp_path)).profile, detector.profile)

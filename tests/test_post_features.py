@@ -67,13 +67,19 @@ def test_text_is_reduced_in_the_jvm_before_the_shuffle(spark, awkward_dir):
     assert "text#" not in plan[: plan.index("Union")]
 
 
-def test_quarantine_gives_the_reasons(spark, posts, channels, tmp_path):
+def test_channel_columns_reach_the_posts_with_the_daily_figures(posts, channels, like_a_cluster):
+    plan = executed_plan(feature_table(posts, channels))
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert len(joins) == 2 and "_day" in joins[0]
+
+
+def test_quarantine_gives_the_reasons_and_the_text(spark, posts, channels, tmp_path):
     validate_posts(posts, channels, str(tmp_path))
-    assert rows_of(read_published(spark, str(tmp_path)).select("id", "copies", "reasons")) == [
-        (3, 2, ["repeated"]),
-        (4, 1, ["zero_users", "bad_views"]),
-        (5, 1, ["unknown_channel"]),
-        (6, 1, ["no_date"]),
+    assert rows_of(read_published(spark, str(tmp_path)).select("id", "copies", "reasons", "text")) == [
+        (3, 2, ["repeated"], "see http://x"),
+        (4, 1, ["zero_users", "bad_views"], "HTTP я"),
+        (5, 1, ["unknown_channel"], "hi"),
+        (6, 1, ["no_date"], "👩‍🚀"),
     ]
 
 

@@ -182,3 +182,16 @@ def test_incomplete_predictions_are_refused(spark, given):
     test_posts = small_frame(spark, [(1,), (2,), (2,)], "id bigint")
     with pytest.raises(ValueError, match="exactly one prediction"):
         model.check_one_prediction_each(small_frame(spark, given, "id bigint, prediction double"), test_posts)
+
+
+def test_a_prediction_file_is_scored_against_true_views(spark, tmp_path):
+    predicted, views = {1: 5.0, 2: 4.0, 3: 9.5, 4: 1.0, 5: 2.0}, {1: 0, 2: 900, 3: None, 4: -1, 8: 5, 9: None}
+    export = str(tmp_path / "export")
+    small_frame(spark, predicted.items(), "id bigint, views double").write.parquet(export)
+    true_views = small_frame(spark, [*views.items()] * 2, "id bigint, views bigint")
+    errors = model.exported_prediction_errors(export, spark.range(1, 6), true_views)
+    assert_same_rows(errors, [brute_force.prediction_errors(predicted, views)])
+    unscored = model.exported_prediction_errors(export, spark.range(1, 6), true_views.limit(0))
+    assert rows_of(unscored) == [(5, 0, 0, *[None] * 5)]
+    with pytest.raises(ValueError, match="exactly one prediction"):
+        model.exported_prediction_errors(export, spark.range(1, 7), true_views)

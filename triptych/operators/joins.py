@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from triptych.sources.scratch import materialize
 
 ROWS_PER_SALT = 2_000_000
-MAX_HOT_KEYS = 10_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -64,9 +63,9 @@ def _splits_hot_keys(spark: SparkSession) -> bool:
 
 
 def _with_salts(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Deal the rows of the most frequent keys over several salts, and repeat those keys in the table for each."""
+    """Deal the rows of every hot key over several salts, and repeat those keys in the table for each."""
     counts = rows.groupBy(*keys).agg(F.expr(f"count(*) DIV {ROWS_PER_SALT} + 1 AS _salts"))
-    hot = F.broadcast(materialize(counts.where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS)))
+    hot = materialize(counts.where("_salts > 1"))
     dealt, repeated = "pmod(spark_partition_id(), nvl(_salts, 1))", "explode(sequence(0L, nvl(_salts, 1) - 1))"
     return tuple(
         _join(side, hot, keys, "left").withColumn("_salt", F.expr(salt)).drop("_salts")

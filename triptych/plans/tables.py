@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 SCHEMAS = {
     "posts_train": "id bigint, channel_id bigint, date timestamp_ntz, text string, views bigint",
     "posts_test": "id bigint, channel_id bigint, date timestamp_ntz, text string",
+    "posts_test_views": "id bigint, views bigint",
     "channels": "channel_id bigint, title string, is_private boolean, post_count bigint, user_count bigint",
     "documents": "doc_id bigint, text string, lang string",
     "image_manifest": "sample_id bigint, split string, image string, label bigint",

@@ -20,21 +20,25 @@ IN_HISTORY = "channel_id IS NOT NULL AND date IS NOT NULL"
 
 _DERIVED = ("first_post_day", "post_number", *CADENCE_FEATURES)
 _CHANNEL_DAY = ("channel_id", "date")
+# The day number under which a channel's posts without a date are grouped.
+_NO_DAY = -(1 << 31)
 
 
-def with_cadence(posts: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+def with_cadence(posts: DataFrame, earlier: DataFrame | None = None, channels: DataFrame | None = None) -> DataFrame:
     """Add ``first_post_day``, ``post_number`` and the ``CADENCE_FEATURES`` to distinct posts.
 
     A channel's history is ordered by time, id and split; the average includes the post itself. Posts without a
     channel or date get nulls. ``earlier`` sums up history that precedes ``posts``, as
-    ``(channel_id, earlier_posts, earlier_first_day)``.
+    ``(channel_id, earlier_posts, earlier_first_day)``. The columns of ``channels``, which has one row per channel,
+    reach the posts together with the day's figures and so need no shuffle of their own.
     """
     numbered = with_position(posts, ["channel_id", "datetime", "id", "split"], "_position")
-    channel = Window.partitionBy("channel_id")
+    numbered = numbered.selectExpr("*", f"nvl(unix_date(date), {_NO_DAY}) AS _day")
+    channel, is_dated = Window.partitionBy("channel_id"), F.col("date").isNotNull()
     days = (
-        numbered.where(IN_HISTORY)
-        .groupBy(*_CHANNEL_DAY)
-        .agg(F.min("_position").alias("_day_start"))
+        numbered.where("channel_id IS NOT NULL")
+        .groupBy(*_CHANNEL_DAY, "_day")
+        .agg(F.min(F.when(is_dated, F.col("_position"))).alias("_day_start"))
         .withColumns(
             {
                 "first_post_day": F.min("date").over(channel),
@@ -43,14 +47,18 @@ def with_cadence(posts: DataFrame, earlier: DataFrame | None = None) -> DataFram
         )
     )
     if earlier is not None:
-        days = days.join(earlier, "channel_id", "left").selectExpr(
-            *_CHANNEL_DAY,
-            "_day_start",
-            "least(earlier_first_day, first_post_day) AS first_post_day",
-            "_before_day + coalesce(earlier_posts, 0) AS _before_day",
+        days = days.join(earlier, "channel_id", "left").withColumns(
+            {
+                "first_post_day": F.least("earlier_first_day", "first_post_day"),
+                "_before_day": F.expr("_before_day + coalesce(earlier_posts, 0)"),
+            }
         )
-    placed = lookup(numbered, days, _CHANNEL_DAY).selectExpr(
-        *(f"`{name}`" for name in posts.columns),
+    days = days.withColumn("first_post_day", F.when(is_dated, F.col("first_post_day"))).drop("date")
+    kept = posts.columns
+    if channels is not None:
+        days, kept = days.join(channels, "channel_id", "left"), kept + channels.drop("channel_id").columns
+    placed = lookup(numbered, days, ["channel_id", "_day"]).selectExpr(
+        *(f"`{name}`" for name in kept),
         "first_post_day",
         "_before_day + _position - _day_start + 1 AS post_number",
         "datediff(date, first_post_day) AS days_since_first_post",
@@ -87,9 +95,9 @@ class CadenceTable(KeyedTable):
     therefore reads no month before the oldest post that it is given.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, compact_after: int = 16) -> None:
-        super().__init__(spark, f"{folder}/posts", POST_KEY, ["month"], compact_after)
-        self._totals = KeyedTable(spark, f"{folder}/channels", ["channel_id"], compact_after=compact_after)
+    def __init__(self, spark: SparkSession, folder: str, compact_after: int = 16, expire: bool = False) -> None:
+        super().__init__(spark, f"{folder}/posts", POST_KEY, ["month"], compact_after, expire)
+        self._totals = KeyedTable(spark, f"{folder}/channels", ["channel_id"], (), compact_after, expire)
 
     def merge(self, delivery: DataFrame, tag: str = "") -> DataFrame:
         """Add a delivery of posts and return the rows that this inserted or corrected.

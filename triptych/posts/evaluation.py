@@ -20,12 +20,15 @@ from triptych.operators.ridge import Moments, joined_prediction, moment_sums
 from triptych.posts.features import ALL_FEATURES, FEATURE_GROUPS, NUMERIC_FEATURES
 from triptych.posts.loading import POST_KEY, TARGET
 from triptych.posts.model import DEFAULT_PENALTY, ViewModel, prediction_errors
-from triptych.session import small_frame, use_all_cores
+from triptych.session import small_frame
 from triptych.sources.scratch import materialize
 
 HOLDOUT_DAYS = 28
 PENALTIES = (0.01, 1.0, 100.0, 10_000.0, 1_000_000.0)
 
+_MIN_FOREST_PARTITIONS = 8
+_POSTS_PER_FOREST_PARTITION = 1_000_000
+
 
 def split_by_recency(features: DataFrame, days: int = HOLDOUT_DAYS) -> tuple[DataFrame, DataFrame]:
     """The posts to learn from, and those held out: the ``days`` calendar days that end on the latest post."""
@@ -104,7 +107,9 @@ def forest_holdout_predictions(
         featureSubsetStrategy="0.6",
         seed=seed,
     )
-    model = forest.fit(assembler.transform(use_all_cores(learning)))
+    # The forest draws its samples partition by partition, so the partitions must depend on the posts alone.
+    partitions = _MIN_FOREST_PARTITIONS + learning.count() // _POSTS_PER_FOREST_PARTITION
+    model = forest.fit(assembler.transform(learning.repartition(partitions, "id").sortWithinPartitions("id")))
     return model.transform(assembler.transform(held_out)).select("id", TARGET, "prediction")
 
 

@@ -32,8 +32,7 @@ def with_text_features(posts: DataFrame, detector: LanguageDetector | None = Non
 
 def with_channel_features(posts: DataFrame, channels: DataFrame) -> DataFrame:
     """Add the channel's privacy, size and posts per subscriber; null where they are unknown."""
-    described = channels.selectExpr(*CHANNEL_COLUMNS, "try_divide(post_count, user_count) AS users_activity")
-    return lookup(posts, described, "channel_id")
+    return lookup(posts, _described(channels), "channel_id")
 
 
 def zero_filled(features: DataFrame) -> DataFrame:
@@ -52,7 +51,7 @@ def own_features(posts: DataFrame, detector: LanguageDetector | None = None) ->
 
 def feature_table(posts: DataFrame, channels: DataFrame, detector: LanguageDetector | None = None) -> DataFrame:
     """One row per post with the zero-filled target and features. Histories span both splits."""
-    return zero_filled(with_channel_features(own_features(posts, detector), channels))
+    return zero_filled(with_cadence(with_text_features(posts, detector).distinct(), channels=_described(channels)))
 
 
 def build_feature_tables(
@@ -62,3 +61,7 @@ def build_feature_tables(
     with scratch_scope(spark):
         features = feature_table(*folders.load(spark), detector)
         return publish(features.select(*POST_KEY, TARGET, *ALL_FEATURES), output, partition_by=["split"])
+
+
+def _described(channels: DataFrame) -> DataFrame:
+    return channels.selectExpr(*CHANNEL_COLUMNS, "try_divide(post_count, user_count) AS users_activity")

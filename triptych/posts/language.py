@@ -22,15 +22,16 @@ from triptych.sources.versions import publish, read_published
 NO_TEXT = "nan"
 UNDETERMINED = "und"
 
-# The detector is a table of trigrams by languages with at most this many 4-byte weights.
+# In a task the detector is a table of hash slots by languages with at most this many 4-byte weights.
 MAX_WEIGHTS = 1 << 24
-MAX_TRIGRAMS = 200_000
 
 # The share of a language's trigrams that is assumed for one never seen in it.
 _UNSEEN_SHARE = 1e-6
 # Weights are whole multiples of this fraction of a nat, so that sums are exact and equal texts score equally.
 _WEIGHT_STEPS = 1000
 _MIN_KNOWN_SHARE = 0.25
+# A prime and a multiplier that scatter trigrams over the slots, small enough for their product to fit 63 bits.
+_PRIME, _MULTIPLIER = 2_654_435_761, 1_640_531_527
 
 
 def labelled_documents(documents: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def labelled_documents(documents: DataFrame) -> DataFrame:
 
 
 class LanguageDetector:
-    """A ``profile`` of ``(trigram, lang, weight)`` rows, and its use on a text column."""
+    """A ``profile`` of ``(slot, lang, weight)`` rows, and its use on a text column."""
 
     def __init__(self, profile: DataFrame) -> None:
         self.profile = profile
@@ -48,22 +49,16 @@ class LanguageDetector:
     def fit(cls, documents: DataFrame) -> LanguageDetector:
         """Learn from the ``text`` and ``lang`` of all labelled documents.
 
-        The vocabulary holds the trigrams that are most frequent in any one language.
+        Every trigram counts, however rare. Trigrams are hashed to a fixed number of slots, which bounds the profile.
         """
         texts = use_all_cores(labelled_documents(documents).selectExpr("lang", "make_valid_utf8(text) AS text"))
         partial_counts = texts.mapInArrow(_count_trigrams, "lang string, trigram bigint, seen bigint")
         counts = materialize(partial_counts.groupBy("lang", "trigram").agg(F.sum("seen").alias("seen")))
         totals = counts.groupBy("lang").agg(F.sum("seen").alias("total"))
         weight = F.ceil(F.log1p(F.col("seen") / F.col("total") / _UNSEEN_SHARE) * _WEIGHT_STEPS).cast("int")
-        vocabulary = (
-            lookup(counts, totals, "lang")
-            .withColumn("weight", weight)
-            .groupBy("trigram")
-            .agg(F.max("weight").alias("highest"), F.collect_list(F.struct("lang", "weight")).alias("weights"))
-            .orderBy(F.desc("highest"), "trigram")
-            .limit(min(MAX_TRIGRAMS, MAX_WEIGHTS // max(totals.count(), 1)))
-        )
-        return cls(vocabulary.select("trigram", F.inline("weights")))
+        slots = counts.groupBy("lang", _slots(F.col("trigram"), totals.count()).alias("slot"))
+        weighed = lookup(slots.agg(F.sum("seen").alias("seen")), totals, "lang")
+        return cls(weighed.select("slot", "lang", weight.alias("weight")))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LanguageDetector:
@@ -88,13 +83,13 @@ class LanguageDetector:
     @cached_property
     def _table(self) -> Broadcast:
         profile = self.profile.toArrow()
-        trigrams, columns = np.unique(profile["trigram"].to_numpy(), return_inverse=True)
+        slots, columns = np.unique(profile["slot"].to_numpy(), return_inverse=True)
         languages, rows = np.unique(profile["lang"].to_numpy(), return_inverse=True)
-        if len(trigrams) * len(languages) > MAX_WEIGHTS:
+        if len(slots) * len(languages) > MAX_WEIGHTS:
             raise ValueError(f"the profile is too large to broadcast; fit() keeps it within {MAX_WEIGHTS} weights")
-        weights = np.zeros((len(languages), len(trigrams)), np.int32)
+        weights = np.zeros((len(languages), len(slots)), np.int32)
         weights[rows, columns] = profile["weight"].to_numpy()
-        return self.profile.sparkSession.sparkContext.broadcast((pd.Index(trigrams), languages.tolist(), weights))
+        return self.profile.sparkSession.sparkContext.broadcast((pd.Index(slots), languages.tolist(), weights))
 
 
 def holdout_predictions(documents: DataFrame, is_held_out: Column) -> DataFrame:
@@ -104,6 +99,10 @@ def holdout_predictions(documents: DataFrame, is_held_out: Column) -> DataFrame:
     return held_out.withColumn("predicted_lang", detector.language("text"))
 
 
+def _slots(trigrams: Column | np.ndarray, languages: int) -> Column | np.ndarray:
+    return trigrams % _PRIME * _MULTIPLIER % _PRIME % (MAX_WEIGHTS // max(languages, 1))
+
+
 def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for lang in pc.unique(batch["lang"]):
@@ -115,9 +114,9 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield from pa.table(columns).to_batches()
 
 
-def _classify(texts: pa.Array, vocabulary: pd.Index, languages: list[str], weights: np.ndarray) -> pa.Array:
+def _classify(texts: pa.Array, used_slots: pd.Index, languages: list[str], weights: np.ndarray) -> pa.Array:
     trigrams, letters = letter_trigrams(texts)
-    columns = vocabulary.get_indexer(trigrams)
+    columns = used_slots.get_indexer(_slots(trigrams, len(languages)))
     found = np.flatnonzero(columns >= 0)
     starts = np.searchsorted(found, np.cumsum(letters) - letters)
     known = np.diff(starts, append=len(found))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triptych.functions.metrics import error_measures
-from triptych.functions.numeric import views_from_log
+from triptych.functions.numeric import log_views, views_from_log
 from triptych.operators.ridge import LinearModel, Moments, fit_ridge
 from triptych.posts.features import LANGUAGE, NUMERIC_FEATURES, build_feature_tables
 from triptych.posts.language import LanguageDetector
@@ -17,7 +17,7 @@ from triptych.posts.loading import POST_KEY, TARGET, PostFolders, in_split
 from triptych.session import small_frame
 from triptych.sources.orc import read_orc
 from triptych.sources.scratch import materialize
-from triptych.sources.versions import publish, read_published
+from triptych.sources.versions import publish, read_published, read_published_or_plain
 
 DEFAULT_PENALTY = 1.0
 LANGUAGE_CODE = "post_lang_code"
@@ -125,6 +125,25 @@ def score_with_saved_model(features: DataFrame, test_posts: DataFrame, model_fol
     return publish(predictions, output)
 
 
+def exported_prediction_errors(export: str, test_posts: DataFrame, true_views: DataFrame) -> DataFrame:
+    """Score a written file of log-scale predictions against the ``(id, views)`` counted later; nothing is fitted.
+
+    One row: ``num_predictions``, ``num_scored`` (posts with 0 views or more), ``unknown_ids`` (views without a
+    prediction) and the five error measures. Raises unless every test post has exactly one prediction.
+    """
+    exported = read_published_or_plain(test_posts.sparkSession, export)
+    column = "prediction" if "prediction" in exported.columns else "views"
+    predictions = exported.selectExpr("id", f"{column} AS prediction")
+    check_one_prediction_each(predictions, test_posts)
+    targets = true_views.groupBy("id").agg(F.max(F.when(F.col("views") >= 0, log_views("views"))).alias(TARGET))
+    return predictions.join(targets, "id", "full").agg(
+        F.count("prediction").alias("num_predictions"),
+        F.expr(f"count(prediction, {TARGET}) AS num_scored"),
+        F.expr("count_if(prediction IS NULL) AS unknown_ids"),
+        *error_measures(TARGET, "prediction"),
+    )
+
+
 def _with_language_code(features: DataFrame, languages: tuple[str, ...]) -> DataFrame:
     position = F.array_position(F.lit(list(languages)).cast("array<string>"), F.col(LANGUAGE))
     return features.withColumn(LANGUAGE_CODE, F.when(position > 0, position - 1).otherwise(len(languages)))

@@ -23,8 +23,8 @@ PROBLEMS = {
 def validate_posts(posts: DataFrame, channels: DataFrame, quarantine: str) -> DataFrame:
     """Count rows, distinct posts and posts with each of the ``PROBLEMS`` per split.
 
-    Failing and repeated posts go to the quarantine folder, without their text but with their number of ``copies``
-    and their ``reasons``.
+    Failing and repeated posts go to the quarantine folder with their text, their number of ``copies`` and their
+    ``reasons``, so that they can be repaired from there.
     """
     facts = (*POST_KEY, "channel_id", "datetime", "views")
     distinct = posts.groupBy(*facts).agg(F.count("*").alias("copies"))
@@ -34,7 +34,9 @@ def validate_posts(posts: DataFrame, channels: DataFrame, quarantine: str) -> Da
     conditions = {**PROBLEMS, "repeated": "copies > 1"}
     reasons = ", ".join(f"CASE WHEN {condition} THEN '{name}' END" for name, condition in conditions.items())
     checked = materialize(described.selectExpr(*facts, "copies", f"array_compact(array({reasons})) AS reasons"))
-    publish(checked.where("size(reasons) > 0"), quarantine)
+    failing = checked.where("size(reasons) > 0")
+    texts = lookup(posts.select(*POST_KEY, "text"), failing.select(*POST_KEY), POST_KEY, "left_semi")
+    publish(failing.join(texts.dropDuplicates(list(POST_KEY)), list(POST_KEY), "left"), quarantine)
     return checked.groupBy("split").agg(
         F.sum("copies").alias("num_rows"),
         F.count("*").alias("num_posts"),
