@@ -1,6 +1,7 @@
 """Exact and approximate neighbour search over several tiles, and the reports built on it."""
 
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -8,8 +9,7 @@ import pytest
 from tests import awkward, brute_force
 from tests.support import assert_same_rows, executed_plan, rows_of, run_sql
 from triptych.functions.distances import Search
-from triptych.operators import neighbors
-from triptych.operators.approximate import approximate_neighbors
+from triptych.operators import approximate, neighbors, tiles
 from triptych.operators.tiles import Grid
 from triptych.plans import vectors as queries
 from triptych.plans.tables import read_table
@@ -44,6 +44,7 @@ def test_one_vector_or_none(spark):
     assert rows_of(retrieval.retrieval_accuracy(none)) == [(1, 0, 0, None), (5, 0, 0, None)]
     assert rows_of(retrieval.threshold_rates(none, [1])) == [(1.0, 0, 0, None, None)]
     assert retrieval.identify(one, none).isEmpty()
+    assert all(approximate.approximate_neighbors(vectors, Search(3)).isEmpty() for vectors in (one, none))
 
 
 @pytest.mark.parametrize("search", [Search(10), Search(5, by_label=True), Search(3, by_label=True, metric="cosine")])
@@ -54,6 +55,19 @@ def test_search_over_many_tiles_is_exact(spark, like_a_cluster, search):
     assert_same_rows(matches.select("query_id", "place", "neighbor_id", "neighbor_label", "dist"), expected)
 
 
+def test_a_self_search_meets_every_pair_of_blocks_once(spark, monkeypatch):
+    run, counts = tiles._run, []
+
+    def count_tiles(tiled, *arguments):
+        counts.append((tiled.select("tile").distinct().count(), tiled.count()))
+        return run(tiled, *arguments)
+
+    monkeypatch.setattr(tiles, "_run", count_tiles)
+    vectors = small_frame(spark, POINTS, SCHEMA)
+    neighbors.nearest_neighbors(vectors, vectors, Search(3), block_rows=18)
+    assert counts == [(5 * 6 // 2, 5 * len(POINTS))]
+
+
 def test_search_joins_no_pairs(spark):
     vectors = small_frame(spark, POINTS, SCHEMA)
     plan = executed_plan(neighbors.nearest_neighbors(vectors, vectors, Search(3), block_rows=50))
@@ -100,13 +114,15 @@ def test_neighbor_table_grows_and_ignores_a_repeat(spark, tmp_path):
     assert rows_of(merged.select("merge_action").distinct()) == [("unchanged",)]
 
 
-@pytest.mark.parametrize("copies", [0, 1_000])
-def test_approximate_search_reaches_its_recall(spark, copies):
+@pytest.mark.parametrize(("copies", "level_centroids"), [(0, 2_048), (1_000, 2_048), (0, 20)])
+def test_approximate_search_reaches_its_recall(spark, monkeypatch, copies, level_centroids):
+    monkeypatch.setattr(approximate, "LEVEL_CENTROIDS", level_centroids)
+    monkeypatch.setattr(approximate, "BLOCK_ROWS", 1_200)
     generator = np.random.default_rng(0)
     points = (generator.normal(size=(150, 12)).repeat(20, axis=0) + generator.normal(0, 0.5, (3_000, 12))).astype("f")
     points[generator.permutation(3_000)[:copies]] = points[0]
     vectors = small_frame(spark, [(row, 0, point.tolist()) for row, point in enumerate(points)], SCHEMA)
-    found = approximate_neighbors(vectors, Search(10), recall=0.9, cell_rows=64).toPandas()
+    found = approximate.approximate_neighbors(vectors, Search(10), probes=4).toPandas()
 
     distances = np.array([np.linalg.norm(points - point.astype(float), axis=1) for point in points])
     tenth = np.sort(distances, axis=1)[:, 10]
@@ -116,16 +132,18 @@ def test_approximate_search_reaches_its_recall(spark, copies):
     assert 0.88 <= (found.dist <= tenth[found.query_id] * (1 + 1e-9)).mean() < 1
 
 
-def test_approximate_accuracy_is_close_to_the_exact_one(spark, sample_dir):
-    vectors = read_table(spark, sample_dir, "image_embeddings")
-    estimated = rows_of(retrieval.approximate_accuracy(vectors, cell_rows=40))
+def test_approximate_accuracy_is_close_to_the_exact_one_on_a_third_of_the_pairs(spark, sample_dir):
+    vectors = read_table(spark, str(Path(sample_dir).with_name("sf0.1")), "image_embeddings").where("split = 'train'")
+    index = approximate.CellIndex.build(vectors, Search(5, by_label=True))
+    assert index.compared_pairs() < vectors.count() ** 2 / 3
+    estimated = rows_of(retrieval.approximate_accuracy(vectors))
     measured = rows_of(retrieval.retrieval_accuracy(vectors))
     for (*counts, _, estimate), (*exact_counts, _, exact) in zip(estimated, measured, strict=True):
         assert counts == exact_counts
         assert estimate == pytest.approx(exact, abs=0.015)
 
 
-def test_small_collections_are_searched_exactly(spark, awkward_dir):
+def test_the_index_loses_nothing_where_every_cell_is_probed(spark, awkward_dir):
     exact = brute_force.neighbors(POINTS, POINTS, 10)
     expected = [(query, place, other, dist) for query, place, other, _, dist in exact]
     assert_same_rows(queries.approx_nearest_neighbors(spark, awkward_dir), expected)

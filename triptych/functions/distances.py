@@ -26,11 +26,12 @@ _TOLERANCE = 1e-9
 
 @dataclass(frozen=True)
 class Block:
-    """Vectors with their ids and labels."""
+    """Vectors with their ids and labels, and with a row of ``cells`` each if they come from an index."""
 
     ids: np.ndarray
     labels: np.ndarray
     vectors: np.ndarray
+    cells: np.ndarray | None = None
 
     @classmethod
     def of(cls, rows: pa.Table | pa.RecordBatch) -> Block:
@@ -38,13 +39,15 @@ class Block:
         vectors = to_matrix(rows["embedding"])
         if rows["vec_id"].null_count or rows["label"].null_count or not np.isfinite(vectors).all():
             raise ValueError("every vector needs an id, a label and finite values")
-        return cls(rows["vec_id"].to_numpy(), rows["label"].to_numpy(), vectors)
+        cells = to_matrix(rows["cells"]) if "cells" in rows.column_names else None
+        return cls(rows["vec_id"].to_numpy(), rows["label"].to_numpy(), vectors, cells)
 
     def __len__(self) -> int:
         return len(self.ids)
 
     def __getitem__(self, index: slice | np.ndarray) -> Block:
-        return Block(self.ids[index], self.labels[index], self.vectors[index])
+        cells = None if self.cells is None else self.cells[index]
+        return Block(self.ids[index], self.labels[index], self.vectors[index], cells)
 
 
 @dataclass(frozen=True)

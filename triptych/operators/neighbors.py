@@ -7,21 +7,22 @@ arithmetic on every pair, which is spread over :mod:`tiles <triptych.operators.t
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triptych.functions.distances import Block, Search, all_distances, count_within, nearest
+from triptych.functions.distances import Block, Search, all_distances, count_within, measure, nearest
 from triptych.operators.ranking import top_per_group
-from triptych.operators.tiles import BLOCK_ROWS, Grid, compare_tiles, compare_unordered
+from triptych.operators.tiles import BLOCK_ROWS, Comparison, Grid, compare_tiles, compare_unordered
 from triptych.session import small_frame
 
 # A tile of the distance matrix returns all its pairs, so its blocks are smaller.
-MATRIX_BLOCK_ROWS = 1_024
+MATRIX_BLOCK_ROWS = 512
+MATCH_SCHEMA = "query_id bigint, query_label bigint, neighbor_id bigint, neighbor_label bigint, dist double"
 
-_MATCH_SCHEMA = "query_id bigint, query_label bigint, neighbor_id bigint, neighbor_label bigint, dist double"
 _PAIR_COUNTS = ("same_accepted", "other_accepted", "same_pairs", "other_pairs")
 
 
@@ -31,52 +32,53 @@ def nearest_neighbors(
     """The matches of every query, leaving out a corpus vector with the query's own id.
 
     Columns: ``query_id``, ``query_label``, ``neighbor_id``, ``neighbor_label``, ``dist`` and ``place`` from 1.
+    If ``corpus`` is the very frame ``queries``, two blocks meet only once, and that tile serves both of them.
     """
-    num_queries = queries.count()
-    corpus_size = num_queries if corpus is queries else corpus.count()
-    grid = Grid.covering(num_queries, corpus_size, block_rows, queries.sparkSession.sparkContext.defaultParallelism)
-    placed = grid.place(queries, is_query=True, is_corpus=corpus is queries)
-    if corpus is not queries:
-        placed = placed.union(grid.place(corpus, is_query=False, is_corpus=True))
-    return nearest_on_grids(placed, grid.tiles, search)
-
-
-def nearest_on_grids(placed: DataFrame, tasks: int, search: Search) -> DataFrame:
-    """:func:`nearest_neighbors` among the vectors that share a grid. A tile emits at most ``k`` rows per query."""
-
-    def best_in_tile(left: Block, right: Block) -> pa.Table:
-        rows, columns, distances = nearest(left, right, search)
-        return pa.table(
-            {
-                "query_id": left.ids[rows],
-                "query_label": left.labels[rows],
-                "neighbor_id": right.ids[columns],
-                "neighbor_label": right.labels[columns],
-                "dist": distances,
-            }
-        )
-
-    candidates = compare_tiles(placed, tasks, best_in_tile, _MATCH_SCHEMA).repartition("query_id")
+    if corpus is queries:
+        return best_matches(compare_unordered(queries, block_rows, partial(_both_ways, search), MATCH_SCHEMA), search)
+    return best_matches(_across(queries, corpus, partial(_one_way, search), block_rows), search)
+
+
+def nearest_with_new(stored: DataFrame, new: DataFrame, search: Search, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """The matches of ``stored`` vectors among the ``new`` ones, and of new vectors among all. No tile runs twice."""
+    compare = partial(_both_ways, search)
+    among_new = compare_unordered(new, block_rows, compare, MATCH_SCHEMA)
+    return best_matches(_across(new, stored, compare, block_rows).union(among_new), search)
+
+
+def match_table(queries: Block, corpus: Block, rows: np.ndarray, columns: np.ndarray, dist: np.ndarray) -> pa.Table:
+    """Inside a tile: the pairs ``(queries[rows], corpus[columns])`` in the form of ``MATCH_SCHEMA``."""
+    return pa.table(
+        {
+            "query_id": queries.ids[rows],
+            "query_label": queries.labels[rows],
+            "neighbor_id": corpus.ids[columns],
+            "neighbor_label": corpus.labels[columns],
+            "dist": dist,
+        }
+    )
+
+
+def best_matches(candidates: DataFrame, search: Search) -> DataFrame:
+    """Merge the at most ``k`` matches that each tile found for a query."""
     nearest_first = ["dist", "neighbor_id"]
     distinct = ["query_id", "neighbor_label" if search.by_label else "neighbor_id"]
-    best_of_each = top_per_group(candidates, distinct, nearest_first, 1).drop("place")
+    best_of_each = top_per_group(candidates.repartition("query_id"), distinct, nearest_first, 1).drop("place")
     return top_per_group(best_of_each, ["query_id"], nearest_first, search.k)
 
 
 def distance_matrix(vectors: DataFrame, block_rows: int = MATRIX_BLOCK_ROWS) -> DataFrame:
     """``(query_id, neighbor_id, dist)`` for every ordered pair, each vector with itself included.
 
-    The result is quadratic in size; nothing else in the library depends on it. Each distance is computed once and
-    emitted in both directions, so the matrix is exactly symmetric.
+    The result is quadratic in size. Each distance is measured once from the coordinates and emitted in both
+    directions, so the matrix is exactly symmetric and has the same ties as :func:`nearest_neighbors`.
     """
 
     def both_directions(left: Block, right: Block) -> pa.Table:
-        parts = []
-        for run, distances in all_distances(left, right):
-            rows, columns = np.nonzero((run.ids[:, None] <= right.ids) | (left is not right))
-            first, second, values = run.ids[rows], right.ids[columns], distances[rows, columns]
-            apart = first != second
-            parts += [[first, second, values], [second[apart], first[apart], values[apart]]]
+        rows, columns = np.nonzero((left.ids[:, None] <= right.ids) | (left is not right))
+        first, second, values = left.ids[rows], right.ids[columns], measure(left.vectors, right.vectors, rows, columns)
+        apart = first != second
+        parts = [first, second, values], [second[apart], first[apart], values[apart]]
         return pa.concat_tables(pa.table(part, ["query_id", "neighbor_id", "dist"]) for part in parts)
 
     return compare_unordered(vectors, block_rows, both_directions, "query_id bigint, neighbor_id bigint, dist double")
@@ -103,3 +105,19 @@ def pair_counts(vectors: DataFrame, thresholds: Sequence[float], block_rows: int
     zeros = small_frame(vectors.sparkSession, [(cut, 0, 0, 0, 0) for cut in cuts.tolist()], schema)
     counts = compare_unordered(vectors, block_rows, count_in_tile, schema).unionByName(zeros)
     return counts.groupBy("threshold").agg(*(F.sum(name).alias(name) for name in _PAIR_COUNTS))
+
+
+def _across(queries: DataFrame, corpus: DataFrame, compare: Comparison, block_rows: int) -> DataFrame:
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    grid = Grid.covering(queries.count(), corpus.count(), block_rows, cores)
+    sides = grid.place(queries, is_query=True, is_corpus=False), grid.place(corpus, is_query=False, is_corpus=True)
+    return compare_tiles(sides[0].union(sides[1]), grid.tiles, compare, MATCH_SCHEMA)
+
+
+def _one_way(search: Search, left: Block, right: Block) -> pa.Table:
+    return match_table(left, right, *nearest(left, right, search))
+
+
+def _both_ways(search: Search, left: Block, right: Block) -> pa.Table:
+    directions = [(left, right)] if left is right else [(left, right), (right, left)]
+    return pa.concat_tables(_one_way(search, *sides) for sides in directions)

@@ -51,6 +51,13 @@ def retrieval_accuracy(spark: SparkSession, data_dir: str, ns: Sequence[int] = D
     return retrieval.retrieval_accuracy(_vectors(spark, data_dir, "val"), ns)
 
 
+def stored_distance_accuracy(spark: SparkSession, data_dir: str, ns: Sequence[int] = DEFAULT_NS) -> DataFrame:
+    """Store the validation distances and labels, then give the identity accuracy from those tables alone."""
+    folder = new_folder(spark, "distances")
+    retrieval.store_distances(_vectors(spark, data_dir, "val"), folder)
+    return retrieval.stored_distance_accuracy(spark, folder, ns)
+
+
 def cosine_retrieval_accuracy(spark: SparkSession, data_dir: str, ns: Sequence[int] = DEFAULT_NS) -> DataFrame:
     """Leave-one-out identity accuracy of the validation vectors by cosine similarity."""
     return retrieval.retrieval_accuracy(_vectors(spark, data_dir, "val"), ns, "cosine")
@@ -85,9 +92,9 @@ def identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return retrieval.identity_groups(_vectors(spark, data_dir, "val"))
 
 
-def approx_nearest_neighbors(spark: SparkSession, data_dir: str, k: int = 10, tolerance: float = 1.05) -> DataFrame:
+def approx_nearest_neighbors(spark: SparkSession, data_dir: str, k: int = 10, probes: int = 32) -> DataFrame:
     """About the nearest other vectors of every vector, without comparing all pairs."""
-    matches = approximate_neighbors(_vectors(spark, data_dir), Search(k), tolerance=tolerance)
+    matches = approximate_neighbors(_vectors(spark, data_dir), Search(k), probes=probes)
     return matches.select("query_id", "place", "neighbor_id", "dist")
 
 
@@ -101,10 +108,12 @@ def approx_retrieval_accuracy(spark: SparkSession, data_dir: str, ns: Sequence[i
     return estimates.where("num_vectors > 0").select("split", "n", "num_vectors", "accuracy")
 
 
-def sample_triplets(spark: SparkSession, data_dir: str, seed: int = 0, epoch: int = 1) -> DataFrame:
-    """One random triplet per eligible vector, with the labels of its three vectors."""
-    vectors = _vectors(spark, data_dir)
-    delivered = triplets.with_vectors(triplets.sample_triplets(vectors, seed, epoch), vectors)
+def sample_triplets(
+    spark: SparkSession, data_dir: str, seed: int = 0, epoch: int = 1, output: str | None = None
+) -> DataFrame:
+    """One random triplet per eligible vector, written with its three vectors; returns its ids and labels."""
+    output = output or new_folder(spark, "triplets")
+    delivered = triplets.deliver_triplets(_vectors(spark, data_dir), output, seed, epoch)
     return delivered.select("anchor_id", "split", "positive_id", "negative_id", *(f"{r}_label" for r in triplets.ROLES))
 
 

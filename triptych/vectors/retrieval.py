@@ -8,16 +8,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triptych.functions.distances import Search
 from triptych.functions.metrics import is_top_n_hit
-from triptych.operators.approximate import CELL_ROWS, approximate_neighbors
+from triptych.operators.approximate import approximate_neighbors
 from triptych.operators.components import connected_components
 from triptych.operators.joins import lookup
-from triptych.operators.neighbors import nearest_neighbors, pair_counts
+from triptych.operators.neighbors import distance_matrix, nearest_neighbors, pair_counts
+from triptych.operators.ranking import top_per_group
 from triptych.sources.scratch import materialize
+from triptych.sources.versions import publish, read_published
 
 DEFAULT_NS = (1, 5)
 
@@ -44,14 +46,30 @@ def retrieval_accuracy(vectors: DataFrame, ns: Sequence[int] = DEFAULT_NS, metri
     return top_n_accuracy(predicted_labels(vectors, max(ns), metric), ns)
 
 
-def approximate_accuracy(
-    vectors: DataFrame, ns: Sequence[int] = DEFAULT_NS, recall: float = 0.985, cell_rows: int = CELL_ROWS
-) -> DataFrame:
-    """:func:`retrieval_accuracy` of all vectors from a search that finds the share ``recall`` of the true matches."""
-    matches = approximate_neighbors(vectors, Search(max(ns), by_label=True), recall, cell_rows=cell_rows)
+def approximate_accuracy(vectors: DataFrame, ns: Sequence[int] = DEFAULT_NS, probes: int | None = None) -> DataFrame:
+    """:func:`retrieval_accuracy` of all vectors from an indexed search."""
+    matches = approximate_neighbors(vectors, Search(max(ns), by_label=True), probes=probes)
     return top_n_accuracy(_label_lists(vectors, matches), ns)
 
 
+def store_distances(vectors: DataFrame, folder: str) -> None:
+    """Publish the ``labels`` of the vectors and all their ``distances`` under ``folder``."""
+    publish(vectors.select("vec_id", "label"), f"{folder}/labels")
+    publish(distance_matrix(vectors), f"{folder}/distances")
+
+
+def stored_distance_accuracy(spark: SparkSession, folder: str, ns: Sequence[int] = DEFAULT_NS) -> DataFrame:
+    """:func:`retrieval_accuracy` and ``num_distances`` from what :func:`store_distances` wrote, without any vector."""
+    labels, distances = (read_published(spark, f"{folder}/{name}") for name in ("labels", "distances"))
+    neighbors = labels.toDF("neighbor_id", "neighbor_label")
+    others = lookup(distances.where("query_id != neighbor_id"), neighbors, "neighbor_id", "inner")
+    nearest_first = ["dist", "neighbor_id"]
+    per_label = top_per_group(others, ["query_id", "neighbor_label"], nearest_first, 1).drop("place")
+    matches = top_per_group(per_label, ["query_id"], nearest_first, max(ns))
+    accuracies = top_n_accuracy(_label_lists(labels, matches), ns)
+    return accuracies.selectExpr("n", "num_vectors", f"{distances.count()}L AS num_distances", "hits", "accuracy")
+
+
 def accuracy_per_label(vectors: DataFrame, ns: Sequence[int] = DEFAULT_NS) -> DataFrame:
     """Per label: its vectors, their hits at each ``n``, and the other label most often predicted first for them."""
     hits = {f"hits_{n}": F.count_if(is_top_n_hit("label", "predicted_labels", n)) for n in ns}
