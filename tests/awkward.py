@@ -91,7 +91,8 @@ def pictures():
     generator = np.random.default_rng(4)
     shapes = [(6, 5, 3)] * 6 + [(1, 2, 3), (3, 9, 1), (7, 4, 4), (5, 5, 2)]
     named = {f"{number}.png": generator.integers(0, 256, shape, np.uint8) for number, shape in enumerate(shapes)}
-    return named | {'a b+c%20,"d".png': named["0.png"], "unlisted.png": named["1.png"]}
+    hidden = {"_DSC1.png": named["2.png"], ".b.png": named["3.png"]}
+    return named | {'a b+c%20,"d".png': named["0.png"], "unlisted.png": named["1.png"]} | hidden
 
 
 def image_files():

@@ -64,8 +64,8 @@ def test_post_jobs(spark, run, awkward_dir, tmp_path):
 
 def test_image_jobs(spark, run, tmp_path):
     awkward.write_collection(tmp_path / "collection", has_ids=False)
-    run("embed-images", "--number-lines", collection=tmp_path / "collection", output=tmp_path / "frozen")
-    run("finetune", vectors=tmp_path / "frozen/vectors", output=tmp_path / "run", epochs=1)
+    run("embed-images", collection=tmp_path / "collection", output=tmp_path / "frozen")
+    run("finetune", vectors=tmp_path / "frozen/vectors", output=tmp_path / "run", epochs=1, batches_per_step=1)
     run("project", vectors=tmp_path / "frozen/vectors", weights=tmp_path / "run/best", output=tmp_path / "tuned")
     tuned = read_published(spark, str(tmp_path / "tuned"))
     assert rows_of(tuned.selectExpr("size(embedding)").distinct()) == [(512,)]

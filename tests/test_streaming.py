@@ -1,13 +1,15 @@
 """Streams reach the batch results whatever the arrival order, across restarts and replayed batches."""
 
+import os
 import random
+import time
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import PythonException, StreamingQueryException
 
 from tests import awkward, brute_force
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, executed_plan, run_sql
 from triptych.films.catalog import ParquetDumps
 from triptych.films.dumps import DUMPS, title_genres
 from triptych.images.models import GridMeans
@@ -17,6 +19,7 @@ from triptych.plans.tables import read_table
 from triptych.posts.features import NUMERIC_FEATURES
 from triptych.posts.model import ViewModel
 from triptych.sources.versions import VersionedFolder
+from triptych.streaming.fixed import fixed_side
 from triptych.streaming.images import ImageEmbeddings
 from triptych.streaming.pace import Pace
 from triptych.streaming.posts import ChannelDailyPosts, PostCadence, ViewScoring
@@ -31,9 +34,17 @@ def inbox(tmp_path):
     return tmp_path / "inbox"
 
 
+def backfill(land, part, inbox):
+    """Lands a delivery whose files are dated 30 days before those that have arrived."""
+    arrived = set(inbox.iterdir())
+    land(part)
+    for path in set(inbox.iterdir()) - arrived:
+        os.utime(path, (time.time() - 30 * 86_400,) * 2)
+
+
 @pytest.fixture
-def run_with_a_crash(monkeypatch):
-    """Lands three deliveries. The second batch crashes right after its first write, so it is replayed."""
+def run_with_a_crash(monkeypatch, inbox):
+    """Lands three deliveries. The second batch crashes after its first write and is replayed; the third is old."""
 
     def run(land, start):
         land(0)
@@ -48,7 +59,7 @@ def run_with_a_crash(monkeypatch):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
             patch.setattr(VersionedFolder, "write", write_then_crash)
             start().awaitTermination()
-        land(2)
+        backfill(land, 2, inbox)
         start().awaitTermination()
 
     return run
@@ -103,23 +114,43 @@ def test_view_scoring(spark, awkward_dir, tmp_path, inbox, run_with_a_crash):
     assert_same_rows(job.read(), zip(test.id, test[list(NUMERIC_FEATURES)].to_numpy(float) @ weights - 2))
 
 
+def test_the_fixed_side_of_a_join_is_not_shuffled_again(spark, like_a_cluster):
+    fixed = fixed_side(spark.range(100).selectExpr("string(id) AS key", "id"), "key")
+    joined = spark.range(5).selectExpr("string(id * 30) AS key").join(fixed, "key")
+    assert_same_rows(joined.select("id"), [(0,), (30,), (60,), (90,)])
+    assert executed_plan(joined).count("Exchange") == 1
+
+
+def test_packed_image_embeddings(spark, awkward_dir, tmp_path, inbox, run_with_a_crash):
+    job, listed = ImageEmbeddings(spark, str(tmp_path / "output")), read_table(spark, awkward_dir, "image_manifest")
+    assert job.read().isEmpty()
+    land = shuffled_deliveries(f"{awkward_dir}/image_files.parquet", inbox)
+    run_with_a_crash(land, lambda: job.start_packed(str(inbox), listed, GridMeans(), ONE_FILE))
+    assert_same_rows(job.read(), embedded_images(), 1e-7)
+
+
 def test_image_embeddings(spark, awkward_dir, tmp_path, inbox):
     job, listed = ImageEmbeddings(spark, str(tmp_path / "output")), read_table(spark, awkward_dir, "image_manifest")
 
     def broken_model(images):
         raise InterruptedError
 
-    for part in range(2):
+    def land(part):
         for name, content in awkward.image_files()[part::2]:
             (inbox / name).write_bytes(content or b"")
-        with pytest.raises(StreamingQueryException):
+
+    for deliver in (lambda: land(0), lambda: backfill(land, 1, inbox)):
+        deliver()
+        with pytest.raises((StreamingQueryException, PythonException), match="InterruptedError"):
             job.start(str(inbox), listed, broken_model, Pace(max_files=5)).awaitTermination()
         job.start(str(inbox), listed, GridMeans(), Pace(max_files=5)).awaitTermination()
+    assert_same_rows(job.read(), embedded_images(), 1e-7)
+
 
+def embedded_images():
     pictures = awkward.pictures()
-    expected = [
+    return [
         (sample_id, split, label, brute_force.grid_means(pictures[name]))
         for sample_id, split, name, label in awkward.image_manifest()
         if name in pictures and label is not None
     ]
-    assert_same_rows(job.read(), expected, 1e-7)

@@ -21,5 +21,5 @@ def image_tensors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embed_packed_images(spark: SparkSession, data_dir: str, model: FrozenModel = GridMeans()) -> DataFrame:
     """A frozen model's vector for every labelled, decodable image, straight from the table of files."""
-    image_files = use_all_cores(read_table(spark, data_dir, "image_files"))
-    return embed_files(read_table(spark, data_dir, "image_manifest"), image_files, model)
+    listed, image_files = (read_table(spark, data_dir, name) for name in ("image_manifest", "image_files"))
+    return embed_files(listed, image_files, model)

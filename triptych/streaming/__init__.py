@@ -2,4 +2,5 @@
 
 Each job keeps its checkpoint beside its results in one output folder. Started again on that folder, it continues
 where it stopped without losing or doubling rows. No row is dropped for being late, so there are no watermarks.
+With ``expire``, a job removes those of its own writes since it started that compaction has replaced.
 """

@@ -1,37 +1,81 @@
-"""A vector store that grows as image files land in a folder."""
+"""A vector store that grows as images arrive."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from triptych.images.embedding import embed_files
-from triptych.images.loading import file_name
+from triptych.images.embedding import SAMPLE_COLUMNS, embed_files, vectors_by
+from triptych.images.loading import file_name, load_listed_images
 from triptych.images.models import FrozenModel
-from triptych.session import session_with
+from triptych.session import session_with, small_frame
+from triptych.sources.keyed import KeyedTable
+from triptych.sources.scratch import materialize, scratch_scope
+from triptych.streaming.fixed import fixed_side
 from triptych.streaming.pace import Pace
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _STORE_SCHEMA = "sample_id bigint, split string, label bigint, embedding array<float>"
+# Names that Spark's file sources may skip.
+_HIDDEN_NAME = r"^[_.]|\._COPYING_\z"
 
 
 class ImageEmbeddings:
-    """One vector per labelled list entry whose PNG file has arrived and can be decoded."""
+    """One vector per labelled list entry whose file has arrived and can be decoded."""
 
-    def __init__(self, spark: SparkSession, output: str) -> None:
+    def __init__(self, spark: SparkSession, output: str, expire: bool = False) -> None:
         self._spark = spark
         self._output = output
+        self._vectors = KeyedTable(spark, f"{output}/vectors", ["sample_id"], expire=expire)
+
+    def start_packed(self, inbox: str, listed: DataFrame, model: FrozenModel, pace: Pace = Pace()) -> StreamingQuery:
+        """Follow Parquet deliveries of ``(image, content)``. The stream remembers each delivery, not each image."""
+        labelled = _labelled(listed)
+        writer = pace.reader(self._spark).schema("image string, content binary").parquet(inbox).writeStream
+        return pace.start(writer.foreachBatch(partial(self._append, labelled, model)), self._output)
 
     def start(self, image_folder: str, listed: DataFrame, model: FrozenModel, pace: Pace = Pace()) -> StreamingQuery:
-        """Follow an image folder. Files must appear in it complete, as by a rename."""
+        """Follow a folder of single files, which must appear in it complete, as by a rename.
+
+        Spark does not report files with hidden names, such as ``_DSC1.jpg``. Those that are listed are looked for at
+        every start and with every batch.
+        """
+        labelled = _labelled(listed)
+        hidden = materialize(labelled.where(F.col("image").rlike(_HIDDEN_NAME)))
+        self._append_by_name(hidden, image_folder, model)
+
+        def append(images: DataFrame, number: int) -> None:
+            self._append_by_name(hidden, image_folder, model)
+            self._append(labelled, model, images, number)
+
         # Left alone, Spark starts a task per file to look it up, and one per few dozen files to load the model.
         cores = self._spark.sparkContext.defaultParallelism
         source = session_with(self._spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)})
         arrived = pace.reader(source).format("binaryFile").schema(_FILE_SCHEMA).load(image_folder)
         images = arrived.select(file_name("_metadata.file_path").alias("image"), "content").coalesce(cores)
-        writer = embed_files(listed, images, model).writeStream.format("parquet")
-        return pace.start(writer.option("path", f"{self._output}/vectors"), self._output)
+        return pace.start(images.writeStream.foreachBatch(append), self._output)
 
     def read(self) -> DataFrame:
         """The vectors of all finished batches."""
-        return self._spark.read.schema(_STORE_SCHEMA).parquet(f"{self._output}/vectors")
+        return self._vectors.read() if self._vectors.exists() else small_frame(self._spark, [], _STORE_SCHEMA)
+
+    def _append(self, labelled: DataFrame, model: FrozenModel, images: DataFrame, number: int) -> None:
+        with scratch_scope(self._spark):
+            self._vectors.upsert(embed_files(labelled, images, model), f"batch-{number}")
+
+    def _append_by_name(self, wanted: DataFrame, image_folder: str, model: FrozenModel) -> None:
+        if self._vectors.exists():
+            wanted = wanted.join(self._vectors.read_with_superseded(), "sample_id", "left_anti")
+        if wanted.isEmpty():
+            return
+        with scratch_scope(self._spark):
+            found = load_listed_images(wanted, image_folder, vectors_by(model)).where("status = 'ok'")
+            if not found.isEmpty():
+                self._vectors.upsert(found.select(*SAMPLE_COLUMNS, "embedding"))
+
+
+def _labelled(listed: DataFrame) -> DataFrame:
+    return fixed_side(listed.where("label IS NOT NULL AND image IS NOT NULL"), "image")

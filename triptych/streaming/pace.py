@@ -7,6 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+# By default Spark skips a file that is a week older than the newest one, and a backfilled file often is.
+_ANY_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -21,10 +24,11 @@ class Pace:
     max_files: int | None = None
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
-        """A stream reader with the batch limit set."""
+        """A stream reader with the batch limit set, which takes every new file however old its timestamp is."""
+        reader = spark.readStream.option("maxFileAge", _ANY_AGE)
         if self.max_files:
-            return spark.readStream.option("maxFilesPerTrigger", self.max_files)
-        return spark.readStream.option("maxBytesPerTrigger", self.max_bytes)
+            return reader.option("maxFilesPerTrigger", self.max_files)
+        return reader.option("maxBytesPerTrigger", self.max_bytes)
 
     def start(self, writer: DataStreamWriter, output: str) -> StreamingQuery:
         """Start a stream whose checkpoint lies in ``output``."""

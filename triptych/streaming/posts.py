@@ -26,10 +26,10 @@ def read_post_stream(spark: SparkSession, folder: str, split: str, pace: Pace =
 class ChannelDailyPosts:
     """Per channel and calendar day, the number of posts, of posts with a link, and their total views."""
 
-    def __init__(self, spark: SparkSession, output: str) -> None:
+    def __init__(self, spark: SparkSession, output: str, expire: bool = False) -> None:
         self._spark = spark
         self._output = output
-        self._days = KeyedTable(spark, f"{output}/days", ["channel_id", "post_day"])
+        self._days = KeyedTable(spark, f"{output}/days", ["channel_id", "post_day"], expire=expire)
 
     def start(self, posts_folder: str, pace: Pace = Pace()) -> StreamingQuery:
         """Follow a folder of train posts. Every id seen stays in the state store, so RocksDB should back it."""
@@ -56,10 +56,10 @@ class ChannelDailyPosts:
 class PostCadence:
     """The cadence features of every post that has a channel and a date. A late post corrects those after it."""
 
-    def __init__(self, spark: SparkSession, output: str) -> None:
+    def __init__(self, spark: SparkSession, output: str, expire: bool = False) -> None:
         self._spark = spark
         self._output = output
-        self._table = CadenceTable(spark, f"{output}/cadence")
+        self._table = CadenceTable(spark, f"{output}/cadence", expire=expire)
 
     def start(self, posts_folder: str, pace: Pace = Pace()) -> StreamingQuery:
         """Follow a folder of train posts. The table is the state, so no channel has to fit in one state entry."""
@@ -75,11 +75,11 @@ class PostCadence:
 class ViewScoring:
     """A saved model's prediction for every new post. A late post corrects the predictions of those after it."""
 
-    def __init__(self, spark: SparkSession, output: str) -> None:
+    def __init__(self, spark: SparkSession, output: str, expire: bool = False) -> None:
         self._spark = spark
         self._output = output
-        self._history = CadenceTable(spark, f"{output}/history")
-        self._predictions = KeyedTable(spark, f"{output}/predictions", ["id"])
+        self._history = CadenceTable(spark, f"{output}/history", expire=expire)
+        self._predictions = KeyedTable(spark, f"{output}/predictions", ["id"], expire=expire)
 
     def start(
         self,

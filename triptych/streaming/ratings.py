@@ -10,6 +10,7 @@ from triptych.films.dumps import DUMPS, typed_ratings
 from triptych.films.genres import vote_weighted_rating
 from triptych.sources.delimited import Dialect, mark_missing, text_schema
 from triptych.sources.versions import VersionedFolder
+from triptych.streaming.fixed import fixed_side
 from triptych.streaming.pace import Pace
 
 
@@ -32,7 +33,7 @@ class GenreRatings:
         arrived = reader.options(**dialect.options()).csv(ratings_folder)
         ratings = typed_ratings(mark_missing(arrived, dialect.null_marker))
         figures = (
-            ratings.join(genres.where("genre IS NOT NULL"), "tconst")
+            ratings.join(fixed_side(genres.select("tconst", "genre").dropna(), "tconst"), "tconst")
             .groupBy("genre")
             .agg(
                 F.count("*").alias("num_films"),
