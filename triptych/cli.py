@@ -19,7 +19,20 @@ _OPTION_TYPES = {hint: kind for kind in (str, int, float) for hint in (kind, kin
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command and show the first rows of its result."""
-    options = vars(_parser().parse_args(argv))
+    _run(_parser(), argv, spark)
+
+
+def run_query(
+    program: str, queries: Mapping[str, Callable], argv: Sequence[str] | None = None, spark: SparkSession | None = None
+) -> None:
+    """A command line of its own for other queries: run the one that ``argv`` names."""
+    parser = argparse.ArgumentParser(prog=program)
+    _add_queries(parser, queries)
+    _run(parser, argv, spark)
+
+
+def _run(parser: argparse.ArgumentParser, argv: Sequence[str] | None, spark: SparkSession | None) -> None:
+    options = vars(parser.parse_args(argv))
     function, save_to = options.pop("function"), options.pop("save_to", None)
     result = function(spark or build_session(), **options)
     if result is not None:
@@ -30,12 +43,15 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="triptych", description="Spark jobs for films, posts and embeddings.")
     commands = parser.add_subparsers(required=True, metavar="command")
     _add_commands(commands, public_functions(jobs))
-    query = commands.add_parser("query", help="Run a ready-made query on a folder of Parquet tables.")
-    for command in _add_commands(query.add_subparsers(required=True, metavar="name"), READY_MADE):
-        command.add_argument("--save-to", help="folder in which to publish the whole result")
+    _add_queries(commands.add_parser("query", help="Run a ready-made query on a folder of Parquet tables."), READY_MADE)
     return parser
 
 
+def _add_queries(parser: argparse.ArgumentParser, queries: Mapping[str, Callable]) -> None:
+    for command in _add_commands(parser.add_subparsers(required=True, metavar="name"), queries):
+        command.add_argument("--save-to", help="folder in which to publish the whole result")
+
+
 def _add_commands(commands, functions: Mapping[str, Callable]) -> list[argparse.ArgumentParser]:
     added = []
     for name, function in functions.items():
