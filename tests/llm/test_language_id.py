@@ -62,7 +62,8 @@ def test_odd_texts_can_be_learned_and_scored(spark, odd_docs):
 @pytest.mark.parametrize("bound", [{"docs_per_language": 2}, {"sample_bytes": 4}])
 def test_the_sample_is_bounded_per_language(spark, bound):
     docs = small_frame(spark, [(key, letter, "ab"[key % 2]) for key, letter in enumerate("cdefghijkl")], SCHEMA)
-    assert sum(feature.startswith("=") for feature in LanguageModel.fit(docs, **bound).profile["feature"].to_pylist()) == 4
+    features = LanguageModel.fit(docs, **bound).profile["feature"].to_pylist()
+    assert sum(len(feature) == 1 for feature in features) == 4
 
 
 def test_no_rows(spark, model):

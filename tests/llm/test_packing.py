@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from tests.llm import brute_force
 from tests.llm.corpus import documents
 from tests.support import assert_same_rows, rows_of, run_sql
-from triptych.llm import queries
+from triptych.llm import queries, recipe
 from triptych.llm.packing import assemble_sequences, best_fit, pack_documents, pack_tokens, tokenize
 from triptych.session import small_frame
 
@@ -24,7 +24,7 @@ def as_bytes(ids):
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
 def test_every_id_lies_in_one_piece_and_little_is_padding(spark, request, tokenizer_dir, folder):
     folder = request.getfixturevalue(folder)
-    tokenizer = Tokenizer.from_file(f"{tokenizer_dir}/{queries.PACKING_TOKENIZER}")
+    tokenizer = Tokenizer.from_file(f"{tokenizer_dir}/{recipe.PACKING_TOKENIZER}")
     expected = []
     for doc_id, text in run_sql(folder, "SELECT doc_id, text FROM documents").fetchall():
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
@@ -75,4 +75,4 @@ def test_sequences_are_padded_except_at_a_power_of_two(spark):
 
 
 def test_no_rows(spark, tokenizer_dir):
-    assert pack_documents(documents(spark, []), f"{tokenizer_dir}/{queries.PACKING_TOKENIZER}", 2).isEmpty()
+    assert pack_documents(documents(spark, []), f"{tokenizer_dir}/{recipe.PACKING_TOKENIZER}", 2).isEmpty()

@@ -72,8 +72,9 @@ def test_training_equals_the_update_rule_applied_slot_by_slot(spark):
 
 def test_the_number_of_examples_is_bounded(spark):
     docs, given = documents(spark, [(1, "a"), (2, "a")]), labels(spark, [(1, 1), (2, 1)])
-    one = QualityModel.fit(docs, given.limit(1), replace(QualityConfig(), epochs=1))
-    np.testing.assert_array_equal(QualityModel.fit(docs, given, replace(one.config, max_examples=1)).weights, one.weights)
+    one = QualityModel.fit(docs, given.limit(1), QualityConfig(epochs=1))
+    bounded = QualityModel.fit(docs, given, replace(one.config, max_examples=1))
+    np.testing.assert_array_equal(bounded.weights, one.weights)
 
 
 def test_the_whole_text_decides_and_rows_stay_unchanged(spark, model):

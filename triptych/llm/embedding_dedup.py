@@ -55,7 +55,7 @@ def embedding_groups(vectors: DataFrame, min_cosine: float = 0.95, config: Index
 
     Rows are linked if the index brings them together and their cosine, in double precision, is at least
     ``min_cosine``. Equal vectors are always linked, also those of repeated rows. ``n_links`` counts the other rows
-    linked directly, ``component_id`` is the smallest id that links lead to, and ``kept`` tells if that is the row's own.
+    linked directly, ``component_id`` is the smallest id that links lead to, and ``kept`` marks the rows with that id.
 
     Vectors that are null, empty or zero, or that hold a null or non-finite component, link with nothing, nor do
     vectors of different lengths. A null id is kept only if its component has no other id. Other columns are ignored,

@@ -1,44 +1,24 @@
-"""The corpus operators with their production settings, over a folder that holds one ``<table>.parquet`` per table.
+"""The corpus operators with their production settings, each over a whole table of a data folder.
 
-The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality), ``embeddings`` (vec_id, embedding) and
-``pages`` (page_id, url, html). Where SQL can state a result, a ``.sql`` file of the query's name lies beside this one.
+Where SQL can state a result, a ``.sql`` file of the query's name lies beside this one.
 """
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triptych.llm import pieces
+from triptych.llm import pieces, recipe
 from triptych.llm.documents import single_spaced, text_or_empty
 from triptych.llm.embedding_dedup import embedding_groups
 from triptych.llm.exact_dedup import exact_duplicates
 from triptych.llm.language_id import LanguageModel
 from triptych.llm.line_dedup import remove_repeated_lines
-from triptych.llm.packing import pack_documents
 from triptych.llm.piece_model import PieceModel
-from triptych.llm.quality import QualityModel
+from triptych.llm.recipe import in_fold, read_table
 from triptych.llm.simhash import simhash_groups
 from triptych.llm.substring_dedup import remove_repeats
-from triptych.llm.url_filter import ALLOW, BLOCK, judge_urls
-
-SEQUENCE_TOKENS = 4096
-END_OF_DOCUMENT = 2
-PACKING_TOKENIZER = "word_bpe_49k.json"
-PIECE_MODEL = "piece_bpe_32k.model"
-
-# The URL rules as host, path and verdict.
-URL_RULES = (
-    ("org", "/", ALLOW),
-    ("example.org", "/es/", BLOCK),
-    ("example.org", "/en/1", BLOCK),
-    ("com", "/fr/", ALLOW),
-    ("com", "/de/", BLOCK),
-)
-# Words in a host name that mark advertising, adult, gambling, drug and spam sites.
-BLOCKED_HOST_WORDS = ("ads", "adult", "bets", "casino", "pills", "poker", "porn", "spam", "viagra", "xxx")
+from triptych.llm.url_filter import judge_urls
 
 
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,9 +46,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score, from a model that has not seen the labels of the held-out third."""
-    scored = quality_model(spark, data_dir).score(read_table(spark, data_dir, "documents"))
+    scored = recipe.quality_model(spark, data_dir).score(read_table(spark, data_dir, "documents"))
     predicted = (F.col("score") >= 0.5).cast("int")
-    return scored.select("doc_id", _in_fold(1, of=3).alias("held_out"), "score", predicted.alias("predicted"))
+    return scored.select("doc_id", in_fold(1, of=3).alias("held_out"), "score", predicted.alias("predicted"))
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,20 +58,20 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where every piece of every document lies in sequences of 4,096 tokens, with a checksum of its ids."""
-    packed = training_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    packed = recipe.training_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir)
     return packed.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, from a model that has not seen the held-out fifth."""
-    docs = read_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(0, of=5))
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", in_fold(0, of=5))
     model = LanguageModel.fit(docs.where("NOT held_out"))
     return model.identify(docs).select("doc_id", "held_out", "lang_pred", "score")
 
 
 def sentence_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them restores its text."""
-    model = PieceModel.load(_tokenizer_file(tokenizer_dir, PIECE_MODEL))
+    model = PieceModel.load(recipe.tokenizer_path(tokenizer_dir, recipe.PIECE_MODEL))
     encoded = pieces.encode(read_table(spark, data_dir, "documents").select("doc_id", "text"), model)
     restored = pieces.decode("ids", model) == text_or_empty()
     return encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), restored.alias("round_trip"))
@@ -99,31 +79,6 @@ def sentence_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every page's URL is allowed, by a rule or else by the trust and distrust of its host."""
-    rules = spark.range(1, numPartitions=1).select(F.inline(F.array(*(F.struct(*map(F.lit, r)) for r in URL_RULES))))
-    return judge_urls(read_table(spark, data_dir, "pages"), rules.toDF("host", "path", "verdict"), BLOCKED_HOST_WORDS)
-
-
-def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
-    """The quality classifier of the folder's labelled documents, without the held-out third."""
-    labels = read_table(spark, data_dir, "labels").where(~_in_fold(1, of=3)).selectExpr("doc_id", "quality AS label")
-    return QualityModel.fit(read_table(spark, data_dir, "documents"), labels)
-
-
-def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The documents' token ids, cut and placed in training sequences."""
-    tokenizer_file = _tokenizer_file(tokenizer_dir, PACKING_TOKENIZER)
-    return pack_documents(docs, tokenizer_file, END_OF_DOCUMENT, SEQUENCE_TOKENS, by_word=True)
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One whole table of the folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
-def _in_fold(fold: int, of: int) -> Column:
-    """Whether the id's checksum leaves this remainder; false for a null id."""
-    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
-
-
-def _tokenizer_file(folder: str | None, name: str) -> str:
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+    listed = F.array(*(F.struct(*map(F.lit, rule)) for rule in recipe.URL_RULES))
+    rules = spark.range(1, numPartitions=1).select(F.inline(listed)).toDF("host", "path", "verdict")
+    return judge_urls(read_table(spark, data_dir, "pages"), rules, recipe.BLOCKED_HOST_WORDS)

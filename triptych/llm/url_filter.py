@@ -38,7 +38,7 @@ class Propagation:
 def judge_urls(
     pages: DataFrame, rules: DataFrame, blocked_words: Sequence[str] = (), propagation: Propagation = Propagation()
 ) -> DataFrame:
-    """Per row ``(page_id, url, html)``: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``trust``, ``distrust``.
+    """``(page_id, host, path, rule, verdict, trust, distrust)`` for every row ``(page_id, url, html)``.
 
     A rule ``(host, path, verdict)`` fits its host and all subdomains if the URL's path starts with its own. The
     longest rule decides; of equally long ones that with the longer host, and then ``block``. Other pages get the
