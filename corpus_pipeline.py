@@ -12,9 +12,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from triptych.cli import run_query
 from triptych.llm.documents import has_words, restore_row, whole_row
 from triptych.llm.line_dedup import remove_repeated_lines
-from triptych.llm.queries import quality_model, read_table, training_pieces
+from triptych.llm.recipe import quality_model, read_table, training_pieces
 from triptych.llm.simhash import drop_near_duplicates
 from triptych.llm.substring_dedup import remove_repeats
 from triptych.sources.scratch import materialize, scratch_scope
@@ -72,3 +73,7 @@ def _shortened(docs: DataFrame, remove: Callable[[DataFrame], DataFrame]) -> Dat
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         changes["n_chars"] = F.when(is_whole, F.col("row.n_chars")).otherwise(length)
     return restore_row(cut.where(is_whole | has_words(F.col("text"))), **changes)
+
+
+if __name__ == "__main__":
+    run_query("corpus_pipeline", {"run": run})
