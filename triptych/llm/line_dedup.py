@@ -20,6 +20,7 @@ from triptych.operators.joins import lookup
 from triptych.sources.scratch import materialize, scratch_scope
 
 _HASHES_PER_BIN = 4
+_PARITY_WORDS = 32
 # At four bytes per character a shingle is found by its offset, whatever the length of the line.
 _CHARACTERS = "encode(make_valid_utf8(line), 'UTF-32')"
 
@@ -86,7 +87,7 @@ def _first_of_each_group(lines: DataFrame, similarity: LineSimilarity) -> DataFr
     suspects = materialize(lines.join(members.select("line_id").distinct().hint("shuffle_hash"), "line_id"))
     around_pivots = members.where("line_id != pivot").selectExpr("pivot AS source", "line_id AS target")
     stars = union_find(_verified(around_pivots, suspects, similarity))
-    further = _verified(_pairs_across_groups(members, stars), suspects, similarity)
+    further = _verified(_pairs_across_groups(members, stars, suspects, similarity), suspects, similarity)
     merged = union_find(find(find(further, "source", stars), "target", stars))
 
     rooted = find(find(suspects.selectExpr("origin", "line_id AS root"), "root", stars), "root", merged)
@@ -123,31 +124,55 @@ def _shared_buckets(bands: DataFrame) -> DataFrame:
     return lookup(entries, materialize(shared.where("size > 1").drop("size")).hint("shuffle_hash"), "bucket", "inner")
 
 
-def _pairs_across_groups(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pairs of a bucket's lines that have different roots. Its largest group is never joined with itself."""
-    others = members.where("line_id != pivot").selectExpr("bucket", "line_id", "line_id AS root")
-    rooted = materialize(find(others, "root", roots))
-    largest = rooted.groupBy("bucket", "root").count().groupBy("bucket").agg(F.expr("max((count, root)).root AS main"))
-    outside = lookup(rooted, largest, "bucket", "inner").where("root != main")
-    outside = outside.selectExpr("bucket", "main", "line_id AS other_id", "root AS other_root")
-    pairs = lookup(rooted, outside, "bucket", "inner").where("root = main OR root < other_root")
-    return pairs.selectExpr("least(line_id, other_id) AS source", "greatest(line_id, other_id) AS target")
+def _pairs_across_groups(
+    members: DataFrame, roots: DataFrame, lines: DataFrame, similarity: LineSimilarity
+) -> DataFrame:
+    """The pairs of a bucket's lines that have different roots and may be similar.
+
+    The bucket's largest group is never joined with itself. Each bit in which the parities of two lines differ proves
+    a shingle that only one of them has, so the join condition rules out dissimilar pairs before they become rows.
+    """
+    rooted = find(members.where("line_id != pivot").selectExpr("bucket", "line_id", "line_id AS root"), "root", roots)
+    groups = rooted.groupBy("bucket", "root").count().groupBy("bucket")
+    split = groups.agg(F.expr("max((count, root)).root AS main"), F.count("*").alias("groups")).where("groups > 1")
+    mixed = materialize(lookup(rooted, split, "bucket", "inner"))
+    mixed = materialize(mixed.join(_parities(lines.join(mixed, "line_id", "left_semi"), similarity), "line_id"))
+
+    others = (f"{name} AS other_{name}" for name in ("line_id", "root", "size", "parities"))
+    differing = " + ".join(f"bit_count(parities[{word}] ^ other_parities[{word}])" for word in range(_PARITY_WORDS))
+    allowed = f"ceil({(1 - similarity.threshold) / (1 + similarity.threshold)}D * (size + other_size))"
+    return (
+        lookup(mixed, mixed.where("root != main").selectExpr("bucket", *others), "bucket", "inner")
+        .where(f"(root = main OR root < other_root) AND {differing} <= {allowed}")
+        .selectExpr("least(line_id, other_line_id) AS source", "greatest(line_id, other_line_id) AS target")
+    )
+
+
+def _parities(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Per line the ``size`` of its shingle set, and a bitmap in which each of those shingles has flipped one bit."""
+    hashes = lines.selectExpr("line_id", f"explode(array_distinct({_shingle_hashes(similarity)})) AS hash")
+    bits = hashes.selectExpr("line_id", f"pmod(hash >> 6, {_PARITY_WORDS}) AS word", "1L << int(hash & 63) AS bit")
+    words = [F.expr(f"nvl(bit_xor(bit) FILTER (WHERE word = {word}), 0)") for word in range(_PARITY_WORDS)]
+    return bits.groupBy("line_id").agg(F.count("*").alias("size"), F.array(*words).alias("parities"))
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The distinct pairs whose shingle sets reach the threshold."""
-    offsets, shingle = _shingle_offsets(similarity), _shingle(similarity)
-    # Bound to a lambda's variable, the characters are encoded once and not once per shingle.
-    shingles = f"transform(array({_CHARACTERS}), chars -> transform({offsets}, offset -> xxhash64({shingle})))[0]"
     pairs = pairs.distinct()
     for side in ("source", "target"):
         pairs = lookup(pairs, lines.selectExpr(f"line_id AS {side}", f"line AS {side}_line"), side, "inner")
-    sets = f"transform(array(source_line, target_line), line -> {shingles})"
+    sets = f"transform(array(source_line, target_line), line -> {_shingle_hashes(similarity)})"
     jaccard = "size(array_intersect(sets[0], sets[1])) / size(array_union(sets[0], sets[1]))"
     is_similar = f"exists(array({sets}), sets -> {jaccard} >= {similarity.threshold}D)"
     return pairs.where(is_similar).select("source", "target")
 
 
+def _shingle_hashes(similarity: LineSimilarity) -> str:
+    hashes = f"transform({_shingle_offsets(similarity)}, offset -> xxhash64({_shingle(similarity)}))"
+    # Bound to a lambda's variable, the characters are encoded once and not once per shingle.
+    return f"transform(array({_CHARACTERS}), chars -> {hashes})[0]"
+
+
 def _shingle_offsets(similarity: LineSimilarity) -> str:
     return f"sequence(1, greatest(length(chars) - {4 * similarity.shingle_chars - 1}, 1), 4)"
 
