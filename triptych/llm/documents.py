@@ -27,7 +27,8 @@ def single_spaced(text: Column) -> Column:
 
 def has_words(text: Column) -> Column:
     """Whether the text holds anything but white space; false for null."""
-    return F.coalesce(text.rlike(f"[^{SPACES}]"), F.lit(False))
+    # The first character nearly always settles it, without decoding the text for the pattern.
+    return F.coalesce((F.ascii(text) > ord(" ")) | text.rlike(f"[^{SPACES}]"), F.lit(False))
 
 
 def document_key() -> Column:

@@ -10,6 +10,7 @@ with new hashes until the bins are filled (Dahlgaard, Knudsen and Thorup, "Fast
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,16 +50,19 @@ def remove_repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimi
     """
     with scratch_scope(docs.sparkSession) as keep:
         lines = materialize(_distinct_lines(docs))
-        firsts = _first_of_each_group(lines, similarity)
-        kept = keep(firsts.groupBy("origin.key").agg(F.collect_list("origin.line_no").alias("kept")))
+        kept = keep(_kept_lines(lines.select("origin"), _later_in_their_group(lines, similarity)))
 
-    rows = lookup(docs.select(document_key().alias("key"), whole_row()), kept, "key")
+    rows = lookup(docs.select(document_key().alias("key"), whole_row()), kept.hint("shuffle_hash"), "key")
     split = rows.select("row", "kept", F.split("row.text", "\n").alias("lines"))
-    blank = F.array_compact(F.transform("lines", lambda line, number: F.when(~has_words(line), number)))
-    staying = split.withColumn("staying", F.sort_array(F.concat(F.coalesce("kept", F.array()), blank)))
+    bitmap = F.expr("transform(sequence(0, array_size(lines) >> 6), word -> nvl(kept[word], 0))")
+
+    def stays(words: Column, line: Column, number: Column) -> Column:
+        return (F.getbit(words[F.shiftright(number, 6)], number % 64) == 1) | ~has_words(line)
+
+    staying = F.transform(F.array(bitmap), lambda words: F.filter("lines", partial(stays, words)))[0]
     return restore_row(
-        staying,
-        text=F.array_join(F.transform("staying", lambda number: F.get("lines", number)), "\n"),
+        split.withColumn("staying", staying),
+        text=F.array_join("staying", "\n"),
         n_lines=F.expr("nvl(array_size(lines), 0L)"),
         n_removed=F.expr("nvl(array_size(lines) - array_size(staying), 0L)"),
     )
@@ -70,15 +74,24 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
     lines = lines.select("key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     merged = (
         lines.where(has_words(F.col("line")))
-        .groupBy("line")
+        .groupBy(F.xxhash64("line").alias("hash"), "line")
         .agg(F.min(F.struct("key", "line_no")).alias("origin"), F.count("*").alias("copies"))
     )
     line_id = "monotonically_increasing_id() - shiftleft(bigint(log2(copies)), 57) AS line_id"
     return merged.selectExpr(line_id, "line", "origin")
 
 
-def _first_of_each_group(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The ``origin`` of the lines that stay.
+def _kept_lines(origins: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Per document ``key``, a map of 64-bit words with a bit for each of its ``origins`` that is not ``dropped``."""
+    bits = origins.union(dropped).select("origin.*").selectExpr("key.*", "line_no >> 6 AS word", "line_no & 63 AS bit")
+    key = bits.drop("word", "bit").columns
+    words = bits.groupBy(*key, "word").agg(F.expr("bit_xor(1L << bit) AS bits"))
+    per_document = words.groupBy(F.struct(*key).alias("key"))
+    return per_document.agg(F.expr("map_from_entries(collect_list((word, bits))) AS kept"))
+
+
+def _later_in_their_group(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The ``origin`` of the distinct lines that are connected to an earlier one.
 
     A bucket's lines are first compared with its most copied line only, which unites a large group of near copies in
     linear time. Then just the pairs that are still in different groups are compared, so no connection is missed.
@@ -91,8 +104,8 @@ def _first_of_each_group(lines: DataFrame, similarity: LineSimilarity) -> DataFr
     merged = union_find(find(find(further, "source", stars), "target", stars))
 
     rooted = find(find(suspects.selectExpr("origin", "line_id AS root"), "root", stars), "root", merged)
-    alone = lines.join(suspects.select("line_id"), "line_id", "left_anti")
-    return alone.select("origin").union(rooted.groupBy("root").agg(F.min("origin")).drop("root"))
+    firsts = rooted.groupBy("root").agg(F.min("origin").alias("first"))
+    return lookup(rooted, firsts, "root").where("origin != first").select("origin")
 
 
 def _bands(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -162,8 +175,11 @@ def _verified(pairs: DataFrame, lines: DataFrame, similarity: LineSimilarity) ->
     for side in ("source", "target"):
         pairs = lookup(pairs, lines.selectExpr(f"line_id AS {side}", f"line AS {side}_line"), side, "inner")
     sets = f"transform(array(source_line, target_line), line -> {_shingle_hashes(similarity)})"
-    jaccard = "size(array_intersect(sets[0], sets[1])) / size(array_union(sets[0], sets[1]))"
-    is_similar = f"exists(array({sets}), sets -> {jaccard} >= {similarity.threshold}D)"
+    # Repeated shingles can only make the first divisor too large, so most links are certain without the union.
+    divisors = "size(sets[0]) + size(sets[1]) - shared", "size(array_union(sets[0], sets[1]))"
+    is_close = " OR ".join(f"shared / ({divisor}) >= {similarity.threshold}D" for divisor in divisors)
+    shared = "size(array_intersect(sets[0], sets[1]))"
+    is_similar = f"exists(array({sets}), sets -> exists(array({shared}), shared -> {is_close}))"
     return pairs.where(is_similar).select("source", "target")
 
 
