@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from triptych.sources.scratch import materialize
 
 ROWS_PER_SALT = 2_000_000
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -66,8 +67,10 @@ def _with_salts(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple
     """Deal the rows of every hot key over several salts, and repeat those keys in the table for each."""
     counts = rows.groupBy(*keys).agg(F.expr(f"count(*) DIV {ROWS_PER_SALT} + 1 AS _salts"))
     hot = materialize(counts.where("_salts > 1"))
-    dealt, repeated = "pmod(spark_partition_id(), nvl(_salts, 1))", "explode(sequence(0L, nvl(_salts, 1) - 1))"
+    # Joining this list by a shuffle would gather each hot key once more, so that is the way only for a huge list.
+    hot = F.broadcast(hot) if hot.count() <= MAX_BROADCAST_KEYS else hot
+    dealt, repeated = "pmod(_origin, nvl(_salts, 1))", "explode(sequence(0L, nvl(_salts, 1) - 1))"
     return tuple(
-        _join(side, hot, keys, "left").withColumn("_salt", F.expr(salt)).drop("_salts")
-        for side, salt in ((rows, dealt), (table, repeated))
+        _join(side, hot, keys, "left").withColumn("_salt", F.expr(salt)).drop("_salts", "_origin")
+        for side, salt in ((rows.withColumn("_origin", F.spark_partition_id()), dealt), (table, repeated))
     )
