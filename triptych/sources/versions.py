@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 from urllib.parse import quote, unquote
@@ -35,9 +36,21 @@ class VersionedFolder:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self._own_paths: set[str] = set()
+        self._listed: list[Version] | None = None
+
+    @contextmanager
+    def listed_once(self) -> Iterator[None]:
+        """Inside the block the markers are not listed again, which is safe for the folder's one writer."""
+        outer, self._listed = self._listed, self.versions()
+        try:
+            yield
+        finally:
+            self._listed = None if outer is None else self._listed
 
     def versions(self) -> list[Version]:
         """All finished writes, oldest first."""
+        if self._listed is not None:
+            return list(self._listed)
         markers = (name.split("-", 2) for name in files.list_names(self.spark, f"{self.folder}/_versions"))
         return [Version(int(number), unquote(tag), f"{self.folder}/{number}-{token}") for number, token, tag in markers]
 
@@ -58,14 +71,17 @@ class VersionedFolder:
 
     def add(self, write: Callable[[str], None], tag: str = "") -> Version:
         """Let ``write`` fill a new subfolder, then mark it as finished. A repeated tag returns the earlier version."""
-        if earlier := self.find(tag):
-            return earlier
-        number = self.next_number()
-        name = f"{number:08d}-{uuid.uuid4().hex[:8]}"
-        write(f"{self.folder}/{name}")
-        files.write_bytes(self.spark, f"{self.folder}/_versions/{name}-{quote(tag, safe='')}", b"")
-        self._own_paths.add(f"{self.folder}/{name}")
-        return Version(number, tag, f"{self.folder}/{name}")
+        with self.listed_once():
+            if earlier := self.find(tag):
+                return earlier
+            number = self.next_number()
+            name = f"{number:08d}-{uuid.uuid4().hex[:8]}"
+            version = Version(number, tag, f"{self.folder}/{name}")
+            write(version.path)
+            files.write_bytes(self.spark, f"{self.folder}/_versions/{name}-{quote(tag, safe='')}", b"")
+            self._own_paths.add(version.path)
+            self._listed.append(version)
+            return version
 
     def expire(self, versions: Iterable[Version]) -> None:
         """Remove the files of those ``versions`` that this very object wrote. Their markers and tags stay."""
