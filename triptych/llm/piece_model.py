@@ -90,12 +90,12 @@ class PieceModel:
         return priorities
 
     def word_breaks(self) -> np.ndarray:
-        """For two adjacent bytes as one 16-bit number, whether a character begins between them that no piece spans."""
+        """Per pair of bytes as a little-endian number: whether the second begins a character and no piece has both."""
         breaks = np.ones((256, 256), bool)
         breaks[:, 0x80:0xC0] = False
         for pair in {pair for piece in self.ids for pair in pairwise(piece.encode())}:
             breaks[pair] = False
-        return breaks.ravel()
+        return breaks.T.ravel()
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:

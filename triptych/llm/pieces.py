@@ -32,8 +32,8 @@ LONGEST_WORD = 256
 BROADCAST_WORDS = 1 << 19
 
 _BROADCAST_WORD_BYTES = 32
-_CHUNK_BYTES = 8 << 20
-_DECODED_AT_ONCE = 512
+_CHUNK_BYTES = 4 << 20
+_DECODED_AT_ONCE = 128
 _MIN_WORDS_PER_TASK, _MAX_WORDS_PER_TASK = 2_000, 25_000
 # How far below the worst piece a unigram model scores a character that it does not know.
 _UNKNOWN_PENALTY = 10.0
@@ -86,7 +86,7 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
 
     def join_pieces(lists: pa.Array) -> pa.Array:
         numbers, offsets = lists.flatten().fill_null(-1).to_numpy(), offsets_of(lists.value_lengths().fill_null(0))
-        numbers = np.append(np.clip(numbers, -1, len(surfaces) - 1), np.int32(-1)) % len(surfaces)
+        numbers = np.minimum(np.append(numbers, -1).view(np.uint64), len(surfaces) - 1)
         data, starts = raw_bytes(surfaces.take(numbers))
         joined = binary_runs(data, starts[offsets])
         first_visible = np.minimum(np.searchsorted(starts, starts[offsets[:-1]], "right"), len(numbers)) - 1
@@ -102,51 +102,67 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """Add the best path's ``ids`` to rows with distinct, non-empty values of ``word``."""
-    spark = words.sparkSession
+    letters = [piece for piece in model.ids if len(piece) == 1]
+    constants = {
+        "letters": "".join(letters),
+        "letter_ids": np.array([-1, *map(model.ids.get, letters)], np.int32),
+        "letter_scores": np.array([min(model.scores.values()) - _UNKNOWN_PENALTY, *map(model.scores.get, letters)]),
+    }
     if model.is_bpe:
-        weights, kind, nothing, unknown = model.merge_priorities(), "array<int>", "array()", "array()"
-        extended = "sort_array(concat(best[edge.start].weight, transform(edge.weight, at -> at - edge.start)), false)"
+        weights, kind, nothing = model.merge_priorities(), "array<int>", "array()"
+        with_edge = "sort_array(concat(best[edge.start].weight, transform(edge.weight, at -> at - edge.start)), false)"
+        with_letter = "best[stop - 1].weight"
     else:
-        weights, kind, nothing, unknown = model.scores, "double", 0, min(model.scores.values()) - _UNKNOWN_PENALTY
-        extended = "best[edge.start].weight + edge.weight"
-    table = [(piece, model.ids[piece], weight) for piece, weight in weights.items()]
-    pieces = F.broadcast(small_frame(spark, table, f"piece string, id int, weight {kind}"))
+        weights, kind, nothing = model.scores, "double", "0"
+        with_edge = "best[edge.start].weight + edge.weight"
+        with_letter = "best[stop - 1].weight + letter_scores[instr(letters, substring(word, stop, 1))]"
 
+    # A single character leads to every position, so it needs no stored edge. Its id is that position, negated.
+    viterbi = f"""
+        aggregate(
+            sequence(1, length(word)),
+            array(struct(CAST({nothing} AS {kind}) AS weight, 0 AS span, 0 AS id)),
+            (best, stop) -> concat(best, array(aggregate(
+                filter(edges, edge -> edge.stop = stop),
+                struct({with_letter} AS weight, 1 AS span, -stop AS id),
+                (top, edge) -> greatest(top, struct({with_edge} AS weight, stop - edge.start AS span, edge.id))))),
+            best -> aggregate(
+                best,
+                struct(length(word) AS stop, CAST(array() AS array<int>) AS path),
+                (back, _) -> IF(back.stop = 0, back, struct(
+                    back.stop - best[back.stop].span AS stop, concat(array(best[back.stop].id), back.path) AS path)),
+                back -> back.path))"""
+    lattices = _lattices(words, model, weights, kind).withColumns({name: F.lit(v) for name, v in constants.items()})
+    return lattices.selectExpr(*words.columns, f"flatten(transform({viterbi}, id -> {_spelled_out(model)})) AS ids")
+
+
+def _lattices(words: DataFrame, model: PieceModel, weights: dict, kind: str) -> DataFrame:
+    """Add ``edges``: the word's substrings of several characters that are pieces, with their ids and weights."""
+    spark = words.sparkSession
+    table = [(piece, model.ids[piece], weight) for piece, weight in weights.items() if len(piece) > 1]
+    pieces = F.broadcast(small_frame(spark, table, f"piece string, id int, weight {kind}"))
     # Dealt out by word beforehand, the edges are grouped where they are made and never shuffled.
     tasks = task_count(spark, words.count(), _MIN_WORDS_PER_TASK, _MAX_WORDS_PER_TASK)
-    edges = (
+    return (
         words.repartition(tasks, "word")
-        .selectExpr("*", "length(word) AS size")
-        .selectExpr("*", "explode(sequence(0, size - 1)) AS start")
-        .selectExpr("*", f"explode(sequence(start + 1, least(start + {max(map(len, weights))}, size))) AS stop")
+        .selectExpr("*", "greatest(length(word), 2) AS size")
+        .selectExpr("*", "explode(sequence(0, size - 2)) AS start")
+        .selectExpr("*", f"explode(sequence(start + 2, least(start + {max(2, *map(len, weights))}, size))) AS stop")
         .join(pieces, F.expr("substring(word, start + 1, stop - start) = piece"), "left")
-        .where("id IS NOT NULL OR stop = start + 1")
+        .where("id IS NOT NULL OR stop = 2")
+        .groupBy(*words.columns)
+        .agg(F.expr("collect_list(IF(id IS NULL, NULL, struct(start, stop, id, weight))) AS edges"))
     )
-    # A character without a piece is an edge too, whose id is its negated position.
-    edge = f"struct(start, stop, nvl(id, -stop) AS id, nvl(weight, CAST({unknown} AS {kind})) AS weight)"
-    lattices = edges.groupBy(*words.columns).agg(F.expr(f"collect_list({edge}) AS edges"))
-    viterbi = f"""
-        aggregate(
-            sequence(1, length(word)),
-            array(struct(CAST({nothing} AS {kind}) AS weight, 0 AS span, CAST(array() AS array<int>) AS path)),
-            (best, position) -> array_append(best, array_max(transform(
-                filter(edges, edge -> edge.stop = position),
-                edge -> struct(
-                    {extended} AS weight,
-                    position - edge.start AS span,
-                    array_append(best[edge.start].path, edge.id) AS path)))),
-            best -> element_at(best, -1).path)"""
-    paths = lattices.selectExpr(*words.columns, f"{viterbi} AS path")
-    return paths.select(*words.columns, _spelled_out(model).alias("ids"))
-
-
-def _spelled_out(model: PieceModel) -> Column:
-    """``path`` with the ids for its unknown characters."""
-    fallback = f"array({model.unknown_id})"
+
+
+def _spelled_out(model: PieceModel) -> str:
+    """The ids for one ``id`` of a path: its own, that of the character it points at, or that character's bytes."""
+    letter, fallback = "substring(word, -id, 1)", f"array({model.unknown_id})"
     if model.byte_ids:
-        digits = "regexp_extract_all(hex(substring(word, -id, 1)), '..', 0)"
+        digits = f"regexp_extract_all(hex({letter}), '..', 0)"
         fallback = f"transform({digits}, byte -> array{tuple(model.byte_ids)}[int(conv(byte, 16, 10))])"
-    return F.expr(f"IF(array_min(path) < 0, flatten(transform(path, id -> IF(id < 0, {fallback}, array(id)))), path)")
+    place = f"instr(letters, {letter})"
+    return f"CASE WHEN id >= 0 THEN array(id) WHEN {place} > 0 THEN array(letter_ids[{place}]) ELSE {fallback} END"
 
 
 def _most_frequent(lexicon: DataFrame, most: int) -> pa.Table:
@@ -159,6 +175,14 @@ def _most_frequent(lexicon: DataFrame, most: int) -> pa.Table:
     return short.where(F.col("level") > max(too_many, default=-1)).select("word", "ids").toArrow().combine_chunks()
 
 
+def _rows_in(frequent: pa.Table, vocabulary: pa.Array) -> np.ndarray:
+    """Each word's row in the table, or -1. The hash table is built on the smaller side."""
+    found = pc.index_in(frequent["word"], vocabulary).combine_chunks()
+    rows = np.full(len(vocabulary), -1, np.int32)
+    rows[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid())
+    return rows
+
+
 @dataclass(frozen=True, eq=False)
 class _Splitter:
     """Cuts texts into words inside tasks, the same way in each of the three passes."""
@@ -183,8 +207,7 @@ class _Splitter:
     def rare_words(self, chunk: pa.RecordBatch, frequent: pa.Table) -> pa.RecordBatch:
         """Every occurrence of a word whose ids must be looked up, with its ``place`` in the text."""
         words, is_long = self._words(chunk)
-        is_frequent = pc.is_in(words.vocabulary, frequent["word"]).to_numpy(zero_copy_only=False)
-        places = np.flatnonzero(~(is_frequent | is_long)[words.codes])
+        places = np.flatnonzero(((_rows_in(frequent, words.vocabulary) < 0) & ~is_long).take(words.codes))
         rows = np.searchsorted(words.offsets, places, "right") - 1
         rare, within = words.vocabulary.take(words.codes[places]), (places - words.offsets[rows]).astype(np.int32)
         return pa.record_batch({"key": chunk["key"].take(rows), "place": within, "word": rare})
@@ -193,24 +216,27 @@ class _Splitter:
         """The ids of each text, given those of its rare words in ``rare``."""
         words, is_long = self._words(chunk)
         sources = [frequent["ids"].combine_chunks(), self._segmented(words.vocabulary.filter(is_long))]
-        entries = pc.index_in(words.vocabulary, frequent["word"]).fill_null(-1).to_numpy().copy()
+        entries = _rows_in(frequent, words.vocabulary)
         entries[is_long] = len(sources[0]) + np.arange(len(sources[1]))
-        entries = entries[words.codes]
+        entries = entries.take(words.codes)
         rare = chunk["rare"].flatten()
         entries[entries < 0] = sum(map(len, sources)) + np.arange(len(rare))
 
         per_word = pa.concat_arrays([lists.cast(pa.list_(pa.int32())) for lists in (*sources, rare)]).take(entries)
         ids, offsets = per_word.values.to_numpy(), per_word.offsets.to_numpy()[words.offsets]
         # A run of unknown characters is one unknown piece.
-        is_unknown = ids == self.unknown_id
-        surplus = np.setdiff1d(np.flatnonzero(is_unknown[1:] & is_unknown[:-1]) + 1, offsets)
-        return pa.ListArray.from_arrays(offsets - np.searchsorted(surplus, offsets), np.delete(ids, surplus))
+        unknown = np.flatnonzero(ids == self.unknown_id)
+        if len(surplus := np.setdiff1d(unknown[1:][np.diff(unknown) == 1], offsets)):
+            ids, offsets = np.delete(ids, surplus), offsets - np.searchsorted(surplus, offsets)
+        return pa.ListArray.from_arrays(offsets, ids)
 
     def _words(self, chunk: pa.RecordBatch) -> tuple[Words, np.ndarray]:
         """The words of the normalized texts, and which vocabulary entries are too long for a lattice."""
         data, offsets = raw_bytes(self._normalized(chunk["text"]))
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = self.breaks[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        for first in (0, 1):
+            pairs = data[first : len(data) - (len(data) - first) % 2].view("<u2")
+            is_cut[first + 1 : -1 : 2] = self.breaks.take(pairs)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         lists = pa.ListArray.from_arrays(np.searchsorted(cuts, offsets), binary_runs(data, cuts).view(pa.string()))
