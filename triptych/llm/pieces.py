@@ -43,7 +43,8 @@ def encode(docs: DataFrame, model: PieceModel, broadcast_words: int = BROADCAST_
     """The rows with ``ids``, the pieces of the whole text, which replaces a column of that name.
 
     Null and empty texts have no ids. Unknown characters become byte pieces, or the unknown id if the model has none.
-    Repeated rows and null ids are encoded like any other, and no rows give no rows.
+    Of equally good paths, that with the longer last piece wins. Repeated rows and null ids are encoded like any other,
+    other columns pass through, and no rows give no rows.
 
     The ids of the ``broadcast_words`` most frequent short words go to every task. All other words are joined to their
     documents, so that number changes the cost but not the result. A word of more than ``LONGEST_WORD`` characters,
@@ -110,7 +111,8 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     }
     if model.is_bpe:
         weights, kind, nothing = model.merge_priorities(), "array<int>", "array()"
-        with_edge = "sort_array(concat(best[edge.start].weight, transform(edge.weight, at -> at - edge.start)), false)"
+        merges = "array(best[edge.start].weight, transform(edge.weight, priority -> priority - edge.start))"
+        with_edge = f"sort_array(flatten({merges}), false)"
         with_letter = "best[stop - 1].weight"
     else:
         weights, kind, nothing = model.scores, "double", "0"
@@ -118,19 +120,21 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
         with_letter = "best[stop - 1].weight + letter_scores[instr(letters, substring(word, stop, 1))]"
 
     # A single character leads to every position, so it needs no stored edge. Its id is that position, negated.
+    # Inside a lambda, flatten joins arrays much faster than concat does.
     viterbi = f"""
         aggregate(
             sequence(1, length(word)),
             array(struct(CAST({nothing} AS {kind}) AS weight, 0 AS span, 0 AS id)),
-            (best, stop) -> concat(best, array(aggregate(
+            (best, stop) -> flatten(array(best, array(aggregate(
                 filter(edges, edge -> edge.stop = stop),
                 struct({with_letter} AS weight, 1 AS span, -stop AS id),
-                (top, edge) -> greatest(top, struct({with_edge} AS weight, stop - edge.start AS span, edge.id))))),
+                (top, edge) -> greatest(top, struct({with_edge} AS weight, stop - edge.start AS span, edge.id)))))),
             best -> aggregate(
                 best,
                 struct(length(word) AS stop, CAST(array() AS array<int>) AS path),
                 (back, _) -> IF(back.stop = 0, back, struct(
-                    back.stop - best[back.stop].span AS stop, concat(array(best[back.stop].id), back.path) AS path)),
+                    back.stop - best[back.stop].span AS stop,
+                    flatten(array(array(best[back.stop].id), back.path)) AS path)),
                 back -> back.path))"""
     lattices = _lattices(words, model, weights, kind).withColumns({name: F.lit(v) for name, v in constants.items()})
     return lattices.selectExpr(*words.columns, f"flatten(transform({viterbi}, id -> {_spelled_out(model)})) AS ids")
