@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triptych.llm.documents import text_or_empty
-from triptych.llm.words import Words, in_chunks, raw_bytes, run_starts
+from triptych.llm.words import MIXER, Words, in_chunks, raw_bytes, run_starts
 from triptych.operators.sums import sum_over_partitions
 from triptych.session import use_all_cores
 from triptych.sources.scratch import materialize, scratch_scope
@@ -32,8 +32,6 @@ EXAMPLES_PER_SHARD = 4_000
 
 # The kinds of byte that make up a shape. Any other byte, such as part of an accented letter, counts as lower case.
 _BYTE_KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, *string.punctuation)
-# An odd multiplier that spreads hashes: 2 ** 64 divided by the golden ratio.
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -90,7 +88,8 @@ class QualityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """The rows with ``score``, the probability of label 1, which replaces a column of that name.
 
-        Only the whole text counts, so equal texts tie. Null and empty texts get the score of the bias alone.
+        Only the text counts, all of it, so repeated rows tie and a null id changes nothing. Null and empty texts get
+        the score of the bias alone. Other columns pass through, and no rows give no rows.
         """
         weights, config = docs.sparkSession.sparkContext.broadcast(self.weights), self.config
 
@@ -104,7 +103,7 @@ class QualityModel:
         return use_all_cores(docs).withColumn("score", F.arrow_udf(probabilities, "double")(text_or_empty()))
 
     def keep_good(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
-        """The unchanged rows whose score reaches ``threshold``."""
+        """The rows whose :meth:`score` is ``threshold`` or more, with all their columns unchanged."""
         scored = self.score(docs.select("text", F.struct("*").alias("row")))
         return scored.where(F.col("score") >= threshold).select("row.*")
 
@@ -168,7 +167,7 @@ def _features(texts: pa.Array, config: QualityConfig) -> tuple[np.ndarray, np.nd
     for tokens in (lowered.hashes()[0][words.codes], _shapes(words)):
         grams = np.zeros(len(tokens) + 1, np.uint64)
         for last in range(min(config.max_order, len(tokens))):
-            grams = ((grams ^ grams >> 29)[:-1] + tokens[last:]) * _MIXER
+            grams = ((grams ^ grams >> 29)[:-1] + tokens[last:]) * MIXER
             cells.append((rows[last:] | grams >> 64 - bits)[rows[last:] == rows[: len(grams)]])
 
     cells = np.sort(np.concatenate(cells)).view(np.int64)

@@ -45,8 +45,8 @@ def remove_repeats(docs: DataFrame, window_words: int = 20, shard_bytes: int = S
 
     A removed word takes the white space after it along, and the rest of the text stays as it is. Null texts stay
     null, and texts shorter than a window are never cut. Rows with one id are ordered by their text, so the second of
-    two repeated rows loses all its windows; null ids come last. A task's memory follows ``shard_bytes`` or the
-    longest text. No rows give no rows.
+    two repeated rows loses all its windows; null ids come last. A task's memory follows ``shard_bytes``, or the
+    text of one id if that is more. No rows give no rows.
     """
     shards = shard_count(docs, shard_bytes)
     search = _Search(window_words, math.ceil(shards / _SHARDS_PER_BUCKET))

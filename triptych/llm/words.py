@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -12,6 +12,8 @@ import pyarrow.compute as pc
 import xxhash
 
 CHUNK_BYTES = 2 << 20
+# An odd multiplier that spreads hashes: 2 ** 64 divided by the golden ratio.
+MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -61,10 +63,13 @@ def split_words(texts: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets_of(is_word)[parts.offsets], parts.values.filter(is_word))
 
 
-def in_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of whole rows with about ``chunk_bytes`` of ``text``, which bounds a task's arrays."""
+def in_chunks(
+    batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES, columns: Sequence[str] = ("text",)
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of whole rows with about ``chunk_bytes`` in ``columns``, which bounds a task's arrays."""
     for batch in batches:
-        chunk_of = offsets_of(pc.binary_length(batch["text"]).fill_null(0))[:-1] // chunk_bytes
+        sizes = sum(pc.binary_length(batch[name]).fill_null(0).to_numpy().astype(np.int64) for name in columns)
+        chunk_of = offsets_of(sizes)[:-1] // chunk_bytes
         for start, stop in pairwise([*run_starts(chunk_of), batch.num_rows]):
             yield batch.slice(start, stop - start)
 
