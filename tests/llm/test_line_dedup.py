@@ -3,22 +3,28 @@
 import random
 from itertools import pairwise
 
+import pytest
+
 from tests.llm import brute_force
 from tests.llm.corpus import documents, edited, prose, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
 from triptych.llm import queries
-from triptych.llm.line_dedup import LineSimilarity, remove_repeated_lines
+from triptych.llm.line_dedup import remove_repeated_lines
+from triptych.llm.line_similarity import LineSimilarity, VectorizedLineSimilarity
 from triptych.llm.union_find import union_find
 from triptych.session import small_frame
 
+both_kinds = pytest.mark.parametrize("kind", [LineSimilarity, VectorizedLineSimilarity])
+
 
 def test_query_equals_brute_force_on_odd_texts(spark, odd_dir, odd_docs):
     kept = brute_force.texts_without_similar_lines([doc for doc in odd_docs if doc[1] is not None])
-    result = queries.deduplicated_lines(spark, odd_dir)
-    assert_same_rows(result.select("doc_id", "text"), [(doc_id, kept.get(doc_id)) for doc_id, _ in odd_docs])
+    for result in (queries.deduplicated_lines(spark, odd_dir), remove_repeated_lines(documents(spark, odd_docs))):
+        assert_same_rows(result.select("doc_id", "text"), [(doc_id, kept.get(doc_id)) for doc_id, _ in odd_docs])
 
 
-def test_chains_are_joined_even_where_no_line_is_like_its_pivot(spark, like_a_cluster):
+@both_kinds
+def test_chains_are_joined_even_where_no_line_is_like_its_pivot(spark, like_a_cluster, kind):
     pick, lines = random.Random(0), []
     for family in range(4):
         lines.append(prose(family, 30))
@@ -27,14 +33,15 @@ def test_chains_are_joined_even_where_no_line_is_like_its_pivot(spark, like_a_cl
     lines = pick.sample(lines, 90) + lines[:5]
     docs = [(doc_id, "\n".join(lines[doc_id::12])) for doc_id in range(12)]
     # With one value per band, buckets hold many lines that are not similar, and no similar pair is left out.
-    result = remove_repeated_lines(documents(spark, docs), LineSimilarity(bands=12, band_rows=1))
+    result = remove_repeated_lines(documents(spark, docs), kind(bands=12, band_rows=1))
     assert dict(result.select("doc_id", "text").collect()) == brute_force.texts_without_similar_lines(docs)
 
 
-def test_recall_is_high_just_above_the_threshold_and_nothing_goes_below_it(spark):
+@both_kinds
+def test_recall_is_high_just_above_the_threshold_and_nothing_goes_below_it(spark, kind):
     lines = [prose(seed, 8 + seed % 40) for seed in range(1_200)]
     pairs = [(line, edited(line, 4, "other")) for line in lines]
-    result = remove_repeated_lines(documents(spark, enumerate(map("\n".join, pairs))))
+    result = remove_repeated_lines(documents(spark, enumerate(map("\n".join, pairs))), kind())
     removed = dict(result.select("doc_id", "n_removed").collect())
     outcomes = [(brute_force.line_similarity(*pair), removed[number]) for number, pair in enumerate(pairs)]
     borderline = [count for similarity, count in outcomes if 0.8 <= similarity < 0.87]
@@ -52,8 +59,15 @@ def test_repeated_rows_null_ids_blank_lines_and_other_columns(spark):
     assert rows_of(result.select("row", "kept", "line").distinct()) == [("row", "kept", "line")]
 
 
-def test_no_rows(spark):
-    assert remove_repeated_lines(documents(spark, [])).isEmpty()
+def test_a_document_with_many_lines(spark):
+    lines = [str(number * number % 1_009) for number in range(5_000)]
+    result = remove_repeated_lines(documents(spark, [(1, "\n".join(lines))]))
+    assert result.first().text.split("\n") == list(dict.fromkeys(lines))
+
+
+@both_kinds
+def test_no_rows(spark, kind):
+    assert remove_repeated_lines(documents(spark, []), kind()).isEmpty()
 
 
 def test_union_find_on_a_chain_a_star_and_a_loop(spark):

@@ -1,44 +1,23 @@
-"""Removes lines that repeat an earlier line of the corpus exactly or nearly. Only DataFrame functions are used.
+"""Removes lines that repeat an earlier line of the corpus exactly or nearly.
 
 Equal lines are merged first. Each distinct line gets a MinHash signature of its character shingles, lines that agree
-in a band of it share a bucket, their exact Jaccard similarity decides on a link, and union-find joins the links.
-
-A signature takes one hash per shingle: the hash picks a bin, and each bin keeps its minimum. Short lines repeat this
-with new hashes until the bins are filled (Dahlgaard, Knudsen and Thorup, "Fast Similarity Sketching", 2017).
+in a band of it share a bucket, their exact Jaccard similarity decides on a link, and union-find joins the links. With
+the default similarity, only DataFrame functions are used.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triptych.llm.documents import document_key, has_words, restore_row, whole_row
+from triptych.llm.line_similarity import PARITIES, LineSimilarity
 from triptych.llm.union_find import find, union_find
 from triptych.operators.joins import lookup
 from triptych.sources.scratch import materialize, scratch_scope
 
-_HASHES_PER_BIN = 4
-_PARITY_WORDS = 32
-# At four bytes per character a shingle is found by its offset, whatever the length of the line.
-_CHARACTERS = "encode(make_valid_utf8(line), 'UTF-32')"
-
-
-@dataclass(frozen=True)
-class LineSimilarity:
-    """Lines are near copies if their sets of ``shingle_chars`` characters have a Jaccard index of ``threshold``.
-
-    A shorter line is one shingle. Lines of similarity s are compared with a probability of about
-    ``1 - (1 - s ** band_rows) ** bands``: by default 98.5% at 0.8, 99.7% at 0.85 and 99.98% at 0.9.
-    """
-
-    threshold: float = 0.8
-    shingle_chars: int = 8
-    bands: int = 8
-    band_rows: int = 4
-
 
 def remove_repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
     """Keep of every connected group of equal or similar lines only the first, by ``doc_id`` and then by position.
@@ -96,7 +75,7 @@ def _later_in_their_group(lines: DataFrame, similarity: LineSimilarity) -> DataF
     A bucket's lines are first compared with its most copied line only, which unites a large group of near copies in
     linear time. Then just the pairs that are still in different groups are compared, so no connection is missed.
     """
-    members = materialize(_shared_buckets(materialize(_bands(lines, similarity))))
+    members = materialize(_shared_buckets(materialize(similarity.buckets(lines))))
     suspects = materialize(lines.join(members.select("line_id").distinct().hint("shuffle_hash"), "line_id"))
     around_pivots = members.where("line_id != pivot").selectExpr("pivot AS source", "line_id AS target")
     stars = union_find(_verified(around_pivots, suspects, similarity))
@@ -108,28 +87,6 @@ def _later_in_their_group(lines: DataFrame, similarity: LineSimilarity) -> DataF
     return lookup(rooted, firsts, "root").where("origin != first").select("origin")
 
 
-def _bands(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """``(line_id, buckets)``: one hash per band of the line's signature."""
-    bins = similarity.bands * similarity.band_rows
-    hashed = (
-        lines.selectExpr("line_id", f"{_CHARACTERS} AS chars")
-        .selectExpr("*", f"{_shingle_offsets(similarity)} AS offsets")
-        .selectExpr("*", f"explode(sequence(0L, {_HASHES_PER_BIN * bins - 1} DIV size(offsets))) AS turn")
-        .selectExpr("line_id", "chars", "turn", "explode(offsets) AS offset")
-        .selectExpr("line_id", "turn", f"xxhash64({_shingle(similarity)}, turn) AS hash")
-        # An earlier turn beats any later one, so lines of different lengths have comparable signatures.
-        .selectExpr("line_id", f"pmod(hash, {bins}) AS bin", "turn << 32 | hash >>> 32 AS rank")
-    )
-    minima = [F.expr(f"min(rank) FILTER (WHERE bin = {number}) AS bin_{number}") for number in range(bins)]
-    bands = [
-        F.xxhash64(F.lit(band), *(f"bin_{number}" for number in range(band, bins, similarity.bands)))
-        for band in range(similarity.bands)
-    ]
-    # A band of empty bins hashes like its number alone, and says nothing about the line.
-    buckets = [F.nullif(bucket, F.xxhash64(F.lit(band))) for band, bucket in enumerate(bands)]
-    return hashed.groupBy("line_id").agg(*minima).select("line_id", F.array(*buckets).alias("buckets"))
-
-
 def _shared_buckets(bands: DataFrame) -> DataFrame:
     """``(line_id, bucket, pivot)`` for the buckets that hold several lines."""
     entries = bands.select("line_id", F.explode("buckets").alias("bucket")).where("bucket IS NOT NULL")
@@ -149,10 +106,10 @@ def _pairs_across_groups(
     groups = rooted.groupBy("bucket", "root").count().groupBy("bucket")
     split = groups.agg(F.expr("max((count, root)).root AS main"), F.count("*").alias("groups")).where("groups > 1")
     mixed = materialize(lookup(rooted, split, "bucket", "inner"))
-    mixed = materialize(mixed.join(_parities(lines.join(mixed, "line_id", "left_semi"), similarity), "line_id"))
+    mixed = materialize(mixed.join(similarity.parities(lines.join(mixed, "line_id", "left_semi")), "line_id"))
 
-    others = (f"{name} AS other_{name}" for name in ("line_id", "root", "size", "parities"))
-    differing = " + ".join(f"bit_count(parities[{word}] ^ other_parities[{word}])" for word in range(_PARITY_WORDS))
+    others = (f"{name} AS other_{name}" for name in ("line_id", "root", "size", *PARITIES))
+    differing = " + ".join(f"bit_count({name} ^ other_{name})" for name in PARITIES)
     allowed = f"ceil({(1 - similarity.threshold) / (1 + similarity.threshold)}D * (size + other_size))"
     return (
         lookup(mixed, mixed.where("root != main").selectExpr("bucket", *others), "bucket", "inner")
@@ -161,37 +118,9 @@ def _pairs_across_groups(
     )
 
 
-def _parities(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Per line the ``size`` of its shingle set, and a bitmap in which each of those shingles has flipped one bit."""
-    hashes = lines.selectExpr("line_id", f"explode(array_distinct({_shingle_hashes(similarity)})) AS hash")
-    bits = hashes.selectExpr("line_id", f"pmod(hash >> 6, {_PARITY_WORDS}) AS word", "1L << int(hash & 63) AS bit")
-    words = [F.expr(f"nvl(bit_xor(bit) FILTER (WHERE word = {word}), 0)") for word in range(_PARITY_WORDS)]
-    return bits.groupBy("line_id").agg(F.count("*").alias("size"), F.array(*words).alias("parities"))
-
-
 def _verified(pairs: DataFrame, lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The distinct pairs whose shingle sets reach the threshold."""
     pairs = pairs.distinct()
     for side in ("source", "target"):
         pairs = lookup(pairs, lines.selectExpr(f"line_id AS {side}", f"line AS {side}_line"), side, "inner")
-    sets = f"transform(array(source_line, target_line), line -> {_shingle_hashes(similarity)})"
-    # Repeated shingles can only make the first divisor too large, so most links are certain without the union.
-    divisors = "size(sets[0]) + size(sets[1]) - shared", "size(array_union(sets[0], sets[1]))"
-    is_close = " OR ".join(f"shared / ({divisor}) >= {similarity.threshold}D" for divisor in divisors)
-    shared = "size(array_intersect(sets[0], sets[1]))"
-    is_similar = f"exists(array({sets}), sets -> exists(array({shared}), shared -> {is_close}))"
-    return pairs.where(is_similar).select("source", "target")
-
-
-def _shingle_hashes(similarity: LineSimilarity) -> str:
-    hashes = f"transform({_shingle_offsets(similarity)}, offset -> xxhash64({_shingle(similarity)}))"
-    # Bound to a lambda's variable, the characters are encoded once and not once per shingle.
-    return f"transform(array({_CHARACTERS}), chars -> {hashes})[0]"
-
-
-def _shingle_offsets(similarity: LineSimilarity) -> str:
-    return f"sequence(1, greatest(length(chars) - {4 * similarity.shingle_chars - 1}, 1), 4)"
-
-
-def _shingle(similarity: LineSimilarity) -> str:
-    return f"substring(chars, offset, {4 * similarity.shingle_chars})"
+    return pairs.where(similarity.holds("source_line", "target_line")).select("source", "target")

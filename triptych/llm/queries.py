@@ -14,6 +14,7 @@ from triptych.llm.embedding_dedup import embedding_groups
 from triptych.llm.exact_dedup import exact_duplicates
 from triptych.llm.language_id import LanguageModel
 from triptych.llm.line_dedup import remove_repeated_lines
+from triptych.llm.line_similarity import VectorizedLineSimilarity
 from triptych.llm.piece_model import PieceModel
 from triptych.llm.recipe import in_fold, read_table
 from triptych.llm.simhash import simhash_groups
@@ -53,7 +54,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the lines that nearly repeat an earlier line."""
-    return remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_repeated_lines(docs, VectorizedLineSimilarity())
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
