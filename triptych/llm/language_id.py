@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from triptych.llm.documents import document_key, text_or_empty
-from triptych.llm.words import Words, in_chunks, offsets_of
+from triptych.llm.words import CHUNK_BYTES, Words, in_chunks, offsets_of
 from triptych.operators.joins import lookup
 from triptych.operators.ranking import top_per_group
 from triptych.session import use_all_cores
@@ -25,6 +25,7 @@ from triptych.sources.versions import publish, read_published
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 5
+MAX_LANGUAGES = 1_000
 # The relative frequency of a feature in a language that lacks it.
 FLOOR = 1e-8
 
@@ -69,15 +70,18 @@ class LanguageModel:
 
         ``score`` is the winner's share of the languages' likelihoods per word, and a tie goes to the first language
         in the alphabet. A text that is null or has no letter is ``und`` with score 0, as is every text if nothing was
-        learned. No rows give no rows.
+        learned. Repeated rows and null ids are scored like any other, other columns pass through, and no rows give
+        no rows.
         """
         languages = self.languages
         shared = docs.sparkSession.sparkContext.broadcast(_scoring_tables(self.profile, languages))
+        # A chunk's words are scored in all languages at once, so many languages call for smaller chunks.
+        chunk_bytes = CHUNK_BYTES // (1 + len(languages) // 64)
 
         def predict(texts: pa.Array) -> pa.Array:
             labels, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
             numbered = pa.record_batch({"text": texts, "row": np.arange(len(texts))})
-            for chunk in in_chunks([numbered] if languages else []):
+            for chunk in in_chunks([numbered] if languages else [], chunk_bytes):
                 words = Words.of(chunk["text"])
                 rows, means = chunk["row"].to_numpy()[words.counts > 0], _Scorer(*shared.value).mean_gains(words)
                 labels[rows] = np.array(languages, object)[means.argmax(axis=0)]
@@ -103,9 +107,14 @@ def _letters() -> Column:
 
 
 def _sample(labelled: DataFrame, docs_per_language: int, sample_bytes: int) -> DataFrame:
-    sized = labelled.selectExpr("key", "lang", "octet_length(text) AS bytes")
-    drawn = materialize(top_per_group(sized, ["lang"], [F.xxhash64("key")], docs_per_language))
-    share = sample_bytes / max(1, drawn.select("lang").distinct().count())
+    sized = materialize(labelled.selectExpr("key", "lang", "octet_length(text) AS bytes"))
+    languages, ticket = materialize(sized.groupBy("lang").count()), F.abs(F.xxhash64("key") / 2.0**63)
+    if (number := languages.count()) > MAX_LANGUAGES:
+        raise ValueError(f"lang has {number} different values, and a model holds at most {MAX_LANGUAGES}")
+    # Only about twice the wanted number of a language's documents are ranked, however many it has.
+    likely = lookup(sized, languages, "lang").where(ticket * F.col("count") <= 2 * docs_per_language + 100)
+    drawn = materialize(top_per_group(likely, ["lang"], [ticket], docs_per_language))
+    share = sample_bytes / max(1, number)
     used = F.sum("bytes").over(Window.partitionBy("lang").orderBy("place")) - F.col("bytes")
     return drawn.withColumn("used", used).where(F.col("used") < share).select("key")
 
