@@ -7,6 +7,7 @@ import pytest
 
 from tests import awkward
 from triptych.session import build_session
+from triptych.sources import scratch
 
 
 @pytest.fixture(scope="session")
@@ -45,6 +46,19 @@ def like_a_cluster(configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """Gathers the plan with which each materialized step starts."""
+    store, plans = scratch._store, []
+
+    def note_and_store(folder, rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return store(folder, rows)
+
+    monkeypatch.setattr(scratch, "_store", note_and_store)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

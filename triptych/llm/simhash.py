@@ -62,7 +62,8 @@ def close_fingerprints(fingerprints: DataFrame, max_distance: int, crowded: int
     variants = fingerprints.select("fingerprint", F.explode(masks).alias("mask"))
     variants = variants.selectExpr("fingerprint", "xxhash64(mask, fingerprint & mask) AS bucket")
     shared = variants.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    members = materialize(lookup(variants, shared, "bucket", "inner"))
+    # Spark sizes exploded rows by their input, so without a hint it would broadcast 64 variants per fingerprint.
+    members = materialize(lookup(variants, shared.hint("merge"), "bucket", "inner"))
 
     # Two values within d bits can be made equal by flipping at most half of d bits, rounded up, in each.
     flips = _as_longs(_flip_masks((max_distance + 1) // 2))
