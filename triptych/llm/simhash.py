@@ -135,4 +135,5 @@ def _as_longs(masks: list[int]) -> Column:
 def _verified_pairs(members: DataFrame, max_distance: int) -> DataFrame:
     left, right = (members.selectExpr("bucket", f"fingerprint AS {side}") for side in ("source", "target"))
     is_close = f"source < target AND bit_count(source ^ target) <= {max_distance}"
-    return left.join(right, "bucket").where(is_close).drop("bucket")
+    # Either side may be exploded rows, or a table that is far larger in memory than in its files.
+    return left.join(right.hint("merge"), "bucket").where(is_close).drop("bucket")
