@@ -2,6 +2,7 @@
 
 import math
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -44,6 +45,23 @@ def executed_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def stage_totals(spark, job):
+    """Run ``job``; returns its number of stages, and the bytes that they shuffled and sent back as results."""
+    context = spark._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    job()
+    context.listenerBus().waitUntilEmpty()
+    numbers = [n for n in range(first, context.dagScheduler().nextStageId()) if _has_run(spark, n)]
+    stages = [context.statusStore().lastStageAttempt(number) for number in numbers]
+    shuffled, returned = sum(stage.shuffleWriteBytes() for stage in stages), sum(stage.resultSize() for stage in stages)
+    return SimpleNamespace(stages=len(stages), shuffled=shuffled, returned=returned)
+
+
+def _has_run(spark, stage_number):
+    stage = spark.sparkContext.statusTracker().getStageInfo(stage_number)
+    return stage is not None and stage.numCompletedTasks > 0
+
+
 def _order(row):
     return [(value is None, float(f"{value:.6f}") if isinstance(value, float) else value) for value in row]
 
