@@ -65,7 +65,7 @@ def test_a_self_search_meets_every_pair_of_blocks_once(spark, monkeypatch):
     monkeypatch.setattr(tiles, "_run", count_tiles)
     vectors = small_frame(spark, POINTS, SCHEMA)
     neighbors.nearest_neighbors(vectors, vectors, Search(3), block_rows=18)
-    assert counts == [(5 * 6 // 2, 5 * len(POINTS))]
+    assert counts == [(5 * 6 // 2, 5 * 6 // 2)]
 
 
 def test_search_joins_no_pairs(spark):
