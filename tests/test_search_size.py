@@ -8,6 +8,7 @@ from tests.support import stage_totals
 from triptych.functions.distances import Search
 from triptych.functions.vectors import to_lists
 from triptych.operators import approximate
+from triptych.vectors import retrieval
 
 ROWS, WIDTH = 8_000, 256
 VECTOR_BYTES = 4 * ROWS * WIDTH
@@ -25,3 +26,8 @@ def vectors(spark, tmp_path_factory):
 def test_probing_many_cells_makes_no_further_copies(spark, vectors):
     totals = stage_totals(spark, lambda: approximate.approximate_neighbors(vectors, Search(1), probes=40).count())
     assert VECTOR_BYTES < totals.shuffled < 3 * VECTOR_BYTES
+
+
+def test_the_accuracy_estimate_makes_no_further_copies(spark, vectors):
+    totals = stage_totals(spark, lambda: retrieval.approximate_accuracy(vectors).collect())
+    assert VECTOR_BYTES < totals.shuffled < 3 * VECTOR_BYTES
