@@ -36,3 +36,8 @@ def test_a_gallery_is_shuffled_once_however_many_tiles_read_it(spark):
     queries, gallery = (frame_of(spark, WIDE).where(f"vec_id % 2 = {half}") for half in (0, 1))
     totals = stage_totals(spark, lambda: neighbors.nearest_neighbors(queries, gallery, Search(1), 25).count())
     assert 0.9 * WIDE.nbytes < totals.shuffled < 2 * WIDE.nbytes
+
+
+def test_the_distance_matrix_shuffles_each_vector_once(spark):
+    totals = stage_totals(spark, lambda: neighbors.distance_matrix(frame_of(spark, WIDE), block_rows=40).count())
+    assert 0.9 * WIDE.nbytes < totals.shuffled < 2 * WIDE.nbytes
