@@ -41,3 +41,9 @@ def test_a_gallery_is_shuffled_once_however_many_tiles_read_it(spark):
 def test_the_distance_matrix_shuffles_each_vector_once(spark):
     totals = stage_totals(spark, lambda: neighbors.distance_matrix(frame_of(spark, WIDE), block_rows=40).count())
     assert 0.9 * WIDE.nbytes < totals.shuffled < 2 * WIDE.nbytes
+
+
+def test_merging_new_vectors_shuffles_the_stored_ones_once(spark):
+    stored, new = (frame_of(spark, WIDE).where(condition) for condition in ("vec_id < 150", "vec_id >= 150"))
+    totals = stage_totals(spark, lambda: neighbors.nearest_with_new(stored, new, Search(1), 25).count())
+    assert 0.9 * WIDE.nbytes < totals.shuffled < 2 * WIDE.nbytes
