@@ -7,7 +7,7 @@ import pytest
 from tests.support import stage_totals
 from triptych.functions.distances import Search
 from triptych.functions.vectors import to_lists
-from triptych.operators import approximate
+from triptych.operators import approximate, tiles
 from triptych.vectors import retrieval
 
 ROWS, WIDTH = 8_000, 256
@@ -23,6 +23,23 @@ def vectors(spark, tmp_path_factory):
     return spark.read.parquet(path)
 
 
+@pytest.fixture
+def short_runs_only(monkeypatch):
+    """All vectors form one tile, whose task fails if it is handed more than 4,096 of them at a time."""
+    run = tiles._run
+
+    def run_checked(tiled, left, right, compare, schema):
+        def checked(pair):
+            if max(map(len, pair)) > 4_096:
+                raise MemoryError("too many vectors at once")
+            return pair
+
+        return run(tiled, left, right, lambda pairs: compare(map(checked, pairs)), schema)
+
+    monkeypatch.setattr(tiles, "_worthwhile_tiles", lambda *_: 1)
+    monkeypatch.setattr(tiles, "_run", run_checked)
+
+
 def test_probing_many_cells_makes_no_further_copies(spark, vectors):
     totals = stage_totals(spark, lambda: approximate.approximate_neighbors(vectors, Search(1), probes=40).count())
     assert VECTOR_BYTES < totals.shuffled < 3 * VECTOR_BYTES
@@ -31,3 +48,7 @@ def test_probing_many_cells_makes_no_further_copies(spark, vectors):
 def test_the_accuracy_estimate_makes_no_further_copies(spark, vectors):
     totals = stage_totals(spark, lambda: retrieval.approximate_accuracy(vectors).collect())
     assert VECTOR_BYTES < totals.shuffled < 3 * VECTOR_BYTES
+
+
+def test_accuracy_reads_a_tile_in_short_runs(vectors, short_runs_only):
+    assert [row.num_vectors for row in retrieval.retrieval_accuracy(vectors).collect()] == [ROWS, ROWS]
