@@ -57,3 +57,7 @@ def test_accuracy_reads_a_tile_in_short_runs(vectors, short_runs_only):
 def test_threshold_rates_read_a_tile_in_short_runs(vectors, short_runs_only):
     (rates,) = retrieval.threshold_rates(vectors, [1_000]).collect()
     assert (rates.same_accepted, rates.other_accepted) == (ROWS * 3 // 2, ROWS * (ROWS - 4) // 2)
+
+
+def test_cosine_accuracy_reads_a_tile_in_short_runs(vectors, short_runs_only):
+    assert [row.num_vectors for row in retrieval.retrieval_accuracy(vectors, [1], "cosine").collect()] == [ROWS]
