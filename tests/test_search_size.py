@@ -61,3 +61,7 @@ def test_threshold_rates_read_a_tile_in_short_runs(vectors, short_runs_only):
 
 def test_cosine_accuracy_reads_a_tile_in_short_runs(vectors, short_runs_only):
     assert [row.num_vectors for row in retrieval.retrieval_accuracy(vectors, [1], "cosine").collect()] == [ROWS]
+
+
+def test_identity_groups_read_a_tile_in_short_runs(vectors, short_runs_only):
+    assert retrieval.identity_groups(vectors).where("group_size > 1").count() == ROWS
