@@ -65,3 +65,7 @@ def test_cosine_accuracy_reads_a_tile_in_short_runs(vectors, short_runs_only):
 
 def test_identity_groups_read_a_tile_in_short_runs(vectors, short_runs_only):
     assert retrieval.identity_groups(vectors).where("group_size > 1").count() == ROWS
+
+
+def test_accuracy_per_label_reads_a_tile_in_short_runs(vectors, short_runs_only):
+    assert [row.num_vectors for row in retrieval.accuracy_per_label(vectors).collect()] == [4] * (ROWS // 4)
