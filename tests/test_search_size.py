@@ -69,3 +69,7 @@ def test_identity_groups_read_a_tile_in_short_runs(vectors, short_runs_only):
 
 def test_accuracy_per_label_reads_a_tile_in_short_runs(vectors, short_runs_only):
     assert [row.num_vectors for row in retrieval.accuracy_per_label(vectors).collect()] == [4] * (ROWS // 4)
+
+
+def test_predicted_labels_read_a_tile_in_short_runs(vectors, short_runs_only):
+    assert retrieval.predicted_labels(vectors).where("size(predicted_labels) = 5").count() == ROWS
