@@ -9,7 +9,8 @@ from hypothesis import strategies as st
 from tests import brute_force
 from tests.support import stage_totals
 from tests.test_distances import blocks
-from triptych.functions.distances import METRICS, Search
+from triptych.functions import distances
+from triptych.functions.distances import METRICS, Block, Search
 from triptych.operators import neighbors
 from triptych.session import small_frame
 
@@ -47,3 +48,11 @@ def test_merging_new_vectors_shuffles_the_stored_ones_once(spark):
     stored, new = (frame_of(spark, WIDE).where(condition) for condition in ("vec_id < 150", "vec_id >= 150"))
     totals = stage_totals(spark, lambda: neighbors.nearest_with_new(stored, new, Search(1), 25).count())
     assert 0.9 * WIDE.nbytes < totals.shuffled < 2 * WIDE.nbytes
+
+
+def test_one_product_serves_both_directions(monkeypatch):
+    operands, products = distances._product_operands, []
+    monkeypatch.setattr(distances, "_product_operands", lambda *given: products.append(given) or operands(*given))
+    block = Block(np.arange(len(WIDE)), np.zeros(len(WIDE), np.int64), WIDE)
+    batches = neighbors._best_in_tile(Search(10), True, iter([(block[:100], block[100:])]))
+    assert (len(products), [batch.num_rows for batch in batches]) == (1, [1_000, 1_000])
