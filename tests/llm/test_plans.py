@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tests.llm.corpus import documents, edited, prose
+from triptych.llm import queries
 from triptych.llm.exact_dedup import exact_duplicates
 from triptych.llm.line_dedup import remove_repeated_lines
 from triptych.llm.url_filter import judge_urls
@@ -28,3 +29,9 @@ def test_no_step_runs_python_or_a_cross_join(spark, monkeypatch, operator):
     steps.append(operator(documents(spark, [(1, prose(0, 60)), (2, edited(prose(0, 60), 9))])))
     plans = "\n".join(step._jdf.queryExecution().executedPlan().toString() for step in steps)
     assert len(steps) > 1 and not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plans)
+
+
+def test_the_ready_made_line_dedup_runs_no_python(spark, tmp_path, stored_plans):
+    documents(spark, [(1, prose(0, 60)), (2, edited(prose(0, 60), 9))]).write.parquet(f"{tmp_path}/documents.parquet")
+    queries.deduplicated_lines(spark, str(tmp_path))
+    assert stored_plans and not re.search("Python|Pandas|Arrow", "\n".join(stored_plans))
