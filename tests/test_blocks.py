@@ -5,11 +5,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import stage_totals
+from tests import brute_force
+from tests.support import assert_same_rows, stage_totals
+from triptych.functions.distances import Search
 from triptych.functions.vectors import to_lists
-from triptych.operators import blocks
+from triptych.operators import blocks, neighbors, tiles
 from triptych.sources import files, scratch
 from triptych.vectors import retrieval
+from triptych.vectors.neighbor_table import NeighborTable
 
 POINTS = np.random.default_rng(0).normal(size=(5_000, 512))
 QUANTIZED = (np.rint(POINTS * 10) / 10).astype(np.float32)
@@ -49,3 +52,23 @@ def test_shuffles_are_released_until_the_last_overlapping_write_ends(spark, conf
         first.__exit__(None, None, None)
         assert spark.conf.get(scratch._RELEASE_SETTING) == "true"
     assert spark.conf.get(scratch._RELEASE_SETTING) == "false"
+
+
+def test_a_merge_shuffles_quantized_vectors_at_their_stored_size(spark, tmp_path, like_a_cluster):
+    (vectors, size), table = table_of(spark, tmp_path, QUANTIZED), NeighborTable(spark, str(tmp_path / "lists"), k=1)
+    table.merge(vectors.where("vec_id % 5 > 0"))
+    assert size < stage_totals(spark, lambda: table.merge(vectors)).shuffled < 3 * size
+    assert table.read().count() == len(QUANTIZED)
+
+
+def test_matches_are_folded_wave_by_wave(spark, tmp_path, monkeypatch):
+    merge, sizes, search = neighbors.best_matches, [], Search(2, by_label=True)
+    monkeypatch.setattr(neighbors, "best_matches", lambda rows, how: sizes.append(rows.count()) or merge(rows, how))
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    monkeypatch.setattr(tiles, "_MAX_TASKS", 2)
+    vectors, _ = table_of(spark, tmp_path, QUANTIZED[:200, :3])
+    matches = neighbors.nearest_neighbors(vectors, vectors, search, block_rows=9)
+    points = [(row, row // 4, point) for row, point in enumerate(QUANTIZED[:200, :3])]
+    expected = brute_force.neighbors(points, points, 2, True)
+    assert_same_rows(matches.select("query_id", "place", "neighbor_id", "neighbor_label", "dist"), expected)
+    assert max(sizes) < 10 * len(expected)
