@@ -73,3 +73,11 @@ def test_accuracy_per_label_reads_a_tile_in_short_runs(vectors, short_runs_only)
 
 def test_predicted_labels_read_a_tile_in_short_runs(vectors, short_runs_only):
     assert retrieval.predicted_labels(vectors).where("size(predicted_labels) = 5").count() == ROWS
+
+
+def test_stored_distances_are_thinned_out_before_they_are_shuffled(spark, vectors, tmp_path):
+    few, folder, found = vectors.where("vec_id < 600"), str(tmp_path), []
+    retrieval.store_distances(few, folder)
+    totals = stage_totals(spark, lambda: found.extend(retrieval.stored_distance_accuracy(spark, folder).collect()))
+    assert [row.hits for row in found] == [row.hits for row in retrieval.retrieval_accuracy(few).collect()]
+    assert totals.shuffled < found[0].num_distances == 600**2
