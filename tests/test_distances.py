@@ -6,7 +6,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests import brute_force
-from triptych.functions.distances import METRICS, Block, Search, all_distances, count_within, nearest
+from triptych.functions.distances import METRICS, Block, Search, all_distances, count_within, nearest, own_label_places
+from triptych.vectors.batches import Batch
 
 SHAPES = {
     "plain": lambda generator, points: points,
@@ -51,6 +52,22 @@ def test_all_distances_and_counts_equal_brute_force(block):
     assert count_within(block, block, floored, pairs, cuts[1:]).tolist() == counts[1:]
 
 
+@settings(max_examples=200, deadline=None, database=None, derandomize=True)
+@given(blocks(), st.integers(1, 6))
+def test_own_label_places_equal_brute_force(block, k):
+    rows, found = list(zip(block.ids, block.labels, block.vectors)), {vec_id: [] for vec_id in block.ids}
+    for query, _, _, label, _ in brute_force.neighbors(rows, rows, k, True, "euclidean"):
+        found[query].append(label)
+    expected = [found[vec_id].index(label) if label in found[vec_id] else k for vec_id, label, _ in rows]
+    assert own_label_places(block, k).tolist() == expected
+
+
+def test_clear_batch_accuracies_need_no_distance_from_coordinates(monkeypatch):
+    monkeypatch.setattr("triptych.functions.distances.measure", lambda *_: pytest.fail("a pair was measured"))
+    vectors = np.array([[0], [10], [1], [13], [30], [11]], np.float32)
+    assert Batch(np.arange(6).reshape(3, 2), np.array([0, 1, 0, 1, 2, 3]), vectors).accuracies() == [2 / 6, 4 / 6]
+
+
 def test_a_bad_search_is_refused():
     with pytest.raises(ValueError):
         Search(0)
