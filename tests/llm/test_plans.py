@@ -35,3 +35,8 @@ def test_the_ready_made_line_dedup_runs_no_python(spark, tmp_path, stored_plans)
     documents(spark, [(1, prose(0, 60)), (2, edited(prose(0, 60), 9))]).write.parquet(f"{tmp_path}/documents.parquet")
     queries.deduplicated_lines(spark, str(tmp_path))
     assert stored_plans and not re.search("Python|Pandas|Arrow", "\n".join(stored_plans))
+
+
+def test_no_step_of_line_dedup_encodes_a_line_twice(spark, stored_plans):
+    remove_repeated_lines(documents(spark, [(1, prose(0, 60)), (2, edited(prose(0, 60), 9))]))
+    assert max(plan.count("UTF-32") for plan in stored_plans) == 1

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, executed_plan, rows_of
 from triptych.operators import joins
 from triptych.operators.encoding import OrdinalEncoder
-from triptych.operators.joins import lookup
+from triptych.operators.joins import lookup, thinned_for_join
 from triptych.operators.ranking import top_per_group, with_position
 from triptych.operators.sums import sum_over_partitions
 from triptych.session import small_frame
@@ -78,6 +78,19 @@ def test_encoder_orders_numbers_numerically_and_pools_unseen_values(spark, like_
     assert_same_rows(coded, [(-1, 0), (9, 1), (10, 2), (5, 3), (None, 3)])
 
 
+def test_thinning_keeps_every_match_even_when_its_filter_is_full(spark, monkeypatch):
+    def matches_and_others(keys):
+        thinned = thinned_for_join(spark.range(-10_000, 10_000), keys, "id")
+        return tuple(thinned.selectExpr("count_if(id % 20 = 0)", "count_if(id % 20 != 0)").first())
+
+    keys = spark.range(-10_000, 10_000, 20)
+    matches, others = matches_and_others(keys)
+    assert matches == 1_000 and others < 1_900
+    assert matches_and_others(spark.range(0)) == (0, 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 1)
+    assert matches_and_others(keys) == (1_000, 19_000)
+
+
 def test_arrays_of_all_partitions_are_added(spark):
     def summand(batches):
         return sum(batch["id"].to_numpy().sum() for batch in batches) * np.arange(100_000.0)

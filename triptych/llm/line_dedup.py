@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from triptych.llm.documents import document_key, has_words, restore_row, whole_row
 from triptych.llm.line_similarity import PARITIES, LineSimilarity
 from triptych.llm.union_find import find, union_find
-from triptych.operators.joins import lookup
+from triptych.operators.joins import lookup, thinned_for_join
 from triptych.sources.scratch import materialize, scratch_scope
 
 
@@ -76,7 +76,8 @@ def _later_in_their_group(lines: DataFrame, similarity: LineSimilarity) -> DataF
     linear time. Then just the pairs that are still in different groups are compared, so no connection is missed.
     """
     members = materialize(_shared_buckets(materialize(similarity.buckets(lines))))
-    suspects = materialize(lines.join(members.select("line_id").distinct().hint("shuffle_hash"), "line_id"))
+    ids = materialize(members.select("line_id").distinct())
+    suspects = materialize(thinned_for_join(lines, ids, "line_id").join(ids.hint("shuffle_hash"), "line_id"))
     around_pivots = members.where("line_id != pivot").selectExpr("pivot AS source", "line_id AS target")
     stars = union_find(_verified(around_pivots, suspects, similarity))
     further = _verified(_pairs_across_groups(members, stars, suspects, similarity), suspects, similarity)
@@ -90,8 +91,9 @@ def _later_in_their_group(lines: DataFrame, similarity: LineSimilarity) -> DataF
 def _shared_buckets(bands: DataFrame) -> DataFrame:
     """``(line_id, bucket, pivot)`` for the buckets that hold several lines."""
     entries = bands.select("line_id", F.explode("buckets").alias("bucket")).where("bucket IS NOT NULL")
-    shared = entries.groupBy("bucket").agg(F.min("line_id").alias("pivot"), F.count("*").alias("size"))
-    return lookup(entries, materialize(shared.where("size > 1").drop("size")).hint("shuffle_hash"), "bucket", "inner")
+    sizes = entries.groupBy("bucket").agg(F.min("line_id").alias("pivot"), F.count("*").alias("size"))
+    shared = materialize(sizes.where("size > 1").drop("size"))
+    return lookup(thinned_for_join(entries, shared, "bucket"), shared.hint("shuffle_hash"), "bucket", "inner")
 
 
 def _pairs_across_groups(
@@ -123,4 +125,4 @@ def _verified(pairs: DataFrame, lines: DataFrame, similarity: LineSimilarity) ->
     pairs = pairs.distinct()
     for side in ("source", "target"):
         pairs = lookup(pairs, lines.selectExpr(f"line_id AS {side}", f"line AS {side}_line"), side, "inner")
-    return pairs.where(similarity.holds("source_line", "target_line")).select("source", "target")
+    return similarity.links(pairs)

@@ -23,6 +23,8 @@ PARITIES = [f"parity_{word}" for word in range(32)]
 _HASHES_PER_BIN = 4
 # At four bytes per character a shingle is found by its offset, whatever the length of the line.
 _CHARACTERS = "encode(make_valid_utf8(line), 'UTF-32')"
+# Every line has a shingle. A plain explode would make Spark compute the array again just to test that.
+_EACH = "explode_outer"
 _CACHED_BYTES = 1 << 16
 _EMPTY_BIN = np.iinfo(np.uint64).max
 
@@ -48,9 +50,9 @@ class LineSimilarity:
             lines.selectExpr("line_id", f"{_CHARACTERS} AS chars")
             .selectExpr("*", f"{self._offsets} AS offsets")
             .selectExpr("*", f"explode(sequence(0L, {_HASHES_PER_BIN * bins - 1} DIV size(offsets))) AS turn")
-            .selectExpr("line_id", "chars", "turn", "explode(offsets) AS offset")
+            .selectExpr("line_id", "chars", "turn", f"{_EACH}(offsets) AS offset")
             .selectExpr("line_id", "turn", f"xxhash64({self._shingle}, turn) AS hash")
-            .selectExpr("line_id", f"pmod(hash, {bins}) AS bin", "turn << 32 | hash >>> 32 AS rank")
+            .selectExpr("line_id", f"{_bin_of_hash(bins)} AS bin", "turn << 32 | hash >>> 32 AS rank")
         )
         minima = [F.expr(f"min(rank) FILTER (WHERE bin = {number}) AS bin_{number}") for number in range(bins)]
         bands = [
@@ -62,19 +64,24 @@ class LineSimilarity:
 
     def parities(self, lines: DataFrame) -> DataFrame:
         """Per ``line_id`` the ``size`` of its shingle set, and ``PARITIES``, in which each shingle flips one bit."""
-        hashes = lines.selectExpr("line_id", f"explode(array_distinct({self._hashes})) AS hash")
+        sets = lines.selectExpr("line_id", f"array_distinct({self._hashes}) AS hashes")
+        hashes = sets.selectExpr("line_id", f"{_EACH}(hashes) AS hash")
         bits = hashes.selectExpr("line_id", f"pmod(hash >> 6, {len(PARITIES)}) AS word", "1L << int(hash & 63) AS bit")
         words = [f"nvl(bit_xor(bit) FILTER (WHERE word = {word}), 0) AS {name}" for word, name in enumerate(PARITIES)]
         return bits.groupBy("line_id").agg(F.count("*").alias("size"), *map(F.expr, words))
 
-    def holds(self, left: str, right: str) -> Column:
-        """Whether the lines in two columns reach the threshold."""
-        sets = f"transform(array({left}, {right}), line -> {self._hashes})"
+    def links(self, pairs: DataFrame) -> DataFrame:
+        """``(source, target)`` of the pairs whose ``source_line`` and ``target_line`` reach the threshold."""
+        sets = f"transform(array(source_line, target_line), line -> {self._hashes}) AS sets"
         # Repeated shingles can only make the first divisor too large, so most links are certain without the union.
         divisors = "size(sets[0]) + size(sets[1]) - shared", "size(array_union(sets[0], sets[1]))"
         is_close = " OR ".join(f"shared / ({divisor}) >= {self.threshold}D" for divisor in divisors)
-        shared = "size(array_intersect(sets[0], sets[1]))"
-        return F.expr(f"exists(array({sets}), sets -> exists(array({shared}), shared -> {is_close}))")
+        # A filter would be pushed below the projections, and compute the sets again for each mention.
+        return (
+            pairs.selectExpr("source", "target", sets)
+            .selectExpr("*", "size(array_intersect(sets[0], sets[1])) AS shared")
+            .selectExpr(f"inline(IF({is_close}, array(struct(source, target)), NULL))")
+        )
 
     @property
     def _offsets(self) -> str:
@@ -106,9 +113,10 @@ class VectorizedLineSimilarity(LineSimilarity):
         sketch = _in_tasks(self._parities, ", ".join(f"{name} bigint" for name in ("size", *PARITIES)), "line")
         return lines.withColumn("sketch", sketch).select("line_id", "sketch.*")
 
-    def holds(self, left: str, right: str) -> Column:
-        """See :meth:`LineSimilarity.holds`."""
-        return _in_tasks(self._jaccard, "double", left, right) >= self.threshold
+    def links(self, pairs: DataFrame) -> DataFrame:
+        """See :meth:`LineSimilarity.links`."""
+        jaccard = _in_tasks(self._jaccard, "double", "source_line", "target_line")
+        return pairs.where(jaccard >= self.threshold).select("source", "target")
 
     def _buckets(self, lines: pa.Array) -> pa.Array:
         bins = self.bands * self.band_rows
@@ -165,6 +173,11 @@ class VectorizedLineSimilarity(LineSimilarity):
         return counts, np.repeat(np.arange(len(lines)), counts), _mixed(np.delete(hashes, spanning))
 
 
+def _bin_of_hash(bins: int) -> str:
+    # The mask gives the same remainder without a branch on the sign, which the processor guesses wrong half the time.
+    return f"hash & {bins - 1}" if bins.bit_count() == 1 else f"pmod(hash, {bins})"
+
+
 def _in_tasks(compute: Callable[..., pa.Array], kind: str, *columns: str) -> Column:
     """Apply ``compute`` to columns of lines, in runs that stay in the processor's cache."""
 

@@ -13,6 +13,8 @@ from triptych.sources.scratch import materialize
 ROWS_PER_SALT = 2_000_000
 MAX_BROADCAST_KEYS = 1_000_000
 
+_KEYS_PER_WORD = 8
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` that has few rows per key. Null keys match nothing.
@@ -27,6 +29,18 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return _join(*_with_salts(rows, table, keys), [*keys, "_salt"], how).drop("_salt")
 
 
+def thinned_for_join(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """All ``rows`` whose ``key`` is in a ``stored`` table, and few others, so that a selective join shuffles little.
+
+    The keys, which must have one type on both sides, are broadcast as a Bloom filter in rows of 64 bits. Its size is
+    bounded: past eight million keys it lets more and more rows through.
+    """
+    words, hashed = min(stored.count() // _KEYS_PER_WORD + 1, MAX_BROADCAST_KEYS), f"xxhash64(`{key}`)"
+    word, bits = f"({hashed} >>> 12) % {words}", f"(1L << int({hashed} & 63) | 1L << int({hashed} >> 6 & 63))"
+    bloom = stored.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return rows.join(F.broadcast(bloom), F.expr(f"{word} = _word AND ({bits} & ~_bits) = 0"), "left_semi")
+
+
 def cache_for_joins(rows: DataFrame, key: str, partitions: int) -> DataFrame:
     """Cache ``rows`` partitioned by an evenly spread ``key``, so that repeated joins shuffle only their other side.
 
